@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trendweave.operators import analytics as A
 from trendweave.operators import edges as E
 from trendweave.operators import mentions as M
 from trendweave.operators import topgraph as TG
 from trendweave.plans.inputs import Inputs
+from trendweave.sources.tables import write_snapshot
+
+# The period the service reports on: 2026-03-01 00:00 to 2026-03-31 00:00 UTC.
+PERIOD_START = 1772323200
+PERIOD_END = 1774915200
+LAST_DAY_START = "2026-03-30 00:00:00"
 
 
 def keyword_mentions(spark: SparkSession, base: str) -> DataFrame:
@@ -61,3 +69,69 @@ def keyword_sentiment_fifths(spark: SparkSession, base: str) -> DataFrame:
 def induced_top_edges(spark: SparkSession, base: str, n: int = TG.TOP_N) -> DataFrame:
     inp = Inputs(spark, base)
     return TG.induced_top_edges(inp.edges, TG.top_keywords(inp.vertices, n), n)
+
+
+def refresh_top_graph(spark: SparkSession, base: str, n: int = TG.TOP_N,
+                      sample: int = TG.SAMPLE) -> DataFrame:
+    inp = Inputs(spark, base)
+    return TG.top_graph(inp.vertices, inp.edges, inp.store, n, sample)
+
+
+def publish_top_graph(spark: SparkSession, mentions: DataFrame, vertices: DataFrame,
+                      edges: DataFrame, root: str, n: int = TG.TOP_N,
+                      sample: int = TG.SAMPLE) -> int:
+    """Replace the top-graph snapshot at ``root`` as a whole; returns the committed version."""
+    return write_snapshot(TG.top_graph(vertices, edges, mentions, n, sample), root)
+
+
+def edge_weight_excess(spark: SparkSession, base: str) -> DataFrame:
+    inp = Inputs(spark, base)
+    return A.edge_excess(inp.edges, inp.vertices)
+
+
+def top_neighbors_per_keyword(spark: SparkSession, base: str) -> DataFrame:
+    return A.top_neighbors(Inputs(spark, base).edges)
+
+
+def keyword_cooccurrence_lift(spark: SparkSession, base: str) -> DataFrame:
+    inp = Inputs(spark, base)
+    return A.cooccurrence_lift(inp.enriched, E.edge_counts_per_post(inp.pairs))
+
+
+def community_top_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return A.community_top_keywords(Inputs(spark, base).store)
+
+
+def top_posts_per_keyword(spark: SparkSession, base: str) -> DataFrame:
+    return A.top_posts(Inputs(spark, base).store)
+
+
+def keyword_daily_series(spark: SparkSession, base: str) -> DataFrame:
+    return A.daily_series(Inputs(spark, base).store)
+
+
+def emerging_keywords(spark: SparkSession, base: str, start: int = PERIOD_START,
+                      end: int = PERIOD_END) -> DataFrame:
+    return A.emerging(Inputs(spark, base).store, start, end)
+
+
+def rising_keywords(spark: SparkSession, base: str, as_of: int = PERIOD_END) -> DataFrame:
+    return A.rising(Inputs(spark, base).store, as_of)
+
+
+def windowed_vertex_counts(spark: SparkSession, base: str, first_end: int = PERIOD_START + 3600,
+                           last_end: int = PERIOD_END) -> DataFrame:
+    return A.windowed_counts(Inputs(spark, base).store, first_end, last_end)
+
+
+def keyword_display_attributes(spark: SparkSession, base: str) -> DataFrame:
+    inp = Inputs(spark, base)
+    return A.display_attributes(inp.vertices, TG.sample_sentiment_mean(inp.samples))
+
+
+def top_graph_changes(spark: SparkSession, base: str, since: str = LAST_DAY_START) -> DataFrame:
+    """Top graph over messages that arrived before ``since`` against the one over all messages."""
+    inp = Inputs(spark, base)
+    earlier = Inputs(spark, base, messages=inp.messages.where(
+        F.col("arrived_at") < F.to_timestamp(F.lit(since))))
+    return A.graph_changes(earlier.top_graph, inp.top_graph)

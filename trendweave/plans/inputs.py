@@ -17,6 +17,7 @@ from trendweave.operators import edges as E
 from trendweave.operators import mentions as M
 from trendweave.operators import topgraph as TG
 from trendweave.sources import messages as MSG
+from trendweave.session import checkpoint_dir
 from trendweave.sources.tables import read_table
 
 
@@ -90,3 +91,13 @@ class Inputs:
     @cached_property
     def top_graph(self) -> DataFrame:
         return TG.top_graph(self.vertices, self.edges, self.store)
+
+    @cached_property
+    def served_top_graph(self) -> DataFrame:
+        """The top graph as the service holds it: materialised once in the checkpoint folder.
+
+        It has at most n(n-1) rows for n top keywords, and every view query
+        reads it several times, so it is computed once instead of per branch.
+        """
+        checkpoint_dir(self.spark)
+        return self.top_graph.checkpoint(eager=True)
