@@ -24,7 +24,9 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="trendweave-ckpt-"))
+        configured = session.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(
+            configured or tempfile.mkdtemp(prefix="trendweave-ckpt-"))
     yield session
 
 

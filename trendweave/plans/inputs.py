@@ -62,7 +62,15 @@ class Inputs:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return M.enrich_posts(self.valid, self.word_vectors, self.stop_words, self.lexicon)
+        """Valid posts with keywords and sentiment, written once to the checkpoint folder.
+
+        Mentions, pairs and every count derive from this table, so it is
+        computed once per query rather than once per branch of the plan, the
+        way the ingest job writes it once for all later jobs.
+        """
+        checkpoint_dir(self.spark)
+        enriched = M.enrich_posts(self.valid, self.word_vectors, self.stop_words, self.lexicon)
+        return enriched.drop("comments", "arrived_at").checkpoint(eager=True)
 
     @cached_property
     def mention_rows(self) -> DataFrame:
