@@ -3,14 +3,23 @@
 Titles are split into tokens, each token is looked up in a word-vector table
 by a join, and the title's embedding is the mean of its token vectors.  A
 post's keywords are its candidate tokens whose vectors lie closest, in cosine,
-to the title's embedding.  The vector table joins by token, so Spark broadcasts
-it while it is small and switches to a shuffle join (with AQE skew splitting
-for a hot token) when a larger encoder vocabulary is plugged in.
+to the title's embedding.
+
+Vectors are spread into one double column per component before the join, so
+the embedding sum, the norms and the cosines are plain column arithmetic and
+aggregates that Spark compiles with whole-stage code generation.  Token rows
+are hash-partitioned by message once; the embedding aggregate, the candidate
+scores and the per-message ranking then run without further shuffles.  The
+vector table joins by token: Spark broadcasts it while it is small and uses a
+shuffle join (with AQE skew splitting for a hot token) for a larger
+vocabulary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.functions.text import keyword_tokens
@@ -19,55 +28,60 @@ TOP_N = 5
 MIN_SCORE = 0.35
 
 
-def _as_doubles(vector: Column) -> Column:
-    return F.transform(vector, lambda x: x.cast("double"))
+def vector_dimension(word_vectors: DataFrame) -> int:
+    """Number of components of the encoder's vectors (read from the vector table)."""
+    dim = word_vectors.select(F.max(F.size("vector"))).first()[0]
+    return int(dim or 0)
+
+
+def _components(dim: int) -> list[str]:
+    return [f"_v{i}" for i in range(dim)]
 
 
-def _vector_sum(vectors: Column) -> Column:
-    """Component-wise sum of a non-empty array of equally long double arrays."""
-    return F.aggregate(F.slice(vectors, 2, F.size(vectors) - 1), F.element_at(vectors, 1),
-                       lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
+def _dot(a: list[Column], b: list[Column]) -> Column:
+    return reduce(lambda acc, c: acc + c, [x * y for x, y in zip(a, b)], F.lit(0.0))
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+def spread_vectors(word_vectors: DataFrame, dim: int) -> DataFrame:
+    """``token``, one double column per component, and the vector's norm."""
+    comps = [F.col("vector")[i].cast("double").alias(c) for i, c in enumerate(_components(dim))]
+    spread = word_vectors.select("token", *comps)
+    cols = [F.col(c) for c in _components(dim)]
+    return spread.withColumn("_norm", F.sqrt(_dot(cols, cols)))
 
 
-def title_profiles(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Per message with at least one title token: token count, embedding and candidates.
+def title_tokens(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
+                 dim: int) -> DataFrame:
+    """One row per title token occurrence with its vector columns (NULL if unknown)
+    and a stop-word flag, hash-partitioned by ``message_id``.
 
-    Returns ``message_id``, ``n_tokens`` (tokens that have a vector, repeats
-    included), ``embedding`` (their mean, double precision, NULL if none),
-    ``candidates`` (distinct non-stop tokens, code-point order) and
-    ``scored`` (candidates with a vector, each with its vector).
+    Only (message_id, token) pairs cross the shuffle; the vector lookup happens
+    after it, so the vectors are never shuffled while the table is broadcast.
     """
-    vectors = word_vectors.select("token", _as_doubles(F.col("vector")).alias("vector"))
     stops = stop_words.select("token", F.lit(True).alias("is_stop")).distinct()
-    tokens = (posts.select("message_id", F.explode(keyword_tokens(F.col("title"))).alias("token"))
-              .join(vectors, "token", "left")
-              .join(stops, "token", "left"))
-    candidate = F.when(F.col("is_stop").isNull(), F.col("token"))
+    return (posts.select("message_id", F.explode(keyword_tokens(F.col("title"))).alias("token"))
+            .repartition("message_id")
+            .join(spread_vectors(word_vectors, dim), "token", "left")
+            .join(stops, "token", "left"))
+
+
+def title_embeddings(tokens: DataFrame, dim: int) -> DataFrame:
+    """Per message with tokens: ``n_tokens`` with a vector and the mean vector's components."""
+    comps = _components(dim)
     agg = tokens.groupBy("message_id").agg(
-        F.count("vector").alias("n_tokens"),
-        F.collect_list("vector").alias("_vectors"),
-        F.collect_set(candidate).alias("_candidates"),
-        F.collect_set(F.when(F.col("is_stop").isNull() & F.col("vector").isNotNull(),
-                             F.struct("token", "vector"))).alias("_scored"),
-    )
+        F.count("_v0").alias("n_tokens"), *[F.sum(c).alias(c) for c in comps])
     n = F.col("n_tokens")
-    embedding = F.when(n > 0, F.transform(_vector_sum(F.col("_vectors")), lambda x: x / n))
-    return agg.select(
-        "message_id",
-        n.cast("int").alias("n_tokens"),
-        embedding.alias("embedding"),
-        F.array_sort(F.col("_candidates")).alias("candidates"),
-        F.col("_scored").alias("scored"),
-    )
+    return agg.select("message_id", n.cast("int").alias("n_tokens"),
+                      *[F.when(n > 0, F.col(c) / n).alias(c) for c in comps])
+
+
+def _embedding_array(dim: int) -> Column:
+    return F.when(F.col("n_tokens") > 0, F.array(*[F.col(c) for c in _components(dim)]))
 
 
 def keyword_candidates(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each post's distinct title tokens that are not stop words, sorted by code point."""
-    stops = stop_words.select("token", F.lit(True).alias("is_stop")).distinct()
+    stops = stop_words.select("token").distinct()
     tokens = (posts.select("message_id", F.explode(keyword_tokens(F.col("title"))).alias("token"))
               .join(stops, "token", "left_anti"))
     cands = tokens.groupBy("message_id").agg(F.array_sort(F.collect_set("token")).alias("candidates"))
@@ -78,43 +92,46 @@ def keyword_candidates(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def embed_titles(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each post's title embedding: the mean vector of its tokens that have one."""
-    prof = title_profiles(posts, word_vectors, stop_words)
-    return (posts.select("message_id").join(prof, "message_id", "left")
+    dim = vector_dimension(word_vectors)
+    emb = title_embeddings(title_tokens(posts, word_vectors, stop_words, dim), dim)
+    return (posts.select("message_id").join(emb, "message_id", "left")
             .select("message_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
-                    "embedding"))
+                    _embedding_array(dim).alias("embedding")))
 
 
-def rank_keywords(embedding: Column, scored: Column, top_n: int = TOP_N,
-                  min_score: float = MIN_SCORE) -> Column:
-    """Keywords from scored candidates: best ``top_n`` by cosine, kept above ``min_score``.
+def title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
+                   top_n: int = TOP_N, min_score: float = MIN_SCORE) -> DataFrame:
+    """``message_id`` and ``keywords`` for posts with at least one title token.
 
-    Ties in score go to the smaller token; a zero vector gives a NULL score,
-    which ranks last and is never kept.
+    Candidates are distinct non-stop tokens with a vector, scored by cosine to
+    the title embedding, ranked by score then token; the first ``top_n`` are
+    kept if they score above ``min_score``.  The result stays partitioned by
+    ``message_id``.
     """
-    e_norm = F.sqrt(_dot(embedding, embedding))
-    with_score = F.transform(scored, lambda c: F.struct(
-        c["token"].alias("token"),
-        F.try_divide(_dot(c["vector"], embedding),
-                     F.sqrt(_dot(c["vector"], c["vector"])) * e_norm).alias("score")))
-    # Sort on (negated score, token) so the best score comes first; NULL scores go last.
-    ordered = F.sort_array(F.transform(with_score, lambda c: F.struct(
-        F.coalesce(-c["score"], F.lit(float("inf"))).alias("key"),
-        c["token"].alias("token"), c["score"].alias("score"))))
-    kept = F.filter(F.slice(ordered, 1, top_n), lambda c: c["score"] > F.lit(min_score))
-    result = F.transform(kept, lambda c: c["token"])
-    return F.when((e_norm > 0) & (F.size(scored) > 0), result).otherwise(
-        F.array().cast("array<string>"))
+    dim = vector_dimension(word_vectors)
+    comps = _components(dim)
+    tokens = title_tokens(posts, word_vectors, stop_words, dim)
+    emb = title_embeddings(tokens, dim).select(
+        "message_id", *[F.col(c).alias(f"_e{i}") for i, c in enumerate(comps)])
+    e_cols = [F.col(f"_e{i}") for i in range(dim)]
+    cands = (tokens.where(F.col("is_stop").isNull() & F.col("_v0").isNotNull())
+             .dropDuplicates(["message_id", "token"]))
+    scored = cands.join(emb, "message_id").select(
+        "message_id", "token",
+        F.try_divide(_dot([F.col(c) for c in comps], e_cols),
+                     F.col("_norm") * F.sqrt(_dot(e_cols, e_cols))).alias("score"))
+    best = Window.partitionBy("message_id").orderBy(F.desc_nulls_last("score"), F.asc("token"))
+    kept = (scored.withColumn("_rank", F.row_number().over(best))
+            .where((F.col("_rank") <= top_n) & (F.col("score") > min_score)))
+    ranked = kept.groupBy("message_id").agg(
+        F.array_sort(F.collect_list(F.struct("_rank", "token"))).alias("_k"))
+    return ranked.select("message_id", F.transform("_k", lambda k: k["token"]).alias("keywords"))
 
 
 def extract_title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
                            top_n: int = TOP_N, min_score: float = MIN_SCORE) -> DataFrame:
     """``message_id`` and ``keywords``: up to ``top_n`` title tokens closest to the title."""
-    prof = title_profiles(posts, word_vectors, stop_words)
-    keywords = prof.select(
-        "message_id",
-        F.when(F.col("embedding").isNotNull(),
-               rank_keywords(F.col("embedding"), F.col("scored"), top_n, min_score))
-        .alias("keywords"))
-    return (posts.select("message_id").join(keywords, "message_id", "left")
+    kw = title_keywords(posts, word_vectors, stop_words, top_n, min_score)
+    return (posts.select("message_id").join(kw, "message_id", "left")
             .select("message_id", F.coalesce("keywords", F.array().cast("array<string>"))
                     .alias("keywords")))

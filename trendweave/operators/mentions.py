@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.operators.keywords import TOP_N, MIN_SCORE, rank_keywords, title_profiles
+from trendweave.operators.keywords import MIN_SCORE, TOP_N, title_keywords
 from trendweave.operators.sentiment import post_scores
 from trendweave.schemas import MENTION_PAYLOAD
 
@@ -31,11 +31,7 @@ def enrich_posts(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFram
     the final joins are co-partitioned with them and only the post payload is
     shuffled once.
     """
-    prof = title_profiles(posts, word_vectors, stop_words).select(
-        "message_id",
-        F.when(F.col("embedding").isNotNull(),
-               rank_keywords(F.col("embedding"), F.col("scored"), top_n, min_score))
-        .alias("keywords"))
+    prof = title_keywords(posts, word_vectors, stop_words, top_n, min_score)
     sentiment = post_scores(posts, lexicon)
     return (posts.join(prof, "message_id", "left")
             .join(sentiment, "message_id", "left")

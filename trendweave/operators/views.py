@@ -190,3 +190,29 @@ def merge_views(left_nodes: DataFrame, right_nodes: DataFrame) -> DataFrame:
 def view_snapshot_json(nodes: DataFrame) -> DataFrame:
     """Nodes with their posts as JSON text (for storing a view)."""
     return nodes.withColumn("posts", posts_to_json(F.col("posts")))
+
+
+def refresh_views(held: DataFrame, fresh: DataFrame, drop_stale: bool = False) -> DataFrame:
+    """Merge a fresh snapshot's nodes into every held client view.
+
+    ``held`` has ``view_id``, ``key``, ``size``, ``sentiment``, ``color`` and
+    ``pinned`` (the node was expanded by the client and must stay).  ``fresh``
+    has the snapshot nodes.  Each view gets the fresh attributes for nodes it
+    shares with the snapshot (``refreshed``), the snapshot's new nodes
+    (``added``) and keeps its other nodes (``stale``); with ``drop_stale``,
+    stale nodes that are not pinned are dropped.  The snapshot is bounded by
+    the top-graph size and broadcast to each view.
+    """
+    attrs = ["size", "sentiment", "color"]
+    views = held.select("view_id").distinct()
+    offered = views.crossJoin(bounded(fresh.select("key", *attrs), TOP_N))
+    h = held.select("view_id", "key", "pinned", *[F.col(a).alias(f"_h_{a}") for a in attrs])
+    merged = h.join(offered, ["view_id", "key"], "full_outer")
+    status = (F.when(F.col("_h_size").isNull() & F.col("pinned").isNull(), F.lit("added"))
+              .when(F.col("size").isNull(), F.lit("stale")).otherwise(F.lit("refreshed")))
+    out = merged.select(
+        "view_id", "key", *[F.coalesce(a, f"_h_{a}").alias(a) for a in attrs],
+        F.coalesce("pinned", F.lit(False)).alias("pinned"), status.alias("status"))
+    if drop_stale:
+        out = out.where((F.col("status") != "stale") | F.col("pinned"))
+    return out

@@ -74,3 +74,32 @@ def apply_retention(spark: SparkSession, base: str, as_of: int = AS_OF,
     publish_graph_tables(spark, base, tables)
     run_retention(spark, tables, as_of, hours)
     return read_snapshot(spark, f"{tables}/vertices")
+
+
+def continuous_ingest_with_hourly_retention(spark: SparkSession, base: str,
+                                            hours: int = R.HOURS) -> DataFrame:
+    """Final mentions, vertices and edges of ingest with hourly retention over the period.
+
+    Returned in one long table: ``table`` names the part ('mentions',
+    'vertices' or 'edges'); mentions fill ``keyword`` and ``timestamp``,
+    vertices ``keyword`` and ``count``, edges ``keyword``, ``keyword_y`` and
+    ``count``.
+    """
+    from pyspark.sql import functions as F
+
+    from trendweave.operators.continuous import continuous_retention
+    from trendweave.operators.edges import batch_edges
+    from trendweave.plans.graph_queries import PERIOD_START
+
+    inp = Inputs(spark, base)
+    result = continuous_retention(inp.mention_rows, inp.store, batch_edges(inp.pairs),
+                                  PERIOD_START, PERIOD_START + 3600, PERIOD_END, hours)
+    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("long")
+    return (result.mentions.select(F.lit("mentions").alias("table"), "keyword",
+                                   null_s.alias("keyword_y"), "timestamp", null_l.alias("count"))
+            .unionByName(result.vertices.select(F.lit("vertices").alias("table"), "keyword",
+                                                null_s.alias("keyword_y"),
+                                                null_l.alias("timestamp"), "count"))
+            .unionByName(result.edges.select(F.lit("edges").alias("table"),
+                                             F.col("keyword_x").alias("keyword"), "keyword_y",
+                                             null_l.alias("timestamp"), "count")))

@@ -30,7 +30,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     data = F.from_json(F.col("value"), _PARSE_SCHEMA,
                        {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    parsed = messages.select("message_id", "batch_id", "arrived_at", "value", data.alias("_d"))
+    # The parsed struct comes out of a one-element generator: filters on the
+    # reject reason then read the parsed fields instead of being rewritten into
+    # fresh from_json calls, so each message is parsed exactly once.
+    parsed = messages.select("message_id", "batch_id", "arrived_at", "value",
+                             F.explode(F.array(data)).alias("_d"))
     malformed = F.col("_d").isNull() | F.col(f"_d.{_CORRUPT}").isNotNull()
     fields = [F.when(~malformed, F.col(f"_d.{f.name}")).alias(f.name) for f in WIRE_POST.fields]
     reason = (F.when(malformed, F.lit(MALFORMED))
