@@ -44,3 +44,69 @@ def fetch_and_publish_posts(spark: SparkSession, base: str,
 def publish_posts(messages: DataFrame, path: str) -> None:
     """Write the messages as a folder of JSON lines, in ``seq`` order within each file."""
     messages.sortWithinPartitions("seq").select("value").write.mode("overwrite").text(path)
+
+
+# Reference SQL (DuckDB dialect) stating what the site queries return, over the
+# raw ``submissions`` and ``site_comments`` tables.
+LATEST_COMMENTS_CTE = """latest AS (
+  SELECT * FROM site_comments
+  QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC) = 1
+)"""
+
+SHAPE_SUBMISSIONS_SQL = """
+SELECT poll_id, polled_at, post_id, CAST(trunc(created_utc) AS BIGINT) AS "timestamp",
+       title, score AS karma, subreddit.display_name AS subreddit, selftext AS text,
+       'https://forum.example.net' || permalink AS link
+FROM submissions
+"""
+
+LATEST_SUBMISSION_POLLS_SQL = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY post_id ORDER BY polled_at DESC, poll_id DESC) AS rn_last,
+         row_number() OVER (PARTITION BY post_id ORDER BY polled_at, poll_id) AS rn_first,
+         count(*) OVER (PARTITION BY post_id) AS polls
+  FROM submissions
+)
+SELECT l.post_id, l.poll_id, l.polled_at, l.title, l.score, l.subreddit.display_name AS subreddit,
+       l.polls, f.score AS score_first, l.score - f.score AS score_change
+FROM ranked l JOIN ranked f ON f.post_id = l.post_id AND f.rn_first = 1
+WHERE l.rn_last = 1
+"""
+
+COMMENT_THREAD_SUMMARY_SQL = f"""
+WITH {LATEST_COMMENTS_CTE}, posts AS (SELECT DISTINCT post_id FROM submissions)
+SELECT p.post_id,
+       count(c.comment_id) FILTER (WHERE c.parent_id IS NULL) AS top_level,
+       count(c.comment_id) FILTER (WHERE c.parent_id IS NOT NULL) AS replies,
+       count(c.comment_id) FILTER (WHERE c.body IN ('[deleted]', '[removed]')) AS deleted,
+       max(c.score) AS best_score
+FROM posts p LEFT JOIN latest c ON c.post_id = p.post_id
+GROUP BY p.post_id
+"""
+
+NEST_TOP_COMMENTS_SQL = f"""
+WITH {LATEST_COMMENTS_CTE}, posts AS (SELECT DISTINCT post_id FROM submissions),
+top AS (
+  SELECT post_id, body, score,
+         row_number() OVER (PARTITION BY post_id ORDER BY score DESC, comment_id) AS rk
+  FROM latest WHERE parent_id IS NULL
+)
+SELECT p.post_id,
+       coalesce(list({{'text': t.body, 'karma': t.score}} ORDER BY t.rk)
+                FILTER (WHERE t.rk IS NOT NULL), []) AS comments
+FROM posts p LEFT JOIN top t ON t.post_id = p.post_id AND t.rk <= 10
+GROUP BY p.post_id
+"""
+
+COMMENT_REPLY_DEPTH_SQL = f"""
+WITH RECURSIVE {LATEST_COMMENTS_CTE},
+tree(comment_id, depth, root_id) AS (
+  SELECT comment_id, 1, comment_id FROM latest WHERE parent_id IS NULL
+  UNION ALL
+  SELECT c.comment_id, t.depth + 1, t.root_id
+  FROM latest c JOIN tree t ON c.parent_id = t.comment_id
+)
+SELECT l.comment_id, l.post_id, t.depth, t.root_id
+FROM latest l LEFT JOIN tree t ON t.comment_id = l.comment_id
+"""
