@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendweave.session import checkpoint_dir
+from trendweave.session import checkpointed
 
 
 def number_rows(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
@@ -17,11 +17,9 @@ def number_rows(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame
     sum over the per-partition row counts (one row per partition, broadcast)
     turns it into a global number.
     """
-    checkpoint_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.session import checkpoint_dir
+from trendweave.session import checkpointed
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-5
@@ -22,8 +22,7 @@ LPA_ROUNDS = 5
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def undirected(edges: DataFrame) -> DataFrame:

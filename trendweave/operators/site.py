@@ -95,25 +95,23 @@ def reply_depths(comments: DataFrame) -> DataFrame:
     in the previous level join the tree.  A chain that ends at a missing parent
     (or loops) is never reached and keeps NULL depth and root.
     """
-    from trendweave.session import checkpoint_dir
+    from trendweave.session import checkpointed
 
-    checkpoint_dir(comments.sparkSession)
     tree = comments.select("comment_id", "post_id", "parent_id")
     children = tree.where(F.col("parent_id").isNotNull()).select("comment_id", "parent_id")
-    children = children.repartition("parent_id").checkpoint(eager=True)
-    frontier = (tree.where(F.col("parent_id").isNull())
-                .select("comment_id", F.lit(1).alias("depth"),
-                        F.col("comment_id").alias("root_id"))
-                .checkpoint(eager=True))
+    children = checkpointed(children.repartition("parent_id"))
+    frontier = checkpointed(tree.where(F.col("parent_id").isNull())
+                            .select("comment_id", F.lit(1).alias("depth"),
+                                    F.col("comment_id").alias("root_id")))
     resolved = frontier
     level = 1
     while not frontier.isEmpty():
         level += 1
-        frontier = (children.join(frontier.select(F.col("comment_id").alias("parent_id"),
-                                                  "root_id"), "parent_id")
-                    .select("comment_id", F.lit(level).alias("depth"), "root_id")
-                    .checkpoint(eager=True))
-        resolved = resolved.unionByName(frontier).checkpoint(eager=True)
+        frontier = checkpointed(
+            children.join(frontier.select(F.col("comment_id").alias("parent_id"), "root_id"),
+                          "parent_id")
+            .select("comment_id", F.lit(level).alias("depth"), "root_id"))
+        resolved = checkpointed(resolved.unionByName(frontier))
     return (tree.join(resolved, "comment_id", "left")
             .select("comment_id", "post_id", F.col("depth").cast("int").alias("depth"),
                     "root_id"))

@@ -17,8 +17,8 @@ from trendweave.operators import edges as E
 from trendweave.operators import mentions as M
 from trendweave.operators import topgraph as TG
 from trendweave.sources import messages as MSG
-from trendweave.session import checkpoint_dir
-from trendweave.sources.tables import read_table
+from trendweave.session import checkpointed, scratch_table
+from trendweave.sources.tables import read_table, spread
 
 
 class Inputs:
@@ -34,7 +34,8 @@ class Inputs:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return self._messages if self._messages is not None else self.table("post_messages")
+        messages = self._messages if self._messages is not None else self.table("post_messages")
+        return spread(messages)
 
     @cached_property
     def word_vectors(self) -> DataFrame:
@@ -62,15 +63,14 @@ class Inputs:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        """Valid posts with keywords and sentiment, written once to the checkpoint folder.
+        """Valid posts with keywords and sentiment, written once as a table in the checkpoint folder.
 
         Mentions, pairs and every count derive from this table, so it is
         computed once per query rather than once per branch of the plan, the
         way the ingest job writes it once for all later jobs.
         """
-        checkpoint_dir(self.spark)
         enriched = M.enrich_posts(self.valid, self.word_vectors, self.stop_words, self.lexicon)
-        return enriched.drop("comments", "arrived_at").checkpoint(eager=True)
+        return scratch_table(enriched.drop("comments", "arrived_at"), "enriched")
 
     @cached_property
     def mention_rows(self) -> DataFrame:
@@ -107,5 +107,4 @@ class Inputs:
         It has at most n(n-1) rows for n top keywords, and every view query
         reads it several times, so it is computed once instead of per branch.
         """
-        checkpoint_dir(self.spark)
-        return self.top_graph.checkpoint(eager=True)
+        return checkpointed(self.top_graph)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this package relies on: UTC for all time arithmetic and
 # adaptive execution so shuffle partition counts follow the data volume.
@@ -45,3 +48,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set: point it at a folder shared by all executors")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed into the shared folder, lineage cut.
+
+    A reliable checkpoint writes its files in a second pass over the data;
+    persisting first lets that pass read the cached rows instead of computing
+    the plan again.  The checkpoint keeps the plan's partitioning, so a table
+    hash-partitioned before the checkpoint joins later without a new shuffle.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Used for wide intermediate results that several branches read: a single
+    computation, and each reader scans only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

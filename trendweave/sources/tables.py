@@ -25,6 +25,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster if its scan yields fewer splits than cores.
+
+    A table stored as a few large row groups scans in a few tasks, and the
+    CPU-heavy steps that follow (JSON parsing, tokenising) would run on a few
+    cores until the first shuffle.  A large table already has more splits than
+    cores and is left as it is, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def _markers(root: str) -> str:
     return f"{root.rstrip('/')}/_committed"
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from trendweave.operators import approx as AP
 from trendweave.operators import keywords as K
 from trendweave.sources import messages as MSG
+from trendweave.sources.tables import spread
 from trendweave.streaming.ingest import _read, _write_partitions
 
 HOUR = 3600
@@ -56,7 +57,7 @@ def hourly_batch(batch: DataFrame, epoch_id: int, tables: HourlyTables, word_vec
     """Keep, record and emit one micro-batch; its partitions are keyed by ``epoch_id``."""
     spark = batch.sparkSession
     epoch = F.lit(epoch_id).cast("long")
-    valid = MSG.valid_posts(MSG.parse_messages(batch)).persist()
+    valid = MSG.valid_posts(MSG.parse_messages(spread(batch))).persist()
     maxima = valid.groupBy("batch_id").agg(F.max("timestamp").alias("max_ts")).persist()
     try:
         if maxima.isEmpty():
