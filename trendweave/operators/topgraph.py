@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trendweave.functions.posts_json import posts_to_json
 from trendweave.schemas import SAMPLE_POST
+from trendweave.session import checkpointed
 
 TOP_N = 1000
 SAMPLE = 6
@@ -80,8 +81,13 @@ def induced_top_edges(edges: DataFrame, top: DataFrame, n: int = TOP_N) -> DataF
 
 def top_graph(vertices: DataFrame, edges: DataFrame, store: DataFrame, n: int = TOP_N,
               sample: int = SAMPLE) -> DataFrame:
-    """The snapshot rows: induced edges with counts, mean sentiment and JSON samples per end."""
-    top = top_keywords(vertices, n)
+    """The snapshot rows: induced edges with counts, mean sentiment and JSON samples per end.
+
+    The top keywords (at most ``n`` rows) feed four joins, so they are computed
+    once and checkpointed rather than re-derived from the vertex counts in
+    every branch.
+    """
+    top = checkpointed(top_keywords(vertices, n))
     samples = keyword_sample_posts(store.join(bounded(top.select("keyword"), n), "keyword",
                                               "left_semi"), sample)
     profile = samples.join(sample_sentiment_mean(samples), "keyword").select(

@@ -59,7 +59,12 @@ class Inputs:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return MSG.valid_posts(self.parsed)
+        """Valid posts, parsed once and written as a table in the checkpoint folder.
+
+        Keywords, sentiment and the mention payload each read it, scanning
+        only their own columns, instead of each parsing the raw messages again.
+        """
+        return scratch_table(MSG.valid_posts(self.parsed), "posts")
 
     @cached_property
     def enriched(self) -> DataFrame:
