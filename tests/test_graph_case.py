@@ -176,3 +176,20 @@ def test_display_functions(spark):
     assert (rows[3].p, rows[3].band) == (32, "negative")
     assert (rows[4].p, rows[4].band) == (67, "neutral")
     assert math.isclose(rows[0].size, 5 ** 0.8)
+
+
+def test_sentiment_shift(spark):
+    from trendweave.operators.analytics import sentiment_shift
+
+    day = 86400
+    as_of = 10 * day
+    # Made-up stored mentions: "up" improves, "few" has too few mentions the day before.
+    rows = ([("up", as_of - day - 100 - i, -0.5) for i in range(3)]
+            + [("up", as_of - 100 - i, 0.5) for i in range(3)]
+            + [("few", as_of - day - 50, 0.1)] + [("few", as_of - 10 - i, 0.2) for i in range(4)]
+            + [("old", as_of - 3 * day, 0.9)])
+    store = spark.createDataFrame(rows, "keyword string, timestamp long, sentiment double")
+    got = {r.keyword: r for r in sentiment_shift(store, as_of).collect()}
+    assert set(got) == {"up"}
+    assert got["up"].shift == pytest.approx(1.0)
+    assert (got["up"].cur_mentions, got["up"].prev_mentions) == (3, 3)

@@ -184,3 +184,22 @@ def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
                         F.col("count_old").cast("long").alias("count_old"),
                         F.col("count_new").cast("long").alias("count_new"))
             .where(F.col("change").isNotNull()))
+
+
+def sentiment_shift(store: DataFrame, as_of: int, min_mentions: int = 3) -> DataFrame:
+    """Change of each keyword's mean mention sentiment between the last day and the day before.
+
+    Only keywords with at least ``min_mentions`` stored mentions in each of the
+    two days are scored; ``shift`` is the last day's mean minus the previous
+    day's, so a negative value flags a keyword turning sour.
+    """
+    ts = F.col("timestamp")
+    recent = store.where((ts >= as_of - 2 * DAY) & (ts < as_of))
+    cur = ts >= as_of - DAY
+    stats = recent.groupBy("keyword").agg(
+        F.count_if(cur).alias("cur_mentions"), F.count_if(~cur).alias("prev_mentions"),
+        F.avg(F.when(cur, F.col("sentiment"))).alias("cur_sentiment"),
+        F.avg(F.when(~cur, F.col("sentiment"))).alias("prev_sentiment"))
+    return (stats.where((F.col("cur_mentions") >= min_mentions)
+                        & (F.col("prev_mentions") >= min_mentions))
+            .withColumn("shift", F.col("cur_sentiment") - F.col("prev_sentiment")))

@@ -135,3 +135,8 @@ def top_graph_changes(spark: SparkSession, base: str, since: str = LAST_DAY_STAR
     earlier = Inputs(spark, base, messages=inp.messages.where(
         F.col("arrived_at") < F.to_timestamp(F.lit(since))))
     return A.graph_changes(earlier.top_graph, inp.top_graph)
+
+
+def keyword_sentiment_shift(spark: SparkSession, base: str, as_of: int = PERIOD_END) -> DataFrame:
+    """Keywords whose mentions turned more negative or positive over the last day."""
+    return A.sentiment_shift(Inputs(spark, base).store, as_of)

@@ -26,8 +26,8 @@ def write_quarantine(spark: SparkSession, base: str, quarantine_path: str,
                      posts_path: str) -> None:
     """Write rejected messages (with reason) and valid posts to their tables."""
     inp = Inputs(spark, base)
-    MSG.quarantined(inp.parsed).write.mode("overwrite").parquet(quarantine_path)
-    inp.valid.write.mode("overwrite").parquet(posts_path)
+    MSG.quarantined(inp.parsed).write.parquet(quarantine_path)
+    inp.valid.write.parquet(posts_path)
 
 
 def keyword_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -95,3 +95,70 @@ def batch_ingest_summary(spark: SparkSession, base: str) -> DataFrame:
         "batch_id", "messages", "rejected", (F.col("messages") - F.col("rejected")).alias("valid"),
         F.coalesce("mentions", zero).alias("mentions"), F.coalesce("new_keys", zero)
         .alias("new_keys"), F.coalesce("pairs", zero).alias("pairs"))
+
+
+# Reference SQL (DuckDB dialect) for the delivery reports, over the raw
+# ``post_messages`` table: a message is valid when its value is a JSON object
+# whose timestamp is an integer.
+VALID_POSTS_CTE = """parsed AS (
+  SELECT message_id, batch_id, arrived_at,
+         CASE WHEN value IS NOT NULL AND value <> '' AND json_valid(value)
+                   AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j
+  FROM post_messages
+), valid AS (
+  SELECT message_id, batch_id, arrived_at,
+         CAST(j->>'$.timestamp' AS BIGINT) AS "timestamp",
+         CAST(j->>'$.karma' AS INTEGER) AS karma, j->>'$.link' AS link
+  FROM parsed
+  WHERE j IS NOT NULL AND json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+)"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH {VALID_POSTS_CTE}
+SELECT message_id, link, "timestamp", arrived_at,
+       CAST(floor(epoch(arrived_at)) AS BIGINT) - "timestamp" AS lag_seconds
+FROM valid
+WHERE CAST(floor(epoch(arrived_at)) AS BIGINT) - "timestamp" > 86400
+"""
+
+LATEST_POST_DELIVERIES_SQL = f"""
+WITH {VALID_POSTS_CTE}, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY link ORDER BY batch_id DESC, message_id DESC) AS rn,
+         min(batch_id) OVER (PARTITION BY link) AS first_batch_id,
+         count(*) OVER (PARTITION BY link) AS deliveries
+  FROM valid WHERE link IS NOT NULL
+)
+SELECT link, message_id, batch_id, first_batch_id, deliveries, "timestamp", karma
+FROM ranked WHERE rn = 1
+"""
+
+POST_KARMA_GROWTH_SQL = f"""
+WITH {VALID_POSTS_CTE}, ranked AS (
+  SELECT link, karma,
+         row_number() OVER (PARTITION BY link ORDER BY batch_id, message_id) AS first_rn,
+         row_number() OVER (PARTITION BY link ORDER BY batch_id DESC, message_id DESC) AS last_rn,
+         count(*) OVER (PARTITION BY link) AS deliveries
+  FROM valid WHERE link IS NOT NULL
+)
+SELECT f.link, f.deliveries, f.karma AS karma_first, l.karma AS karma_last,
+       CAST(l.karma AS BIGINT) - f.karma AS gain
+FROM ranked f JOIN ranked l ON l.link = f.link AND l.last_rn = 1
+WHERE f.first_rn = 1 AND f.deliveries >= 2
+"""
+
+QUARANTINE_INVALID_MESSAGES_SQL = """
+WITH parsed AS (
+  SELECT message_id, batch_id, value,
+         CASE WHEN value IS NOT NULL AND value <> '' AND json_valid(value)
+                   AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j
+  FROM post_messages
+), typed AS (
+  SELECT *, json_type(j, '$.timestamp') AS ts_type FROM parsed
+)
+SELECT message_id, batch_id,
+       CASE WHEN j IS NULL OR ts_type NOT IN ('UBIGINT', 'BIGINT', 'NULL') THEN 'malformed'
+            ELSE 'missing_timestamp' END AS reason,
+       value
+FROM typed
+WHERE j IS NULL OR ts_type IS NULL OR ts_type NOT IN ('UBIGINT', 'BIGINT')
+"""

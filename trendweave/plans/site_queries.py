@@ -43,7 +43,7 @@ def fetch_and_publish_posts(spark: SparkSession, base: str,
 
 def publish_posts(messages: DataFrame, path: str) -> None:
     """Write the messages as a folder of JSON lines, in ``seq`` order within each file."""
-    messages.sortWithinPartitions("seq").select("value").write.mode("overwrite").text(path)
+    messages.sortWithinPartitions("seq").select("value").write.text(path)
 
 
 # Reference SQL (DuckDB dialect) stating what the site queries return, over the
