@@ -15,7 +15,7 @@ from trendweave.sources.tables import write_snapshot
 # The period the service reports on: 2026-03-01 00:00 to 2026-03-31 00:00 UTC.
 PERIOD_START = 1772323200
 PERIOD_END = 1774915200
-LAST_DAY_START = "2026-03-30 00:00:00"
+LAST_DAY_START = PERIOD_END - 86400
 
 
 def keyword_mentions(spark: SparkSession, base: str) -> DataFrame:
@@ -129,14 +129,29 @@ def keyword_display_attributes(spark: SparkSession, base: str) -> DataFrame:
     return A.display_attributes(inp.vertices, TG.sample_sentiment_mean(inp.samples))
 
 
-def top_graph_changes(spark: SparkSession, base: str, since: str = LAST_DAY_START) -> DataFrame:
+def top_graph_changes(spark: SparkSession, base: str, since: int = LAST_DAY_START) -> DataFrame:
     """Top graph over messages that arrived before ``since`` against the one over all messages."""
     inp = Inputs(spark, base)
     earlier = Inputs(spark, base, messages=inp.messages.where(
-        F.col("arrived_at") < F.to_timestamp(F.lit(since))))
+        F.col("arrived_at") < F.timestamp_seconds(F.lit(since))))
     return A.graph_changes(earlier.top_graph, inp.top_graph)
 
 
 def keyword_sentiment_shift(spark: SparkSession, base: str, as_of: int = PERIOD_END) -> DataFrame:
     """Keywords whose mentions turned more negative or positive over the last day."""
     return A.sentiment_shift(Inputs(spark, base).store, as_of)
+
+
+def refresh_top_graph_job(spark: SparkSession, tables: str, snapshot_root: str,
+                          n: int = TG.TOP_N, sample: int = TG.SAMPLE) -> int:
+    """The periodic refresh: read the published mentions, vertices and edges, replace the snapshot.
+
+    ``tables`` holds versioned ``mentions``, ``vertices`` and ``edges`` tables
+    (as ingest or retention publish them); the new snapshot version becomes
+    visible to readers only once it is completely written.
+    """
+    from trendweave.sources.tables import read_snapshot
+
+    return publish_top_graph(spark, read_snapshot(spark, f"{tables}/mentions"),
+                             read_snapshot(spark, f"{tables}/vertices"),
+                             read_snapshot(spark, f"{tables}/edges"), snapshot_root, n, sample)
