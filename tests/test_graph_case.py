@@ -193,3 +193,24 @@ def test_sentiment_shift(spark):
     assert set(got) == {"up"}
     assert got["up"].shift == pytest.approx(1.0)
     assert (got["up"].cur_mentions, got["up"].prev_mentions) == (3, 3)
+
+
+def test_latest_filter_crosses_chunks(spark):
+    from trendweave.operators.views import latest_filter_per_search
+
+    # Made-up request log of one session spanning several hours.
+    rows = [(1, "filter", "2026-03-01 00:10:00", 2.0, None),
+            (2, "search", "2026-03-01 00:20:00", None, None),
+            (3, "search", "2026-03-01 02:00:00", None, None),
+            (4, "filter", "2026-03-01 02:30:00", None, 4),
+            (5, "search", "2026-03-01 02:30:00", None, None),
+            (6, "search", "2026-03-01 05:00:00", None, None),
+            (7, "search", "2026-02-28 23:00:00", None, None)]
+    req = spark.createDataFrame(
+        [(i, 9, t, a, None, None, ms, md) for i, a, t, ms, md in rows],
+        "request_id long, session_id long, requested_at string, action string, term string, "
+        "depth int, min_size double, min_degree int"
+    ).withColumn("requested_at", F.to_timestamp("requested_at"))
+    got = {r.request_id: (r.min_size, r.min_degree)
+           for r in latest_filter_per_search(req).collect()}
+    assert got == {2: (2.0, None), 3: (2.0, None), 5: (None, 4), 6: (None, 4), 7: (None, None)}

@@ -152,24 +152,42 @@ def search_subgraph(matches: DataFrame, best: DataFrame, links: DataFrame) -> Da
     return tagged.where(keep).select("request_id", "source", "target")
 
 
-def latest_filter_per_search(requests: DataFrame) -> DataFrame:
+def latest_filter_per_search(requests: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """For each search request, the thresholds of the same session's latest filter not after it.
 
-    A running ``last(..., ignorenulls)`` over each session's requests in time
-    order carries the filter forward, so no request is paired with every
+    Each session's timeline is cut into chunks of ``chunk_seconds``.  Inside a
+    chunk a running ``last(..., ignorenulls)`` carries the filter forward;
+    across chunks the same is done over one row per chunk (its last filter, or
+    a marker for a chunk with searches), so a session with a huge share of the
+    requests is spread over many tasks and no request is paired with every
     earlier one.
     """
-    rel = requests.where(F.col("action").isin("search", "filter"))
+    rel = (requests.where(F.col("action").isin("search", "filter"))
+           .withColumn("_chunk", F.floor(F.unix_seconds("requested_at") / chunk_seconds)))
     is_filter = F.col("action") == "filter"
-    order = Window.partitionBy("session_id").orderBy("requested_at", "request_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = rel.select(
-        "request_id", "action",
-        F.last(F.when(is_filter, F.struct("min_size", "min_degree")), ignorenulls=True)
-        .over(order).alias("_f"))
-    return (carried.where(F.col("action") == "search")
-            .select("request_id", F.col("_f.min_size").alias("min_size"),
-                    F.col("_f.min_degree").alias("min_degree")))
+    thresholds = F.struct("min_size", "min_degree")
+    inside = (Window.partitionBy("session_id", "_chunk").orderBy("requested_at", "request_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    searches = (rel.select("request_id", "session_id", "_chunk", "action",
+                           F.last(F.when(is_filter, thresholds), ignorenulls=True)
+                           .over(inside).alias("_here"))
+                .where(F.col("action") == "search"))
+    chunk_last = (rel.where(is_filter).groupBy("session_id", "_chunk")
+                  .agg(F.max_by(thresholds, F.struct("requested_at", "request_id")).alias("_cf"))
+                  .withColumn("_kind", F.lit(1)))
+    marks = (searches.select("session_id", "_chunk").distinct()
+             .withColumn("_cf", F.lit(None).cast(chunk_last.schema["_cf"].dataType))
+             .withColumn("_kind", F.lit(0)))
+    before = (Window.partitionBy("session_id").orderBy("_chunk", "_kind")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = (chunk_last.unionByName(marks)
+               .select("session_id", "_chunk", "_kind",
+                       F.last("_cf", ignorenulls=True).over(before).alias("_prev"))
+               .where(F.col("_kind") == 0).drop("_kind"))
+    joined = searches.join(earlier, ["session_id", "_chunk"], "left")
+    chosen = F.coalesce("_here", "_prev")
+    return joined.select("request_id", chosen["min_size"].alias("min_size"),
+                         chosen["min_degree"].alias("min_degree"))
 
 
 def autocomplete(requests: DataFrame, matches: DataFrame, nodes: DataFrame,
