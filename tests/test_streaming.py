@@ -91,9 +91,11 @@ def _brute_hourly(spark, base):
     for b in sorted(by_batch):
         mark = None if best is None else best - 86400
         for r in by_batch[b]:
-            if (mark is None or r.timestamp >= mark) and r.link is not None:
+            if mark is None or r.timestamp >= mark:
                 for k in kw.get(r.message_id, []):
-                    counts.setdefault((r.timestamp // 3600 * 3600, k), set()).add(r.link)
+                    links = counts.setdefault((r.timestamp // 3600 * 3600, k), set())
+                    if r.link is not None:
+                        links.add(r.link)
         top = max(r.timestamp for r in by_batch[b])
         best = top if best is None else max(best, top)
     return sorted((h, k, len(v)) for (h, k), v in counts.items())

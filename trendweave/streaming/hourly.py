@@ -85,7 +85,7 @@ def hourly_batch(batch: DataFrame, epoch_id: int, tables: HourlyTables, word_vec
         closing = F.col("window_start") + HOUR <= F.lit(new_mark)
         if old_mark is not None:
             closing = closing & (F.col("window_start") + HOUR > F.lit(old_mark))
-        done = (spark.read.parquet(tables.kept).where(closing & F.col("link").isNotNull())
+        done = (spark.read.parquet(tables.kept).where(closing)
                 .groupBy("window_start", "keyword").agg(F.count_distinct("link").alias("posts"))
                 .withColumn("epoch", epoch))
         _write_partitions(done, tables.emitted, "epoch")
@@ -107,7 +107,7 @@ def start_hourly_mentions(messages: DataFrame, tables: HourlyTables, word_vector
 
 def hourly_mentions(spark: SparkSession, tables: HourlyTables) -> DataFrame:
     """All hours over the kept messages: the emitted ones and those still open."""
-    return (spark.read.parquet(tables.kept).where(F.col("link").isNotNull())
+    return (spark.read.parquet(tables.kept)
             .groupBy("window_start", "keyword").agg(F.count_distinct("link").alias("posts")))
 
 
