@@ -19,60 +19,75 @@ LAST_DAY_START = PERIOD_END - 86400
 
 
 def keyword_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """One mention row per valid post and keyword, with the post's payload and sentiment."""
     return Inputs(spark, base).mention_rows
 
 
 def upsert_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """The mention store: one row per (keyword, timestamp), the latest delivery winning."""
     return Inputs(spark, base).store
 
 
 def new_mention_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Each mention key with the micro-batch that first delivered it."""
     return M.new_mention_keys(Inputs(spark, base).mention_rows)
 
 
 def vertex_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The vertices: stored mentions per keyword."""
     return Inputs(spark, base).vertices
 
 
 def keyword_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Every ordered pair of different keywords of each valid post."""
     return Inputs(spark, base).pairs
 
 
 def batch_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword pairs de-duplicated within each micro-batch."""
     return E.batch_edges(Inputs(spark, base).pairs)
 
 
 def edge_counts_per_batch(spark: SparkSession, base: str) -> DataFrame:
+    """The edges: each pair weighted by the number of micro-batches carrying it."""
     return Inputs(spark, base).edges
 
 
 def edge_counts_per_post(spark: SparkSession, base: str) -> DataFrame:
+    """Each pair weighted by the number of distinct posts (links) carrying it."""
     return E.edge_counts_per_post(Inputs(spark, base).pairs)
 
 
 def top_keywords(spark: SparkSession, base: str, n: int = TG.TOP_N) -> DataFrame:
+    """The ``n`` most mentioned keywords with their rank: the service's notion of trending."""
     return TG.top_keywords(Inputs(spark, base).vertices, n)
 
 
 def keyword_sample_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Each keyword's six oldest stored mentions, oldest first."""
     return Inputs(spark, base).samples
 
 
 def keyword_sentiment_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Mean sentiment of each keyword's sample posts, as the top graph shows it."""
     return TG.sample_sentiment_mean(Inputs(spark, base).samples)
 
 
 def keyword_sentiment_fifths(spark: SparkSession, base: str) -> DataFrame:
+    """Sum of each keyword's sample sentiment over five, as keyword expansion shows it."""
     return TG.sample_sentiment_fifths(Inputs(spark, base).samples)
 
 
 def induced_top_edges(spark: SparkSession, base: str, n: int = TG.TOP_N) -> DataFrame:
+    """Edges among the top keywords with both ends' vertex counts."""
     inp = Inputs(spark, base)
     return TG.induced_top_edges(inp.edges, TG.top_keywords(inp.vertices, n), n)
 
 
 def refresh_top_graph(spark: SparkSession, base: str, n: int = TG.TOP_N,
                       sample: int = TG.SAMPLE) -> DataFrame:
+    """The top-graph snapshot rows: edges among the top ``n`` keywords with counts, sentiment
+    and JSON sample posts for both ends."""
     inp = Inputs(spark, base)
     return TG.top_graph(inp.vertices, inp.edges, inp.store, n, sample)
 
@@ -85,46 +100,56 @@ def publish_top_graph(spark: SparkSession, mentions: DataFrame, vertices: DataFr
 
 
 def edge_weight_excess(spark: SparkSession, base: str) -> DataFrame:
+    """Edges heavier than the smaller vertex count of their ends (re-deliveries counted again)."""
     inp = Inputs(spark, base)
     return A.edge_excess(inp.edges, inp.vertices)
 
 
 def top_neighbors_per_keyword(spark: SparkSession, base: str) -> DataFrame:
+    """Each keyword's ten strongest co-occurring keywords."""
     return A.top_neighbors(Inputs(spark, base).edges)
 
 
 def keyword_cooccurrence_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Lift of keyword pairs sharing at least three posts."""
     inp = Inputs(spark, base)
     return A.cooccurrence_lift(inp.enriched, E.edge_counts_per_post(inp.pairs))
 
 
 def community_top_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most mentioned keywords of each community."""
     return A.community_top_keywords(Inputs(spark, base).store)
 
 
 def top_posts_per_keyword(spark: SparkSession, base: str) -> DataFrame:
+    """Each keyword's three highest-karma stored posts."""
     return A.top_posts(Inputs(spark, base).store)
 
 
 def keyword_daily_series(spark: SparkSession, base: str) -> DataFrame:
+    """Stored mentions and mean karma per keyword and UTC day of post time."""
     return A.daily_series(Inputs(spark, base).store)
 
 
 def emerging_keywords(spark: SparkSession, base: str, start: int = PERIOD_START,
                       end: int = PERIOD_END) -> DataFrame:
+    """Keywords by the day of their first stored mention, within the reporting period."""
     return A.emerging(Inputs(spark, base).store, start, end)
 
 
 def rising_keywords(spark: SparkSession, base: str, as_of: int = PERIOD_END) -> DataFrame:
+    """The fifty keywords whose mentions grew most in the last day against the day before."""
     return A.rising(Inputs(spark, base).store, as_of)
 
 
 def windowed_vertex_counts(spark: SparkSession, base: str, first_end: int = PERIOD_START + 3600,
                            last_end: int = PERIOD_END) -> DataFrame:
+    """Mentions per keyword in trailing 24-hour windows ending on every hour of the period."""
     return A.windowed_counts(Inputs(spark, base).store, first_end, last_end)
 
 
 def keyword_display_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Display size, colour, sentiment percentage and band of every keyword."""
     inp = Inputs(spark, base)
     return A.display_attributes(inp.vertices, TG.sample_sentiment_mean(inp.samples))
 

@@ -15,10 +15,12 @@ from trendweave.sources import messages as MSG
 
 
 def parse_post_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Every message parsed under the fixed wire schema into one flat row."""
     return MSG.parse_post_messages(Inputs(spark, base).messages)
 
 
 def quarantine_invalid_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected messages with their reason and raw value."""
     return MSG.quarantined(Inputs(spark, base).parsed)
 
 
@@ -31,47 +33,57 @@ def write_quarantine(spark: SparkSession, base: str, quarantine_path: str,
 
 
 def keyword_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid post's distinct non-stop title tokens."""
     inp = Inputs(spark, base)
     return K.keyword_candidates(inp.valid, inp.stop_words)
 
 
 def embed_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid post's title embedding: the mean of its tokens' vectors."""
     inp = Inputs(spark, base)
     return K.embed_titles(inp.valid, inp.word_vectors, inp.stop_words)
 
 
 def extract_title_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Up to five keywords per valid post: title tokens closest to the title embedding."""
     inp = Inputs(spark, base)
     return K.extract_title_keywords(inp.valid, inp.word_vectors, inp.stop_words)
 
 
 def comment_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Lexicon score in [-1, 1] of every comment of every valid post."""
     inp = Inputs(spark, base)
     return S.comment_sentiment(inp.valid, inp.lexicon)
 
 
 def post_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid post's mean comment score (0 without comments)."""
     inp = Inputs(spark, base)
     return S.post_sentiment(inp.valid, inp.lexicon)
 
 
 def latest_post_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """The latest delivery of each post (by link) with delivery counts."""
     return A.latest_deliveries(Inputs(spark, base).valid).drop("subreddit")
 
 
 def post_karma_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Karma change between the first and the latest delivery of re-delivered posts."""
     return A.karma_growth(Inputs(spark, base).valid)
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries that arrived more than a day after their post was created."""
     return A.late_arrivals(Inputs(spark, base).valid)
 
 
 def mention_key_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Mention keys shared by several posts, with the link the store keeps."""
     return A.key_collisions(Inputs(spark, base).mention_rows)
 
 
 def community_sentiment_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily post count and mean sentiment per community, from latest deliveries."""
     inp = Inputs(spark, base)
     latest = A.latest_deliveries(inp.valid)
     posts = inp.valid.join(latest.select("message_id"), "message_id", "left_semi")

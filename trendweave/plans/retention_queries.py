@@ -15,16 +15,19 @@ AS_OF = PERIOD_END
 
 def expired_mentions(spark: SparkSession, base: str, as_of: int = AS_OF,
                      hours: int = R.HOURS) -> DataFrame:
+    """Stored mentions older than the retention cutoff."""
     return R.expired_mentions(Inputs(spark, base).store, as_of, hours)
 
 
 def expiry_counts(spark: SparkSession, base: str, as_of: int = AS_OF,
                   hours: int = R.HOURS) -> DataFrame:
+    """Each keyword's number of expired mentions: its vertex decrement."""
     return R.expiry_counts(R.expired_mentions(Inputs(spark, base).store, as_of, hours))
 
 
 def retention_dead_keywords(spark: SparkSession, base: str, as_of: int = AS_OF,
                             hours: int = R.HOURS) -> DataFrame:
+    """Keywords that retention deletes, with their count before retention."""
     inp = Inputs(spark, base)
     return R.dead_keywords(inp.vertices,
                            R.expiry_counts(R.expired_mentions(inp.store, as_of, hours)))
@@ -32,11 +35,13 @@ def retention_dead_keywords(spark: SparkSession, base: str, as_of: int = AS_OF,
 
 def purge_expired_mentions(spark: SparkSession, base: str, as_of: int = AS_OF,
                            hours: int = R.HOURS) -> DataFrame:
+    """The mention store without its expired rows."""
     return R.purge_expired_mentions(Inputs(spark, base).store, as_of, hours)
 
 
 def prune_dead_edges(spark: SparkSession, base: str, as_of: int = AS_OF,
                      hours: int = R.HOURS) -> DataFrame:
+    """Edges that keep both ends after retention, weights unchanged."""
     inp = Inputs(spark, base)
     return R.apply_retention(inp.store, inp.vertices, inp.edges, as_of, hours).edges
 

@@ -10,24 +10,29 @@ from trendweave.sources.tables import read_table
 
 
 def shape_submissions(spark: SparkSession, base: str, site_url: str = ST.SITE_URL) -> DataFrame:
+    """Each site poll shaped as a post in the wire schema."""
     return ST.shape_submissions(read_table(spark, base, "submissions"), site_url)
 
 
 def nest_top_comments(spark: SparkSession, base: str, k: int = ST.TOP_COMMENTS) -> DataFrame:
+    """Each polled post with its ten best top-level comments, nested."""
     comments = ST.latest_comments(read_table(spark, base, "site_comments"))
     return ST.nest_top_comments(read_table(spark, base, "submissions"), comments, k)
 
 
 def latest_submission_polls(spark: SparkSession, base: str) -> DataFrame:
+    """The latest poll of each submission with its score change since the first poll."""
     return ST.latest_polls(read_table(spark, base, "submissions"))
 
 
 def comment_thread_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per polled post: top-level comments, replies, deleted comments and best score."""
     comments = ST.latest_comments(read_table(spark, base, "site_comments"))
     return ST.thread_summary(read_table(spark, base, "submissions"), comments)
 
 
 def comment_reply_depth(spark: SparkSession, base: str) -> DataFrame:
+    """Each comment's depth in its reply tree and its top-level ancestor."""
     return ST.reply_depths(ST.latest_comments(read_table(spark, base, "site_comments")))
 
 
