@@ -1,0 +1,30 @@
+"""A caller's encoder plugged in through the Arrow-batched embedding column."""
+
+import numpy as np
+
+from trendweave.operators.encoders import model_embedding
+
+
+def test_model_embedding(spark):
+    def load_hash_encoder():
+        # A made-up deterministic "model" for the test: hashed character trigrams.
+        import hashlib
+
+        import numpy
+
+        def encode(texts):
+            out = numpy.zeros((len(texts), 16))
+            for i, text in enumerate(texts):
+                for j in range(max(len(text) - 2, 0)):
+                    out[i, hashlib.md5(text[j:j + 3].encode()).digest()[0] % 16] += 1.0
+            return out
+        return encode
+
+    df = spark.createDataFrame([(1, "rescue cat meets dog"), (2, None), (3, "ab"),
+                                (4, "rescue cat meets dog")], "id long, text string")
+    rows = {r.id: r.e for r in df.select("id", model_embedding(df.text, load_hash_encoder)
+                                         .alias("e")).collect()}
+    assert rows[2] is None
+    assert rows[3] == [0.0] * 16
+    assert np.isclose(np.linalg.norm(rows[1]), 1.0)
+    assert rows[1] == rows[4]

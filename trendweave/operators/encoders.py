@@ -1,0 +1,45 @@
+"""Embedding text with a caller's own encoder model.
+
+The default keyword path looks token vectors up in a table.  A deployment with
+a neural sentence encoder plugs it in here instead: ``load_encoder`` is called
+once per task (not per row) and returns a function from a list of texts to a
+2-D array of embeddings.  Rows reach it in Arrow batches through an iterator
+Pandas UDF, so model start-up is paid once per task and inference runs
+vectorised over whole batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+Encoder = Callable[[Sequence[str]], np.ndarray]
+
+
+def model_embedding(text: Column, load_encoder: Callable[[], Encoder]) -> Column:
+    """Column of ``array<double>`` embeddings of ``text`` computed by the caller's model.
+
+    NULL text gives a NULL embedding.  Vectors are L2-normalised, so cosine
+    similarity is a dot product.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = load_encoder()
+        for texts in batches:
+            present = np.flatnonzero(texts.notna().to_numpy())
+            out: list = [None] * len(texts)
+            if len(present):
+                vectors = np.asarray(encode(texts.iloc[present].tolist()), dtype=np.float64)
+                norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+                vectors = np.divide(vectors, norms, out=np.zeros_like(vectors), where=norms > 0)
+                for pos, vector in zip(present, vectors):
+                    out[pos] = vector.tolist()
+            yield pd.Series(out, dtype=object)
+
+    return embed(text)
