@@ -59,12 +59,16 @@ class Inputs:
 
     @cached_property
     def valid(self) -> DataFrame:
+        return MSG.valid_posts(self.parsed)
+
+    @cached_property
+    def posts_table(self) -> DataFrame:
         """Valid posts, parsed once and written as a table in the checkpoint folder.
 
         Keywords, sentiment and the mention payload each read it, scanning
         only their own columns, instead of each parsing the raw messages again.
         """
-        return scratch_table(MSG.valid_posts(self.parsed), "posts")
+        return scratch_table(self.valid, "posts")
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -74,7 +78,8 @@ class Inputs:
         computed once per query rather than once per branch of the plan, the
         way the ingest job writes it once for all later jobs.
         """
-        enriched = M.enrich_posts(self.valid, self.word_vectors, self.stop_words, self.lexicon)
+        enriched = M.enrich_posts(self.posts_table, self.word_vectors, self.stop_words,
+                                  self.lexicon)
         return scratch_table(enriched.drop("comments", "arrived_at"), "enriched")
 
     @cached_property
