@@ -30,3 +30,16 @@ def test_graph_changes(spark):
            for r in A.graph_changes(old, new).collect()}
     assert got == {("a", "c"): ("reweighted", 2, 5), ("b", "c"): ("removed", 3, None),
                    ("c", "d"): ("added", None, 1)}
+
+
+def test_burst_hours(spark):
+    hour = 3600
+    # Made-up stored mentions: "calm" has a steady rate, "spike" jumps in hour 30.
+    rows = ([("calm", h * hour + i, 0.0) for h in range(20, 40) for i in range(2)]
+            + [("spike", 25 * hour, 0.0)] + [("spike", 30 * hour + i, 0.0) for i in range(4)]
+            + [("new", 50 * hour + i, 0.0) for i in range(3)])
+    store = spark.createDataFrame(rows, "keyword string, timestamp long, sentiment double")
+    got = {(r.keyword, r.window_start): r for r in A.burst_hours(store).collect()}
+    assert set(got) == {("spike", 30 * hour), ("new", 50 * hour)}
+    assert got[("spike", 30 * hour)].baseline == 1 / 24
+    assert got[("new", 50 * hour)].ratio is None

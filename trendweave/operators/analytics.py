@@ -203,3 +203,25 @@ def sentiment_shift(store: DataFrame, as_of: int, min_mentions: int = 3) -> Data
     return (stats.where((F.col("cur_mentions") >= min_mentions)
                         & (F.col("prev_mentions") >= min_mentions))
             .withColumn("shift", F.col("cur_sentiment") - F.col("prev_sentiment")))
+
+
+def burst_hours(store: DataFrame, min_mentions: int = 3, factor: float = 3.0,
+                baseline_hours: int = 24) -> DataFrame:
+    """Hours in which a keyword's stored mentions jump against its recent average.
+
+    Mentions are counted per keyword and hour of post time; an hour is a burst
+    when it has at least ``min_mentions`` mentions and at least ``factor``
+    times the keyword's mean hourly count over the ``baseline_hours`` before it
+    (hours without mentions count as zero).  The window runs over hourly counts,
+    so a hot keyword's partition holds at most one row per hour.
+    """
+    hourly = (store.groupBy("keyword", F.floor(F.col("timestamp") / HOUR).alias("h"))
+              .agg(F.count(F.lit(1)).alias("mentions")))
+    before = Window.partitionBy("keyword").orderBy("h").rangeBetween(-baseline_hours, -1)
+    scored = hourly.withColumn(
+        "baseline", F.coalesce(F.sum("mentions").over(before), F.lit(0)) / F.lit(baseline_hours))
+    return (scored.where((F.col("mentions") >= min_mentions)
+                         & (F.col("mentions") >= F.lit(factor) * F.col("baseline")))
+            .select("keyword", (F.col("h") * HOUR).cast("long").alias("window_start"),
+                    "mentions", "baseline",
+                    F.try_divide(F.col("mentions"), F.col("baseline")).alias("ratio")))

@@ -180,3 +180,8 @@ def refresh_top_graph_job(spark: SparkSession, tables: str, snapshot_root: str,
     return publish_top_graph(spark, read_snapshot(spark, f"{tables}/mentions"),
                              read_snapshot(spark, f"{tables}/vertices"),
                              read_snapshot(spark, f"{tables}/edges"), snapshot_root, n, sample)
+
+
+def keyword_burst_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Hours in which a keyword's mentions jump to three times its trailing 24-hour average."""
+    return A.burst_hours(Inputs(spark, base).store)
