@@ -5,9 +5,9 @@ the word before (an intensifier), the three words before (a negation), the
 first "but" (which shifts weight to what follows it) and exclamation marks.
 Only tokens found in the lexicon matter, so the job explodes comment tokens,
 joins them to the lexicon (broadcast while the lexicon is small, a shuffle join
-otherwise) and shuffles just the matching tokens, together with one small
-marker row per comment, by message.  Every later aggregation reuses that
-partitioning.
+otherwise) and shuffles just the matching tokens by message (plus one small
+marker row per comment when every comment must be listed).  Every later
+aggregation reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ BUT_AFTER = 1.5
 
 
 def _lexicon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    words = comments.select("message_id", "position",
+    """Comment tokens found in the lexicon, each carrying its comment's context columns."""
+    words = comments.select("message_id", "position", "n_comments", "but_pos", "bangs",
                             F.posexplode(F.col("_tokens")).alias("tpos", "token"))
     lex = lexicon.select("token", "valence", "negator", "booster")
     return words.join(lex, "token", "inner").select(
-        "message_id", "position",
+        "message_id", "position", "n_comments", "but_pos", "bangs",
         F.struct("tpos", "valence", "negator", "booster").alias("hit"))
 
 
@@ -56,11 +57,14 @@ def _score(hits: Column, but_pos: Column, bangs: Column) -> Column:
     return boosted / F.sqrt(boosted * boosted + F.lit(SQUASH_ALPHA))
 
 
-def comment_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per comment: ``message_id``, 1-based ``position``, ``score``, ``n_comments``.
+def comment_scores(posts: DataFrame, lexicon: DataFrame, every_comment: bool = True) -> DataFrame:
+    """Scored comments: ``message_id``, 1-based ``position``, ``score``, ``n_comments``.
 
-    The result is hash-partitioned by ``message_id``, so per-post aggregation
-    and joins on ``message_id`` need no further shuffle.
+    With ``every_comment`` each comment gets a row (a small marker row per
+    comment joins the shuffle so that comments without lexicon words score 0);
+    without it only comments with a lexicon word appear, which is all a per-post
+    mean needs.  The result is hash-partitioned by ``message_id``, so per-post
+    aggregation and joins on ``message_id`` need no further shuffle.
     """
     comments = posts.select(
         "message_id", F.size("comments").alias("n_comments"),
@@ -70,13 +74,13 @@ def comment_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         word_tokens(F.col("comment.text")).alias("_tokens"),
         F.least(count_char(F.col("comment.text"), "!"), F.lit(MAX_EXCLAMATIONS)).alias("bangs"),
     ).withColumn("but_pos", F.array_position(F.col("_tokens"), F.lit("but")) - 1)
-    markers = comments.select("message_id", "position", "n_comments", "but_pos", "bangs",
-                              F.lit(None).cast("struct<tpos:int,valence:double,negator:boolean,"
-                                               "booster:double>").alias("hit"))
-    hits = _lexicon_hits(comments, lexicon).select(
-        "message_id", "position", F.lit(None).cast("int").alias("n_comments"),
-        F.lit(None).cast("int").alias("but_pos"), F.lit(None).cast("int").alias("bangs"), "hit")
-    grouped = (markers.unionByName(hits).repartition("message_id")
+    hits = _lexicon_hits(comments, lexicon)
+    if every_comment:
+        markers = comments.select(
+            "message_id", "position", "n_comments", "but_pos", "bangs",
+            F.lit(None).cast(hits.schema["hit"].dataType).alias("hit"))
+        hits = markers.unionByName(hits)
+    grouped = (hits.repartition("message_id")
                .groupBy("message_id", "position")
                .agg(F.max("n_comments").alias("n_comments"), F.max("but_pos").alias("but_pos"),
                     F.max("bangs").alias("bangs"), F.collect_list("hit").alias("hits")))
@@ -93,7 +97,7 @@ def comment_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def post_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean comment score per post that has comments (hash-partitioned by ``message_id``)."""
-    return (comment_scores(posts, lexicon).groupBy("message_id")
+    return (comment_scores(posts, lexicon, every_comment=False).groupBy("message_id")
             .agg((F.sum("score") / F.max("n_comments")).alias("sentiment")))
 
 
