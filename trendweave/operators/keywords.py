@@ -114,12 +114,13 @@ def title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFr
     emb = title_embeddings(tokens, dim).select(
         "message_id", *[F.col(c).alias(f"_e{i}") for i, c in enumerate(comps)])
     e_cols = [F.col(f"_e{i}") for i in range(dim)]
+    emb = emb.withColumn("_enorm", F.sqrt(_dot(e_cols, e_cols)))
     cands = (tokens.where(F.col("is_stop").isNull() & F.col("_v0").isNotNull())
              .dropDuplicates(["message_id", "token"]))
     scored = cands.join(emb, "message_id").select(
         "message_id", "token",
         F.try_divide(_dot([F.col(c) for c in comps], e_cols),
-                     F.col("_norm") * F.sqrt(_dot(e_cols, e_cols))).alias("score"))
+                     F.col("_norm") * F.col("_enorm")).alias("score"))
     best = Window.partitionBy("message_id").orderBy(F.desc_nulls_last("score"), F.asc("token"))
     kept = (scored.withColumn("_rank", F.row_number().over(best))
             .where((F.col("_rank") <= top_n) & (F.col("score") > min_score)))
