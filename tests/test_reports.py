@@ -43,3 +43,50 @@ def test_burst_hours(spark):
     assert set(got) == {("spike", 30 * hour), ("new", 50 * hour)}
     assert got[("spike", 30 * hour)].baseline == 1 / 24
     assert got[("new", 50 * hour)].ratio is None
+
+
+def test_store_reports_against_pandas(spark):
+    import pandas as pd
+
+    from trendweave.operators import edges as E
+
+    inp = Inputs(spark, data_dir("sf0.01"))
+    store = inp.store.select("keyword", "timestamp", "subreddit").toPandas()
+
+    counts = store.groupby(["subreddit", "keyword"], dropna=False).size().reset_index(name="n")
+    counts = counts.sort_values(["subreddit", "n", "keyword"], ascending=[True, False, True])
+    counts["rank"] = counts.groupby("subreddit", dropna=False).cumcount() + 1
+    want = {(None if pd.isna(r.subreddit) else r.subreddit, r.keyword): (r.n, r.rank)
+            for r in counts[counts["rank"] <= 10].itertuples()}
+    got = {(r.subreddit, r.keyword): (r.mentions, r.rank)
+           for r in A.community_top_keywords(inp.store).collect()}
+    assert got == want
+
+    ts = store["timestamp"]
+    recent = store[(ts >= AS_OF - 2 * 86400) & (ts < AS_OF)]
+    cur = recent[recent.timestamp >= AS_OF - 86400].groupby("keyword").size()
+    prev = recent[recent.timestamp < AS_OF - 86400].groupby("keyword").size()
+    table = pd.DataFrame({"cur": cur, "prev": prev}).fillna(0)
+    table = table[table.cur >= 5]
+    table["growth"] = (table.cur + 1) / (table.prev + 1)
+    table = table.reset_index().rename(columns={"index": "keyword"})
+    table = table.sort_values(["growth", "cur", "keyword"], ascending=[False, False, True]).head(50)
+    want_rising = [(r.keyword, int(r.cur), int(r.prev)) for r in table.itertuples()]
+    got_rising = [(r.keyword, r.cur, r.prev) for r in
+                  sorted(A.rising(inp.store, AS_OF).collect(), key=lambda r: r.rank)]
+    assert got_rising == want_rising
+
+    posts = inp.enriched.select("link", "keywords").toPandas()
+    posts = posts[posts.link.notna()]
+    post_kw = {(r.link, k) for r in posts.itertuples() for k in r.keywords}
+    n_posts = len({link for link, _ in post_kw})
+    n_kw = pd.Series([k for _, k in post_kw]).value_counts()
+    per_post = {(r.keyword_x, r.keyword_y): r["count"]
+                for r in E.edge_counts_per_post(inp.pairs).collect()}
+    got_lift = {(r.keyword_x, r.keyword_y): r.lift
+                for r in A.cooccurrence_lift(inp.enriched, E.edge_counts_per_post(inp.pairs))
+                .collect()}
+    want_lift = {(x, y): c * n_posts / (n_kw[x] * n_kw[y])
+                 for (x, y), c in per_post.items() if c >= 3}
+    assert set(got_lift) == set(want_lift)
+    assert all(abs(got_lift[k] - want_lift[k]) < 1e-9 * want_lift[k] for k in want_lift)
