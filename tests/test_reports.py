@@ -90,3 +90,33 @@ def test_store_reports_against_pandas(spark):
                  for (x, y), c in per_post.items() if c >= 3}
     assert set(got_lift) == set(want_lift)
     assert all(abs(got_lift[k] - want_lift[k]) < 1e-9 * want_lift[k] for k in want_lift)
+
+
+def test_keyword_series_against_pandas(spark):
+    import pandas as pd
+
+    inp = Inputs(spark, data_dir("sf0.01"))
+    store = inp.store.select("keyword", "timestamp", "karma", "link").toPandas()
+    store["day"] = store.timestamp // 86400 * 86400
+
+    daily = store.groupby(["keyword", "day"]).agg(n=("timestamp", "size"), k=("karma", "mean"))
+    got = {(r.keyword, r.day): (r.mentions, r.mean_karma)
+           for r in A.daily_series(inp.store).collect()}
+    assert set(got) == set(daily.index)
+    for key, row in daily.iterrows():
+        n, k = got[key]
+        assert n == row.n and ((pd.isna(row.k) and k is None) or abs(k - row.k) < 1e-9)
+
+    first = store.groupby("keyword").agg(first=("timestamp", "min"), total=("timestamp", "size"))
+    first["day"] = first["first"] // 86400 * 86400
+    first = first[(first.day >= 1772323200) & (first.day < AS_OF)]
+    got_new = {r.keyword: (r.day, r.first_seen, r.total)
+               for r in A.emerging(inp.store, 1772323200, AS_OF).collect()}
+    assert got_new == {k: (r.day, r["first"], r.total) for k, r in first.iterrows()}
+
+    ranked = store.assign(_k=store.karma.fillna(-(2 ** 40))).sort_values(
+        ["keyword", "_k", "timestamp"], ascending=[True, False, True])
+    ranked["rank"] = ranked.groupby("keyword").cumcount() + 1
+    want = {(r.keyword, r.rank): r.timestamp for r in ranked[ranked["rank"] <= 3].itertuples()}
+    got_top = {(r.keyword, r.rank): r.timestamp for r in A.top_posts(inp.store).collect()}
+    assert got_top == want
