@@ -120,3 +120,35 @@ def test_keyword_series_against_pandas(spark):
     want = {(r.keyword, r.rank): r.timestamp for r in ranked[ranked["rank"] <= 3].itertuples()}
     got_top = {(r.keyword, r.rank): r.timestamp for r in A.top_posts(inp.store).collect()}
     assert got_top == want
+
+
+def test_samples_and_batch_summary(spark):
+    from trendweave.operators import edges as E
+    from trendweave.operators import mentions as M
+    from trendweave.operators import topgraph as TG
+    from trendweave.plans import post_queries as PQ
+    from trendweave.sources import messages as MSG
+
+    base = data_dir("sf0.01")
+    inp = Inputs(spark, base)
+    store = inp.store.select("keyword", "timestamp", "sentiment").toPandas()
+    oldest = store.sort_values(["keyword", "timestamp"]).groupby("keyword").head(6)
+    want = {k: (list(g.timestamp), g.sentiment.mean(), g.sentiment.sum() / 5)
+            for k, g in oldest.groupby("keyword")}
+    samples = TG.keyword_sample_posts(inp.store)
+    mean = {r.keyword: r.sentiment for r in TG.sample_sentiment_mean(samples).collect()}
+    fifths = {r.keyword: r.sentiment for r in TG.sample_sentiment_fifths(samples).collect()}
+    for r in samples.collect():
+        ts, m, f = want[r.keyword]
+        assert [p.timestamp for p in r.posts] == ts and r.n_posts == len(ts)
+        assert abs(mean[r.keyword] - m) < 1e-9 and abs(fifths[r.keyword] - f) < 1e-9
+    assert len(want) == samples.count()
+
+    summary = PQ.batch_ingest_summary(spark, base).collect()
+    assert all(r.messages == r.rejected + r.valid for r in summary)
+    assert sum(r.messages for r in summary) == inp.messages.count()
+    assert sum(r.rejected for r in summary) == MSG.quarantined(inp.parsed).count()
+    assert sum(r.mentions for r in summary) == inp.mention_rows.count()
+    assert sum(r.new_keys for r in summary) == inp.store.count()
+    assert sum(r.pairs for r in summary) == E.batch_edges(inp.pairs).count()
+    assert M.new_mention_keys(inp.mention_rows).count() == inp.store.count()
