@@ -152,3 +152,31 @@ def test_samples_and_batch_summary(spark):
     assert sum(r.new_keys for r in summary) == inp.store.count()
     assert sum(r.pairs for r in summary) == E.batch_edges(inp.pairs).count()
     assert M.new_mention_keys(inp.mention_rows).count() == inp.store.count()
+
+
+def test_edge_reports_against_pandas(spark):
+    inp = Inputs(spark, data_dir("sf0.01"))
+    edges = inp.edges.toPandas()
+    vertices = dict(inp.vertices.select("keyword", "count").collect())
+    edges["m"] = [min(vertices[x], vertices[y]) for x, y in zip(edges.keyword_x, edges.keyword_y)]
+    want = {(r.keyword_x, r.keyword_y): r.m for r in edges[edges["count"] > edges.m].itertuples()}
+    got = {(r.keyword_x, r.keyword_y): r.min_vertex_count
+           for r in A.edge_excess(inp.edges, inp.vertices).collect()}
+    assert got == want
+
+    ranked = edges.sort_values(["keyword_x", "count", "keyword_y"], ascending=[True, False, True])
+    ranked["rank"] = ranked.groupby("keyword_x").cumcount() + 1
+    want_top = {(r.keyword_x, r.rank): r.keyword_y for r in ranked[ranked["rank"] <= 10].itertuples()}
+    got_top = {(r.keyword_x, r.rank): r.keyword_y for r in A.top_neighbors(inp.edges).collect()}
+    assert got_top == want_top
+
+    store = {(r.keyword, r.timestamp): r.link
+             for r in inp.store.select("keyword", "timestamp", "link").collect()}
+    rows = inp.mention_rows.select("keyword", "timestamp", "link").collect()
+    links = {}
+    for r in rows:
+        if r.link is not None:
+            links.setdefault((r.keyword, r.timestamp), set()).add(r.link)
+    got_c = {(r.keyword, r.timestamp): (r.n_links, r.kept_link)
+             for r in A.key_collisions(inp.mention_rows).collect()}
+    assert got_c == {k: (len(v), store[k]) for k, v in links.items() if len(v) > 1}
