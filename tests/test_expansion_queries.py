@@ -58,3 +58,15 @@ def test_hop_distances_agree_with_expansion_nodes(results):
         near = {r.keyword for r in results["hops"] if r.root == root and r.distance <= depth}
         keys = {r.key for r in results["nodes"] if r.root == root and r.depth == depth}
         assert keys == near & results["vertices"]
+
+
+def test_links_grow_with_depth(spark):
+    from trendweave.operators import traverse as T
+
+    inp = Inputs(spark, data_dir("sf0.001"))
+    root = inp.vertices.orderBy("count", ascending=False).first().keyword
+    seeds = spark.createDataFrame([(root, d) for d in range(4)], "root string, depth int")
+    links = T.expansion_links(inp.edges, T.seed_distances(inp.edges, seeds)).collect()
+    by_depth = [{(r.source, r.target) for r in links if r.depth == d} for d in range(4)]
+    assert by_depth[0] == set() and by_depth[1]
+    assert all(by_depth[d] <= by_depth[d + 1] for d in range(3))
