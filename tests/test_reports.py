@@ -180,3 +180,16 @@ def test_edge_reports_against_pandas(spark):
     got_c = {(r.keyword, r.timestamp): (r.n_links, r.kept_link)
              for r in A.key_collisions(inp.mention_rows).collect()}
     assert got_c == {k: (len(v), store[k]) for k, v in links.items() if len(v) > 1}
+
+
+def test_all_windows_against_enumeration(spark):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    mentions = [(r.keyword, r.timestamp) for r in inp.store.select("keyword", "timestamp").collect()]
+    want = {}
+    for end in range(1772323200 + 3600, AS_OF + 1, 3600):
+        for kw, ts in mentions:
+            if end - 86400 <= ts < end:
+                want[(end, kw)] = want.get((end, kw), 0) + 1
+    got = {(r.window_end, r.keyword): r["count"]
+           for r in A.windowed_counts(inp.store, 1772323200 + 3600, AS_OF).collect()}
+    assert got == want
