@@ -16,6 +16,7 @@ gives.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -50,7 +51,8 @@ class Transducer:
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.starts = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        # Every beginning of a piece, and whether it is a piece itself.
+        self.kinds = {p[:n]: False for p in self.ids for n in range(1, len(p))} | dict.fromkeys(self.ids, True)
         # No piece reaches over the start of a word or over a line break, so each stretch between them has its own path.
         whole = any(re.search(f"[^{BLANK}]{BLANK}", p) or "\n" in p for p in self.ids)
         self.stretches = re.compile("(?s).+" if whole else f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
@@ -68,37 +70,63 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts == [left, right]
 
-    def _shortest(self, text: str) -> list[int]:
-        """The ids along the path of least weight through the lattice of ``text``."""
-        n, scores, starts = len(text), self.scores, self.starts
-        weight: list[float | None] = [0.0] + [None] * n
-        back: list[str] = [""] * (n + 1)
-        for i in range(n):
-            so_far, last = weight[i], back[i]
-            if so_far is None:
-                continue
-            if text[i] not in scores:
-                # Unknown characters weigh more than any piece.
-                if weight[i + 1] is None or so_far + 1e6 < weight[i + 1]:
-                    weight[i + 1], back[i + 1] = so_far + 1e6, text[i]
-            for j in range(i + 1, n + 1):
-                piece = text[i:j]
-                if piece not in starts:
+    def _arcs(self, text: str, i: int) -> list[int]:
+        """Where the pieces that start at ``i`` end, shortest first; a character of no piece is an arc of its own."""
+        ends, kinds = [], self.kinds
+        for j in range(i + 1, len(text) + 1):
+            kind = kinds.get(text[i:j])
+            if kind is None:
+                break
+            if kind:
+                ends.append(j)
+        return ends or [i + 1]
+
+    def _least_weight(self, text: str) -> list[str]:
+        """The path of a unigram model: the least sum of negative scores, unknown characters last."""
+        weights, back = [0.0] + [float("inf")] * len(text), [0] * (len(text) + 1)
+        for i in range(len(text)):
+            for j in self._arcs(text, i):
+                weight = weights[i] - self.scores.get(text[i:j], -1e6)
+                if weight < weights[j]:
+                    weights[j], back[j] = weight, i
+        path, at = [], len(text)
+        while at:
+            path.append(text[back[at]:at])
+            at = back[at]
+        return path[::-1]
+
+    def _only_path(self, text: str) -> list[str]:
+        """The path of a byte-pair model: the one without an impossible step, sought depth first, longest arcs first.
+
+        Each position has at most one possible path to it, so one that leads nowhere is never tried again.
+        """
+        n, at, apart = len(text), 0, self.apart
+        path, choices, dead = [], [self._arcs(text, 0)], set()
+        while at < n:
+            ends = choices[-1]
+            while ends:
+                end = ends.pop()
+                piece = text[at:end]
+                if end not in dead and (not path or apart(path[-1], piece)):
+                    path.append(piece)
+                    at = end
+                    choices.append(self._arcs(text, at) if at < n else [])
                     break
-                if piece not in scores:
-                    continue
-                cost = so_far - scores[piece] if self.unigram else so_far
-                if (weight[j] is None or cost < weight[j]) and (self.unigram or not i or self.apart(last, piece)):
-                    weight[j], back[j] = cost, piece
-        found: list[int] = []
-        while n:
-            piece = back[n]
-            n -= len(piece)
+            else:
+                choices.pop()
+                dead.add(at)
+                at -= len(path.pop())
+        return path
+
+    def _shortest(self, text: str) -> bytes:
+        """The ids along the path of least weight through the lattice of ``text``, as packed int32."""
+        found = array("i")
+        for piece in self._least_weight(text) if self.unigram else self._only_path(text):
             if piece in self.ids:
                 found.append(self.ids[piece])
             else:
-                found += [self.bytes.get(b, self.unknown) for b in reversed(piece.encode())] if self.bytes else [self.unknown]
-        return found[::-1]
+                found.extend([self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown])
+        return found.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
@@ -109,7 +137,7 @@ class Transducer:
             if ids is None:
                 if len(known) >= CACHED_WORDS:
                     known.clear()
-                ids = known[stretch] = np.array(self._shortest(stretch), np.int32).tobytes()
+                ids = known[stretch] = self._shortest(stretch)
             parts.append(ids)
         return np.frombuffer(b"".join(parts), np.int32)
 
