@@ -40,8 +40,8 @@ def word_keys(text: Column) -> Column:
 
 def _runs(words: Column, length: int) -> Column:
     """The hash of every run of ``length`` words, in order."""
-    at = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
-    return F.transform(at, lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(length)]))
+    at = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(at, lambda i: F.xxhash64(F.slice(words, i, F.lit(length))))
 
 
 def _winnowed(words: Column, length: int) -> Column:
