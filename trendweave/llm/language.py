@@ -96,12 +96,24 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": rows["lang"], "counts": _shares(rows["text"])})
 
 
-def _follow_the_leader(features: np.ndarray, labels: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias after ``EPOCHS`` passes of per-coordinate steps with elastic-net penalties."""
-    features = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    z, n = (np.zeros((features.shape[1], languages), np.float32) for _ in range(2))
+# A text's features: its buckets in order and their values.
+Features = tuple[np.ndarray, np.ndarray]
+
+
+def _dense(texts: list[Features]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur in ``texts``, and a row of values over them for each text."""
+    at = np.unique(np.concatenate([there for there, _ in texts]))
+    rows = np.zeros((len(texts), len(at)), np.float32)
+    for row, (there, values) in zip(rows, texts, strict=True):
+        row[np.searchsorted(at, there)] = values
+    return at, rows
+
+
+def _follow_the_leader(texts: list[Features], labels: np.ndarray, languages: int) -> np.ndarray:
+    """Weights after ``EPOCHS`` passes of per-coordinate steps with elastic-net penalties; the last row is the bias."""
+    z, n = (np.zeros((BUCKETS + 1, languages), np.float32) for _ in range(2))
     target, order = np.eye(languages, dtype=np.float32)[labels], np.random.default_rng(5)
-    penalty = np.full((features.shape[1], 1), L1, np.float32)
+    penalty = np.full((BUCKETS + 1, 1), L1, np.float32)
     penalty[-1] = 0
 
     def weights(at: np.ndarray) -> np.ndarray:
@@ -109,15 +121,14 @@ def _follow_the_leader(features: np.ndarray, labels: np.ndarray, languages: int)
         return -shrunk / ((SMOOTHING + np.sqrt(n[at])) / RATE + L2)
 
     for _ in range(EPOCHS):
-        for rows in np.array_split(order.permutation(len(features)), max(1, len(features) // BATCH)):
-            at = np.flatnonzero(features[rows].any(axis=0))
-            x, w = features[np.ix_(rows, at)], weights(at)
+        for rows in np.array_split(order.permutation(len(texts)), max(1, len(texts) // BATCH)):
+            at, x = _dense([texts[i] for i in rows])
+            w = weights(at)
             slope = x.T @ (_softmax(x @ w) - target[rows]) / len(rows)
             step = (np.sqrt(n[at] + slope ** 2) - np.sqrt(n[at])) / RATE
             z[at] += slope - step * w
             n[at] += slope ** 2
-    every = weights(np.arange(features.shape[1]))
-    return every[:-1], every[-1]
+    return weights(np.arange(BUCKETS + 1))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -126,11 +137,11 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
-    """A model from all rows of ``labelled`` with a non-null ``text`` and ``lang``; None without any."""
+    """A model from all rows of ``labelled`` with a non-null ``text`` and ``lang``; None with fewer than two."""
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")) \
         .where("text is not null and lang is not null")
     counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if not counts:
+    if sum(counts.values()) < 2:
         return None
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
@@ -143,18 +154,20 @@ def train(labelled: DataFrame) -> LanguageModel | None:
     parts = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, TEXTS_PER_LANGUAGE / counts[lang])))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.get(F.array(parts), F.lit(0))[F.col("lang")] * (1 << 20)
     sample = rows.where(drawn).mapInPandas(_sampled, "lang string, counts binary").toPandas().sort_values(["lang", "counts"])
-    features = np.zeros((len(sample), BUCKETS), np.float32)
-    for row, counts_of in zip(features, sample["counts"], strict=True):
+    texts = []
+    for counts_of in sample["counts"]:
         there, n = np.frombuffer(counts_of, np.int32).reshape(2, -1)
-        row[there] = n / max(1, n.sum()) * rarity[there] * FEATURE_SCALE
+        values = (n / max(1, n.sum()) * rarity[there] * FEATURE_SCALE).astype(np.float32)
+        texts.append((np.append(there, BUCKETS), np.append(values, np.float32(1))))
     labels = np.searchsorted(languages, sample["lang"])
-    kept_out = np.arange(len(sample)) % 5 == 0
-    weights, bias = _follow_the_leader(features[~kept_out], labels[~kept_out], len(languages))
-    scores, truth = features[kept_out] @ weights + bias, labels[kept_out]
+    kept_out = np.arange(len(texts)) % 5 == 0
+    weights = _follow_the_leader([t for t, out in zip(texts, kept_out) if not out], labels[~kept_out], len(languages))
+    truth = labels[kept_out]
+    scores = np.array([values @ weights[there] for there, values in (t for t, out in zip(texts, kept_out) if out)])
     loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-9).mean()
     temperature = min(np.geomspace(0.2, 5, 33), key=loss) if len(truth) else 1.0
-    return LanguageModel(languages, (weights * rarity[:, None] * FEATURE_SCALE / temperature).astype(np.float32),
-                         (bias / temperature).astype(np.float32))
+    return LanguageModel(languages, (weights[:-1] * rarity[:, None] * FEATURE_SCALE / temperature).astype(np.float32),
+                         (weights[-1] / temperature).astype(np.float32))
 
 
 def _predict(model: LanguageModel):
