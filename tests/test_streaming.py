@@ -126,3 +126,19 @@ def test_hourly_unique_posts_sketch_is_exact_when_small(spark, base, scratch):
              .groupBy("subreddit", F.date_trunc("hour", "arrived_at").alias("hour_start"))
              .agg(F.count_distinct("link").alias("posts")).collect())
     assert {(r.subreddit, r.hour_start): r.posts for r in exact} == got
+
+
+def test_late_messages_count_in_hourly_unique_posts(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    folder, tables = f"{scratch}/late", H.SketchTables(f"{scratch}/late-sketch")
+    hours = ["2026-03-05 10:10:00", "2026-03-05 20:00:00", "2026-03-05 10:20:00", "2026-03-04 01:00:00"]
+    for i, at in enumerate(hours):
+        value = f'{{"timestamp": 1, "subreddit": "c", "link": "{i}"}}'
+        (spark.createDataFrame([(str(i), "0", at, value)], StructType([StructField(c, StringType()) for c in ("message_id", "batch_id", "arrived_at", "value")]))
+         .selectExpr("cast(message_id as long) message_id", "cast(batch_id as long) batch_id", "cast(arrived_at as timestamp) arrived_at", "value")
+         .coalesce(1).write.mode("append").parquet(folder))
+    stream = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    H.start_hourly_unique_posts(stream, tables).awaitTermination()
+    got = {str(r.hour_start): r.posts for r in H.hourly_unique_posts(spark, tables).collect()}
+    assert got == {"2026-03-05 10:00:00": 2, "2026-03-05 20:00:00": 1, "2026-03-04 01:00:00": 1}

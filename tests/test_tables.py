@@ -1,10 +1,12 @@
 """Published tables: snapshot versions, the refresh job and retention on stored tables."""
 
+import pytest
 from tests.conftest import data_dir
 from trendweave.plans import graph_queries as GQ
 from trendweave.plans import retention_queries as RQ
 from trendweave.plans.inputs import Inputs
-from trendweave.sources.tables import current_version, read_snapshot, write_snapshot
+from trendweave.sources.messages import parse_messages
+from trendweave.sources.tables import current_version, read_snapshot, write_snapshot, write_snapshots
 
 
 def _rows(df, cols):
@@ -32,11 +34,11 @@ def test_refresh_job_and_retention_on_published_tables(spark, scratch):
 
     as_of = 1774915200
     RQ.run_retention(spark, tables, as_of)
-    once = {n: _rows(read_snapshot(spark, f"{tables}/{n}"), read_snapshot(
-        spark, f"{tables}/{n}").columns) for n in ["mentions", "vertices", "edges"]}
+    once = {n: _rows(read_snapshot(spark, tables, part=n), read_snapshot(
+        spark, tables, part=n).columns) for n in ["mentions", "vertices", "edges"]}
     RQ.run_retention(spark, tables, as_of)
-    twice = {n: _rows(read_snapshot(spark, f"{tables}/{n}"), read_snapshot(
-        spark, f"{tables}/{n}").columns) for n in ["mentions", "vertices", "edges"]}
+    twice = {n: _rows(read_snapshot(spark, tables, part=n), read_snapshot(
+        spark, tables, part=n).columns) for n in ["mentions", "vertices", "edges"]}
     assert once == twice
     inp = Inputs(spark, base)
     kept = RQ.purge_expired_mentions(spark, base, as_of)
@@ -48,3 +50,40 @@ def test_refresh_job_and_retention_on_published_tables(spark, scratch):
     assert all(x in alive and y in alive for x, y, _ in once["edges"])
     full = {(r.keyword_x, r.keyword_y): r["count"] for r in inp.edges.collect()}
     assert all(full[(x, y)] == c for x, y, c in once["edges"])
+
+
+def test_interrupted_retention_changes_nothing(spark, scratch, monkeypatch):
+    tables, as_of = f"{scratch}/graph", 1_000_000
+    mentions = spark.createDataFrame([("a", as_of - 90_000), ("a", as_of), ("b", as_of - 90_000)], "keyword string, timestamp long")
+    vertices = spark.createDataFrame([("a", 2), ("b", 1)], "keyword string, count long")
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "keyword_x string, keyword_y string, count long")
+    write_snapshots({"mentions": mentions, "vertices": vertices, "edges": edges}, tables)
+
+    writer, written = type(mentions.write), []
+    parquet = writer.parquet
+
+    def stops_at_the_second(self, path, *args, **kwargs):
+        if written:
+            raise OSError("stopped")
+        written.append(path)
+        return parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(writer, "parquet", stops_at_the_second)
+    with pytest.raises(OSError):
+        RQ.run_retention(spark, tables, as_of)
+    monkeypatch.undo()
+    assert read_snapshot(spark, tables, part="mentions").count() == 3
+    RQ.run_retention(spark, tables, as_of)
+    assert [tuple(r) for r in read_snapshot(spark, tables, part="vertices").collect()] == [("a", 1)]
+    assert read_snapshot(spark, tables, part="edges").count() == 0
+
+
+def test_only_single_json_objects_are_posts(spark):
+    post = '{"timestamp": 5, "title": "t"%s}'
+    values = {post % "": None, post % ', "karma": "12"': None, post % ', "comments": "x"': None, " " + post % "" + "\n": None,
+              "{'timestamp': 5}": "malformed", post % "" + " junk": "malformed", post % "" + "}": "malformed", post % "" + "]": "malformed",
+              post % "" + "," + post % "": "malformed", "[1]": "malformed", "5": "malformed", "": "malformed", '{"title": "t"}': "missing_timestamp"}
+    rows = [(i, 0, None, v) for i, v in enumerate(values)]
+    parsed = parse_messages(spark.createDataFrame(rows, "message_id long, batch_id long, arrived_at timestamp, value string")).collect()
+    assert {r.value: r.reason for r in parsed} == values
+    assert all(r.title == "t" for r in parsed if r.reason is None) and all(r.title is None for r in parsed if r.reason == "malformed")

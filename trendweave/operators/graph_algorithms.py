@@ -74,6 +74,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_T
         ranks = current
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {change:.2g} after {done} rounds")
     total = ranks.select(F.sum("rank")).scalar()
     return ranks.select(F.col("node").alias("keyword"), (F.col("rank") / total).alias("rank"))
 

@@ -92,12 +92,10 @@ def top_graph(vertices: DataFrame, edges: DataFrame, store: DataFrame, n: int =
                                               "left_semi"), sample)
     profile = samples.join(sample_sentiment_mean(samples), "keyword").select(
         "keyword", "sentiment", posts_to_json(F.col("posts")).alias("metadata"))
-    px = bounded(profile.select(F.col("keyword").alias("keyword_x"),
-                                F.col("sentiment").alias("sentiment_x"),
-                                F.col("metadata").alias("keyword_x_metadata")), n)
-    py = bounded(profile.select(F.col("keyword").alias("keyword_y"),
-                                F.col("sentiment").alias("sentiment_y"),
-                                F.col("metadata").alias("keyword_y_metadata")), n)
+    px = profile.select(F.col("keyword").alias("keyword_x"), F.col("sentiment").alias("sentiment_x"),
+                        F.col("metadata").alias("keyword_x_metadata"))
+    py = profile.select(F.col("keyword").alias("keyword_y"), F.col("sentiment").alias("sentiment_y"),
+                        F.col("metadata").alias("keyword_y_metadata"))
     return (induced_top_edges(edges, top, n)
             .join(px, "keyword_x", "left").join(py, "keyword_y", "left")
             .select("keyword_x", "keyword_y", "count_x", "count_y", "count",

@@ -177,9 +177,9 @@ def refresh_top_graph_job(spark: SparkSession, tables: str, snapshot_root: str,
     """
     from trendweave.sources.tables import read_snapshot
 
-    return publish_top_graph(spark, read_snapshot(spark, f"{tables}/mentions"),
-                             read_snapshot(spark, f"{tables}/vertices"),
-                             read_snapshot(spark, f"{tables}/edges"), snapshot_root, n, sample)
+    return publish_top_graph(spark, read_snapshot(spark, tables, part="mentions"),
+                             read_snapshot(spark, tables, part="vertices"),
+                             read_snapshot(spark, tables, part="edges"), snapshot_root, n, sample)
 
 
 def keyword_burst_hours(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,7 @@ from trendweave.operators import mentions as M
 from trendweave.operators import topgraph as TG
 from trendweave.sources import messages as MSG
 from trendweave.session import checkpointed, scratch_table
-from trendweave.sources.tables import read_table, spread
+from trendweave.sources.tables import read_table
 
 
 class Inputs:
@@ -35,7 +35,7 @@ class Inputs:
     @cached_property
     def messages(self) -> DataFrame:
         messages = self._messages if self._messages is not None else self.table("post_messages")
-        return spread(messages)
+        return messages
 
     @cached_property
     def word_vectors(self) -> DataFrame:

@@ -8,11 +8,14 @@ from trendweave.operators import retention as R
 from trendweave.plans.graph_queries import PERIOD_END
 from trendweave.plans.inputs import Inputs
 from trendweave.session import checkpoint_dir
-from trendweave.sources.tables import read_snapshot, write_snapshot
+from trendweave.sources.tables import current_version, read_snapshot, write_snapshots
 
 AS_OF = PERIOD_END
 
 
+GRAPH_TABLES = ("mentions", "vertices", "edges")
+
+
 def expired_mentions(spark: SparkSession, base: str, as_of: int = AS_OF,
                      hours: int = R.HOURS) -> DataFrame:
     """Stored mentions older than the retention cutoff."""
@@ -49,25 +52,20 @@ def prune_dead_edges(spark: SparkSession, base: str, as_of: int = AS_OF,
 def run_retention(spark: SparkSession, tables: str, as_of: int, hours: int = R.HOURS) -> None:
     """Apply retention to the published ``mentions``, ``vertices`` and ``edges`` under ``tables``.
 
-    Reads the current version of each table and commits a new version of all
-    three.  The new versions are written before any of them is committed, and
-    a rerun with the same ``as_of`` writes the same content again.
+    Reads the current version and commits a new one of all three tables at once,
+    so an interrupted run leaves the old version as it was, and a rerun with the
+    same ``as_of`` writes the same content again.
     """
-    mentions = read_snapshot(spark, f"{tables}/mentions")
-    vertices = read_snapshot(spark, f"{tables}/vertices")
-    edges = read_snapshot(spark, f"{tables}/edges")
+    version = current_version(spark, tables)
+    mentions, vertices, edges = (read_snapshot(spark, tables, version, part) for part in GRAPH_TABLES)
     kept = R.apply_retention(mentions, vertices, edges, as_of, hours)
-    write_snapshot(kept.mentions, f"{tables}/mentions")
-    write_snapshot(kept.vertices, f"{tables}/vertices")
-    write_snapshot(kept.edges, f"{tables}/edges")
+    write_snapshots(dict(zip(GRAPH_TABLES, (kept.mentions, kept.vertices, kept.edges), strict=True)), tables)
 
 
 def publish_graph_tables(spark: SparkSession, base: str, tables: str) -> None:
     """Build the mention store, vertices and edges from the post topic and publish them."""
     inp = Inputs(spark, base)
-    write_snapshot(inp.store, f"{tables}/mentions")
-    write_snapshot(inp.vertices, f"{tables}/vertices")
-    write_snapshot(inp.edges, f"{tables}/edges")
+    write_snapshots(dict(zip(GRAPH_TABLES, (inp.store, inp.vertices, inp.edges), strict=True)), tables)
 
 
 def apply_retention(spark: SparkSession, base: str, as_of: int = AS_OF,
@@ -78,7 +76,7 @@ def apply_retention(spark: SparkSession, base: str, as_of: int = AS_OF,
     tables = f"{checkpoint_dir(spark).rstrip('/')}/retention-{uuid.uuid4().hex}"
     publish_graph_tables(spark, base, tables)
     run_retention(spark, tables, as_of, hours)
-    return read_snapshot(spark, f"{tables}/vertices")
+    return read_snapshot(spark, tables, part="vertices")
 
 
 def continuous_ingest_with_hourly_retention(spark: SparkSession, base: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +18,25 @@ MALFORMED = "malformed"
 MISSING_TIMESTAMP = "missing_timestamp"
 
 
+def is_json_object(value: Column) -> Column:
+    """Whether ``value`` is one JSON object and nothing else.
+
+    The parser stops at the end of the first value, so text after it would pass.
+    Inside a list only a comma or ``]`` could follow the object, and inside an
+    object only a comma or ``}``; a second list entry shows the comma.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    nested = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.coalesce(value.rlike(r"^\s*\{") & listed.isNotNull() & nested.isNotNull() & alone, F.lit(False))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse ``value`` into the wire fields and tag each message with a reject reason.
 
-    A value that is NULL, empty, not JSON or not a JSON object gives NULL in every
-    parsed field and the reason ``malformed``; a parsed message without a
-    timestamp gets ``missing_timestamp``; every other message has a NULL reason
+    A value that is NULL, empty or anything but one JSON object gives NULL in every
+    parsed field and the reason ``malformed``.  A field of the wrong type is NULL
+    and leaves the others as they are; a parsed message without a timestamp gets ``missing_timestamp``; every other message has a NULL reason
     and is a valid post.  Unknown fields are ignored and ``\\u`` escapes decode to
     the same text as raw characters.  The raw ``value`` is kept for the
     quarantine table.
@@ -34,8 +47,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # reject reason then read the parsed fields instead of being rewritten into
     # fresh from_json calls, so each message is parsed exactly once.
     parsed = messages.select("message_id", "batch_id", "arrived_at", "value",
-                             F.explode(F.array(data)).alias("_d"))
-    malformed = F.col("_d").isNull() | F.col(f"_d.{_CORRUPT}").isNotNull()
+                             F.explode(F.array(F.struct(is_json_object(F.col("value")).alias("ok"), data.alias("d")))).alias("_p")) \
+        .select("message_id", "batch_id", "arrived_at", "value", F.col("_p.ok").alias("_ok"), F.col("_p.d").alias("_d"))
+    malformed = ~F.col("_ok")
     fields = [F.when(~malformed, F.col(f"_d.{f.name}")).alias(f.name) for f in WIRE_POST.fields]
     reason = (F.when(malformed, F.lit(MALFORMED))
               .when(F.col("_d.timestamp").isNull(), F.lit(MISSING_TIMESTAMP)))

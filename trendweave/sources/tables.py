@@ -25,20 +25,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster if its scan yields fewer splits than cores.
-
-    A table stored as a few large row groups scans in a few tasks, and the
-    CPU-heavy steps that follow (JSON parsing, tokenising) would run on a few
-    cores until the first shuffle.  A large table already has more splits than
-    cores and is left as it is, so this never adds a shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def _markers(root: str) -> str:
     return f"{root.rstrip('/')}/_committed"
 
@@ -61,28 +47,35 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return None if row is None else row["v"]
 
 
-def read_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """Read a committed snapshot (the newest one unless ``version`` is given)."""
+def read_snapshot(spark: SparkSession, root: str, version: int | None = None, part: str = "") -> DataFrame:
+    """Read a committed snapshot (the newest one unless ``version`` is given), or one table of it."""
     if version is None:
         version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed snapshot under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/version={version}")
+    return spark.read.parquet(f"{root.rstrip('/')}/version={version}/{part}".rstrip("/"))
 
 
-def write_snapshot(df: DataFrame, root: str, version: int | None = None) -> int:
-    """Write ``df`` as a new version of the table at ``root`` and commit it.
+def write_snapshots(parts: dict[str, DataFrame], root: str, version: int | None = None) -> int:
+    """Write the tables of ``parts`` as one new version under ``root`` and commit them together.
 
     The data lands in its own folder first; the commit marker is appended only
-    after that write succeeded, so a reader either sees the previous version or
-    the complete new one.  Rewriting the same version (a retried run) replaces
-    that version's folder before it is committed again.
+    after every write succeeded, so a reader sees all tables of the previous
+    version or all of the new one, and an interrupted run changes nothing.
+    Rewriting the same version (a retried run) replaces that version's folder
+    before it is committed again.
     """
-    spark = df.sparkSession
+    spark = next(iter(parts.values())).sparkSession
     if version is None:
         latest = current_version(spark, root)
         version = max(int(time.time() * 1000), (latest or 0) + 1)
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}")
+    for part, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}/{part}".rstrip("/"))
     (spark.createDataFrame([(str(version),)], "value string")
      .coalesce(1).write.mode("append").text(_markers(root)))
     return version
+
+
+def write_snapshot(df: DataFrame, root: str, version: int | None = None) -> int:
+    """Write ``df`` as a new version of the one table at ``root`` and commit it."""
+    return write_snapshots({"": df}, root, version)

@@ -9,9 +9,8 @@ hour's distinct-post counts are emitted once.  The watermark follows the
 delivery batch ids in the data, so the result does not depend on how many
 batches a trigger reads.
 
-``start_hourly_unique_posts`` is a native stateful streaming aggregation:
-sketches per community and arrival hour, updated batch by batch under an
-event-time watermark that lets Spark drop finished hours from its state.
+``start_hourly_unique_posts`` writes one sketch per micro-batch, community and
+arrival hour.  The sketches merge on read, so no message is ever too late.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from trendweave.operators import approx as AP
 from trendweave.operators import keywords as K
 from trendweave.sources import messages as MSG
-from trendweave.sources.tables import spread
 from trendweave.streaming.ingest import _read, _write_partitions
 
 HOUR = 3600
@@ -57,7 +55,7 @@ def hourly_batch(batch: DataFrame, epoch_id: int, tables: HourlyTables, word_vec
     """Keep, record and emit one micro-batch; its partitions are keyed by ``epoch_id``."""
     spark = batch.sparkSession
     epoch = F.lit(epoch_id).cast("long")
-    valid = MSG.valid_posts(MSG.parse_messages(spread(batch))).persist()
+    valid = MSG.valid_posts(MSG.parse_messages(batch)).persist()
     maxima = valid.groupBy("batch_id").agg(F.max("timestamp").alias("max_ts")).persist()
     try:
         if maxima.isEmpty():
@@ -85,7 +83,10 @@ def hourly_batch(batch: DataFrame, epoch_id: int, tables: HourlyTables, word_vec
         closing = F.col("window_start") + HOUR <= F.lit(new_mark)
         if old_mark is not None:
             closing = closing & (F.col("window_start") + HOUR > F.lit(old_mark))
-        done = (spark.read.parquet(tables.kept).where(closing)
+        kept_so_far = _read(spark, tables.kept)
+        if kept_so_far is None:  # no keyword in any message yet
+            return
+        done = (kept_so_far.where(closing)
                 .groupBy("window_start", "keyword").agg(F.count_distinct("link").alias("posts"))
                 .withColumn("epoch", epoch))
         _write_partitions(done, tables.emitted, "epoch")
@@ -134,17 +135,18 @@ def _write_updates(df: DataFrame, epoch_id: int, tables: SketchTables) -> None:
                       "epoch")
 
 
-def start_hourly_unique_posts(messages: DataFrame, tables: SketchTables,
-                              lateness: str = "2 hours", available_now: bool = True):
-    """Distinct-post sketches per community and arrival hour, kept in Spark's state store."""
+def _write_sketches(messages: DataFrame, epoch_id: int, tables: SketchTables) -> None:
+    """Sketch the micro-batch's distinct posts per community and arrival hour."""
     parsed = MSG.parse_messages(messages)
-    posts = parsed.where(F.col("reason").isNull() & F.col("link").isNotNull())
-    agg = (posts.withWatermark("arrived_at", lateness)
-           .groupBy("subreddit", F.window("arrived_at", "1 hour").alias("w"))
-           .agg(F.hll_sketch_agg("link", AP.HLL_LG_K).alias("sketch"))
-           .select("subreddit", F.col("w.start").alias("hour_start"), "sketch"))
-    writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(lambda df, eid: _write_updates(df, eid, tables))
+    posts = parsed.where(F.col("reason").isNull() & F.col("link").isNotNull()).select(
+        "subreddit", F.date_trunc("hour", "arrived_at").alias("hour_start"), "link")
+    _write_updates(AP.distinct_sketches(posts, ["subreddit", "hour_start"], "link"), epoch_id, tables)
+
+
+def start_hourly_unique_posts(messages: DataFrame, tables: SketchTables, available_now: bool = True):
+    """Write sketches of every micro-batch; they merge on read, so a late message counts however late it is."""
+    writer = (messages.writeStream
+              .foreachBatch(lambda df, eid: _write_sketches(df, eid, tables))
               .option("checkpointLocation", tables.checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -152,7 +154,5 @@ def start_hourly_unique_posts(messages: DataFrame, tables: SketchTables,
 
 
 def hourly_unique_posts(spark: SparkSession, tables: SketchTables) -> DataFrame:
-    """The latest sketch of every (community, hour), estimated."""
-    latest = F.max_by("sketch", "epoch")
-    return (spark.read.parquet(tables.updates).groupBy("subreddit", "hour_start")
-            .agg(F.hll_sketch_estimate(latest).alias("posts")))
+    """The merged sketches of every (community, hour), estimated."""
+    return AP.merge_sketches(spark.read.parquet(tables.updates), ["subreddit", "hour_start"], "posts")
