@@ -42,7 +42,7 @@ COORDINATES = 192
 POSTED = 24
 AGREEING = 11
 CANDIDATE = 139
-FIRST_PARTNERS = 4
+FIRST_PARTNERS = 2
 BLOCK_MEMBERS = 1024
 ROWS_PER_BUCKET = 2000
 RUN_BYTES = 12 << 20
@@ -237,10 +237,15 @@ def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     groups = _groups(links)
     rest = scratch_table(_candidates(blocks, groups, buckets, percent, None).join(first, ["a", "b"], "left_anti"), "near-copy-pairs")
     more = scratch_table(_links(rest, docs, members, length, percent), "near-copy-links")
-    groups = _groups(links.unionByName(more))
-
-    named = classes.select("set_key", "node").join(groups, "node", "left") \
-        .select("set_key", F.coalesce("group", "node").alias("component_id"))
+    # Only links between two of the first groups are left, so the second search runs over groups, not classes.
+    def group_of(end: str) -> DataFrame:
+        return groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group"))
+    between = (more.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+               .select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")).distinct())
+    merged = _groups(scratch_table(between, "near-copy-links")).select(F.col("node").alias("first"), F.col("group").alias("last"))
+
+    named = (classes.select("set_key", "node").join(groups, "node", "left").withColumn("first", F.coalesce("group", "node"))
+             .join(merged, "first", "left").select("set_key", F.coalesce("last", "first").alias("component_id")))
     return (features.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
