@@ -42,7 +42,7 @@ COORDINATES = 192
 POSTED = 24
 AGREEING = 11
 CANDIDATE = 139
-FIRST_PARTNERS = 2
+FIRST_PARTNERS = 4
 BLOCK_MEMBERS = 1024
 ROWS_PER_BUCKET = 2000
 RUN_BYTES = 12 << 20
