@@ -120,7 +120,7 @@ def _read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         found = []
         for tokens, turns, conversations in zip(rows["tokens"], rows["turns"], rows["conversations"], strict=True):
-            text = lambda start, stop, tokens=tokens: np.asarray(tokens[start:stop], np.int32).tobytes().decode("utf-32-le", "surrogatepass")
+            text = lambda start, stop, tokens=tokens: np.asarray(tokens[start:stop], np.int32).tobytes().decode("utf-32-le", "surrogatepass")
             by_stop = sorted((t for t in turns if t["learned_stop"] > t["learned_start"]), key=lambda t: t["start"])
             starts = np.array([t["start"] for t in by_stop])
             for c in conversations:

@@ -164,7 +164,7 @@ def train(labelled: DataFrame) -> LanguageModel | None:
     weights = _follow_the_leader([t for t, out in zip(texts, kept_out) if not out], labels[~kept_out], len(languages))
     truth = labels[kept_out]
     scores = np.array([values @ weights[there] for there, values in (t for t, out in zip(texts, kept_out) if out)])
-    loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-9).mean()
+    loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-9).mean()
     temperature = min(np.geomspace(0.2, 5, 33), key=loss) if len(truth) else 1.0
     return LanguageModel(languages, (weights[:-1] * rarity[:, None] * FEATURE_SCALE / temperature).astype(np.float32),
                          (weights[-1] / temperature).astype(np.float32))

@@ -43,7 +43,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     count once.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     rows = rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
                       & ~F.exists("embedding", bad) & F.exists("embedding", lambda x: x != 0)).distinct()
     size = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()

@@ -39,7 +39,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     between = r"[^A-Za-z0-9+/=_\-]+"
     runs = F.filter(F.array_distinct(F.split("text", between)),
                     lambda w: (F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]"))
-    place = lambda w: F.instr(F.col("text"), w)
+    place = lambda w: F.instr(F.col("text"), w)
     found = F.transform(runs, lambda w: F.struct(
         w.alias("candidate"),
         F.substring(F.col("text"), F.greatest(place(w) - CONTEXT, F.lit(1)), F.least(place(w) - 1, F.lit(CONTEXT))).alias("before"),
@@ -49,7 +49,7 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 def _described(found: DataFrame) -> DataFrame:
     """The candidates with their features; dictionary words are those that stand next to more than one candidate."""
-    letters = lambda c: F.filter(F.split(F.lower(c), r"[^\p{L}]+"), lambda w: F.length(w) >= 3)
+    letters = lambda c: F.filter(F.split(F.lower(c), r"[^\p{L}]+"), lambda w: F.length(w) >= 3)
     words = (found.select(F.explode(F.array_distinct(letters(F.concat_ws(" ", "before", "after")))).alias("word"))
              .groupBy("word").count().where("count > 1").select("word"))
     words = broadcast_if_small(scratch_table(words, "context-words"))
