@@ -5,6 +5,7 @@ inside one batch, two posts sharing a mention key, an isolated keyword sitting
 exactly at the retention cutoff and a post without keywords.
 """
 
+import json
 import math
 
 import pytest
@@ -214,3 +215,110 @@ def test_latest_filter_crosses_chunks(spark):
     got = {r.request_id: (r.min_size, r.min_degree)
            for r in latest_filter_per_search(req).collect()}
     assert got == {2: (2.0, None), 3: (2.0, None), 5: (None, 4), 6: (None, 4), 7: (None, None)}
+
+
+def test_search_subgraph(spark, graph):
+    snap = TG.top_graph(graph["vertices"], graph["edges"], graph["store"])
+    nodes, links = V.serve_nodes(snap), V.serve_links(snap)
+    matches = V.search_nodes(_requests(spark, [("search", t, None, None) for t in ("O", "cat", "CA")]), nodes)
+    found = {}
+    for r in V.search_subgraph(matches, V.best_match(matches), links).collect():
+        found.setdefault(r.request_id, []).append((r.source, r.target))
+    both = lambda *pairs: sorted([*pairs, *[p[::-1] for p in pairs]])
+    assert {k: sorted(v) for k, v in found.items()} == {
+        0: both(("dog", "fox"), ("fox", "owl"), ("cat", "dog")),
+        2: both(("cat", "dog"), ("cat", "fox"), ("cat", "owl"))}
+
+
+def test_top_graph_ends(graph):
+    top = TG.top_graph(graph["vertices"], graph["edges"], graph["store"])
+    row = {(r.keyword_x, r.keyword_y): r for r in top.collect()}[("cat", "dog")]
+    assert (row.count_x, row.count_y, row["count"]) == (3, 2, 3)
+    assert (row.sentiment_x, row.sentiment_y) == pytest.approx((0.25, 0.125))
+    assert [(p["timestamp"], p["karma"], p["link"]) for p in json.loads(row.keyword_x_metadata)] == [
+        (100, 18, "a"), (200, 20, "b"), (500, 3, "f")]
+
+
+def test_view_documents_keep_null_fields(spark):
+    nodes = spark.createDataFrame(
+        [("cat", "cat", 1.0, None, "rgb(1, 2, 3)", [(5, None, "t", None, "pets", "a", 0.5)])],
+        "key string, label string, size double, sentiment double, color string, posts array<struct<timestamp: long, "
+        "body: string, title: string, karma: int, subreddit: string, link: string, sentiment: double>>")
+    links = spark.createDataFrame([("cat", "dog", "cat to dog", 2, None)],
+                                  "source string, target string, label string, size long, color string")
+    docs = {(r.kind, r.id): json.loads(r.json) for r in V.export_view_json(nodes, links).collect()}
+    assert docs == {
+        ("node", "cat"): {"key": "cat", "attributes": {
+            "label": "cat", "size": 1.0, "sentiment": None, "color": "rgb(1, 2, 3)", "posts": [
+                {"timestamp": 5, "body": None, "title": "t", "karma": None, "subreddit": "pets", "link": "a", "sentiment": 0.5}]}},
+        ("link", "cat to dog"): {"source": "cat", "target": "dog",
+                                 "attributes": {"label": "cat to dog", "size": 2, "color": None}}}
+
+
+def test_refreshed_items(spark):
+    held = spark.createDataFrame([(1, "kept", 1.0), (1, "gone", 2.0)], "session_id long, key string, size double")
+    fresh = spark.createDataFrame([("kept", None), ("new", 4.0)], "key string, size double")
+    rows = lambda df: {(r.session_id, r.key, r.size, r.status) for r in df.collect()}
+    own = {(1, "kept", None, "refreshed"), (1, "gone", 2.0, "stale")}
+    assert rows(V.refresh_items(held, fresh, ["key"], add=False)) == own
+    assert rows(V.refresh_items(held, fresh, ["key"])) == own | {(None, "new", 4.0, "added")}
+
+
+def test_merged_links_keep_the_first_request(spark, graph):
+    # Made-up requests: a repeated expansion, one without a term and one of negative depth.
+    requests = spark.createDataFrame(
+        [(4, 1, 10, "expand", "dog", None), (2, 1, 20, "expand", "dog", 1), (3, 1, 20, "expand", "fox", 1),
+         (5, 1, 5, "expand", None, 1), (6, 1, 5, "expand", "owl", -1), (7, 2, 9, "expand", "dog", 0)],
+        "request_id long, session_id long, requested_at long, action string, term string, depth int")
+    links = T.expansion_links(graph["edges"], T.seed_distances(graph["edges"], T.expansion_seeds(requests)))
+    merged = T.merge_requests(requests, links, ["source", "target"])
+    assert merged.columns == ["session_id", "source", "target", "request_id", "label", "size", "color"]
+    assert {(r.session_id, r.source, r.target): r.request_id for r in merged.collect()} == {
+        (1, "dog", "cat"): 4, (1, "dog", "fox"): 4, (1, "fox", "cat"): 3, (1, "fox", "dog"): 3, (1, "fox", "owl"): 3}
+
+
+def test_keyword_spread(spark):
+    from trendweave.operators.analytics import keyword_spread
+
+    posts = spark.createDataFrame(
+        [(["cat"], "pets", 200, "a"), (["cat"], "pets", 200, "a"), (["cat", "dog"], "Zoo", 200, None),
+         (["cat"], "farm", 1772323200999, "b"), (["cat"], None, 1, "c")],
+        "keywords array<string>, subreddit string, timestamp long, link string")
+    assert {tuple(r) for r in keyword_spread(posts).collect()} == {
+        ("cat", "Zoo", 200, 1, 0, 0), ("cat", "pets", 200, 2, 0, 1), ("cat", "farm", 1772323200, 3, 1772323000, 1),
+        ("dog", "Zoo", 200, 1, 0, 0)}
+
+
+def test_trending_history_against_replay(spark):
+    from trendweave.operators.analytics import trending_history
+
+    day, start, n = 86400, 20 * 86400, 2
+    end = start + 4 * day
+    # Made-up deliveries: late, repeated, in the future, in milliseconds and exactly at midnight.
+    rows = [("cat", start + 5, start + 9), ("cat", start + 5, start + 3 * day), ("cat", start + 7, start + day),
+            ("dog", start + day, start + day + 1), ("dog", start - day, start + 3), ("fox", start + 50_000, start + 50_001),
+            ("fox", start * 1000, start + 2 * day + 5), ("owl", start + 3 * day + 9, start + 10), ("elk", start + 5, start + 3 * day)]
+    posts = spark.createDataFrame([([k], t, a) for k, t, a in rows], "keywords array<string>, timestamp long, at long") \
+        .withColumn("arrived_at", F.timestamp_seconds("at"))
+    want, previous = set(), {}
+    for as_of in range(start + day, end + 1, day):
+        keys = {(k, t) for k, t, a in rows if a < as_of and t >= as_of - day}
+        counts = sorted((-sum(k == w for k, _ in keys), w) for w in {k for k, _ in keys})[:n]
+        want |= {(as_of, w, -c, i, previous.get(w)) for i, (c, w) in enumerate(counts, 1)}
+        previous = {w: i for i, (_, w) in enumerate(counts, 1)}
+    assert {tuple(r) for r in trending_history(posts, start, end, n).collect()} == want
+
+
+def test_client_views_after_a_refresh(spark):
+    from tests.conftest import data_dir
+    from trendweave.plans.view_queries import refresh_client_view
+
+    rows = refresh_client_view(spark, data_dir("sf0.001")).collect()
+    common = [r for r in rows if r.session_id is None]
+    own = [r for r in rows if r.session_id is not None]
+    assert len({(r.session_id, r.key, r.target) for r in rows}) == len(rows)
+    assert own and all(r.pinned and r.status != "added" for r in own) and not any(r.pinned for r in common)
+    assert {r.target is None for r in common} == {True, False}
+    fresh = {(r.key, r.target): (r.size, r.color) for r in common if r.status != "stale"}
+    assert all((r.status == "refreshed") == ((r.key, r.target) in fresh) for r in own)
+    assert all(fresh[r.key, r.target] == (r.size, r.color) for r in own if r.status == "refreshed")

@@ -15,6 +15,8 @@ from trendweave.functions.display import (node_size, sentiment_band, sentiment_c
 
 DAY = 86400
 HOUR = 3600
+# Timestamps from here on are in milliseconds.
+MILLISECONDS_FROM = 100_000_000_000
 
 
 def _day(ts):
@@ -225,3 +227,45 @@ def burst_hours(store: DataFrame, min_mentions: int = 3, factor: float = 3.0,
             .select("keyword", (F.col("h") * HOUR).cast("long").alias("window_start"),
                     "mentions", "baseline",
                     F.try_divide(F.col("mentions"), F.col("baseline")).alias("ratio")))
+
+
+def keyword_spread(posts: DataFrame) -> DataFrame:
+    """Per keyword, the communities that mention it in the order of their first mention.
+
+    ``posts`` has ``keywords``, ``subreddit``, ``timestamp`` and ``link``.
+    Timestamps in milliseconds are brought to seconds; posts without a
+    community are left out.
+    """
+    stamp = F.col("timestamp")
+    seconds = F.when(stamp >= MILLISECONDS_FROM, F.call_function("div", stamp, F.lit(1000))).otherwise(stamp)
+    first = (posts.where(F.col("subreddit").isNotNull())
+             .select(F.explode("keywords").alias("keyword"), "subreddit", seconds.alias("at"), "link")
+             .groupBy("keyword", "subreddit")
+             .agg(F.min("at").alias("first_at"), F.count_distinct("link").alias("posts")))
+    order = Window.partitionBy("keyword").orderBy("first_at", "subreddit")
+    return first.select(
+        "keyword", "subreddit", "first_at", F.row_number().over(order).cast("int").alias("position"),
+        (F.col("first_at") - F.first("first_at").over(order)).alias("lag_seconds"), "posts")
+
+
+def trending_history(posts: DataFrame, start: int, end: int, n: int) -> DataFrame:
+    """The ``n`` most mentioned keywords at each midnight after ``start`` up to ``end``, as known then.
+
+    A stored mention, one per keyword and timestamp, counts from the first
+    midnight after its earliest delivery to the last one within a day of its
+    timestamp.  ``posts`` has ``keywords``, ``timestamp`` and ``arrived_at``.
+    """
+    arrived = F.floor(F.unix_seconds("arrived_at") / DAY) * DAY + DAY
+    stays = F.floor(F.least("timestamp", F.lit(end)) / DAY) * DAY + DAY
+    known = (posts.select(F.explode("keywords").alias("keyword"), "timestamp", "arrived_at")
+             .groupBy("keyword", "timestamp").agg(F.min("arrived_at").alias("arrived_at"))
+             .select("keyword", F.greatest(arrived, F.lit(start + DAY)).cast("long").alias("first"),
+                     F.least(stays, F.lit(end)).cast("long").alias("last")).where("first <= last"))
+    counts = (known.select("keyword", F.explode(F.sequence("first", "last", F.lit(DAY).cast("long"))).alias("as_of"))
+              .groupBy("as_of", "keyword").agg(F.count(F.lit(1)).alias("count")))
+    order = Window.partitionBy("as_of").orderBy(F.desc("count"), F.asc("keyword"))
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    before = F.lag(F.struct("as_of", "rank")).over(Window.partitionBy("keyword").orderBy("as_of"))
+    return (ranked.withColumn("_before", before)
+            .select("as_of", "keyword", "count", "rank",
+                    F.when(F.col("_before.as_of") == F.col("as_of") - DAY, F.col("_before.rank")).alias("previous_rank")))

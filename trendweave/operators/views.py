@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.functions.display import (LINK_COLOR, link_label, node_size, sentiment_color)
-from trendweave.functions.posts_json import posts_from_json, posts_to_json
+from trendweave.functions.posts_json import posts_from_json
 from trendweave.operators.topgraph import TOP_N, bounded
 
 NODE_COLUMNS = ["key", "label", "size", "sentiment", "color", "posts"]
@@ -136,20 +136,10 @@ def search_subgraph(matches: DataFrame, best: DataFrame, links: DataFrame) -> Da
     the best match is the only match and exact.  Kept links join two matches,
     or touch the best match when its neighbours were added.
     """
-    m = matches.select("request_id", "key")
     grow = best.where(~((F.col("n_matches") == 1) & F.col("exact"))).select("request_id", "key")
-    members = m.unionByName(_neighbourhood(grow, links)).distinct()
-    among = _links_among(members, links)
-    is_match_x = m.select("request_id", F.col("key").alias("source"), F.lit(True).alias("mx"))
-    is_match_y = m.select("request_id", F.col("key").alias("target"), F.lit(True).alias("my"))
-    centre = grow.select("request_id", F.col("key").alias("b"))
-    tagged = (among.join(is_match_x, ["request_id", "source"], "left")
-              .join(is_match_y, ["request_id", "target"], "left")
-              .join(centre, "request_id", "left"))
-    keep = ((F.col("mx").isNotNull() & F.col("my").isNotNull())
-            | (F.col("b").isNotNull() & ((F.col("source") == F.col("b"))
-                                         | (F.col("target") == F.col("b")))))
-    return tagged.where(keep).select("request_id", "source", "target")
+    ends = links.select("source", "target", F.explode(F.array("source", "target")).alias("key"))
+    touching = grow.join(ends, "key").select("request_id", "source", "target")
+    return _links_among(matches, links).unionByName(touching).distinct()
 
 
 def latest_filter_per_search(requests: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
@@ -200,37 +190,17 @@ def autocomplete(requests: DataFrame, matches: DataFrame, nodes: DataFrame,
     return rows.where(~hidden).select("request_id", "key")
 
 
-def merge_views(left_nodes: DataFrame, right_nodes: DataFrame) -> DataFrame:
-    """Add to ``left`` only the nodes it lacks (by key); the left side wins."""
-    return left_nodes.unionByName(right_nodes.join(left_nodes.select("key"), "key", "left_anti"))
+def refresh_items(held: DataFrame, fresh: DataFrame, keys: list[str], add: bool = True) -> DataFrame:
+    """Held view items (nodes or links, told apart by ``keys``) after a fresh snapshot is merged in.
 
-
-def view_snapshot_json(nodes: DataFrame) -> DataFrame:
-    """Nodes with their posts as JSON text (for storing a view)."""
-    return nodes.withColumn("posts", posts_to_json(F.col("posts")))
-
-
-def refresh_views(held: DataFrame, fresh: DataFrame, drop_stale: bool = False) -> DataFrame:
-    """Merge a fresh snapshot's nodes into every held client view.
-
-    ``held`` has ``view_id``, ``key``, ``size``, ``sentiment``, ``color`` and
-    ``pinned`` (the node was expanded by the client and must stay).  ``fresh``
-    has the snapshot nodes.  Each view gets the fresh attributes for nodes it
-    shares with the snapshot (``refreshed``), the snapshot's new nodes
-    (``added``) and keeps its other nodes (``stale``); with ``drop_stale``,
-    stale nodes that are not pinned are dropped.  The snapshot is bounded by
-    the top-graph size and broadcast to each view.
+    Items of the snapshot take its attributes (``refreshed``), other held ones
+    stay as they are (``stale``), and with ``add`` the snapshot's new items
+    follow (``added``).
     """
-    attrs = ["size", "sentiment", "color"]
-    views = held.select("view_id").distinct()
-    offered = views.crossJoin(bounded(fresh.select("key", *attrs), TOP_N))
-    h = held.select("view_id", "key", "pinned", *[F.col(a).alias(f"_h_{a}") for a in attrs])
-    merged = h.join(offered, ["view_id", "key"], "full_outer")
-    status = (F.when(F.col("_h_size").isNull() & F.col("pinned").isNull(), F.lit("added"))
-              .when(F.col("size").isNull(), F.lit("stale")).otherwise(F.lit("refreshed")))
-    out = merged.select(
-        "view_id", "key", *[F.coalesce(a, f"_h_{a}").alias(a) for a in attrs],
-        F.coalesce("pinned", F.lit(False)).alias("pinned"), status.alias("status"))
-    if drop_stale:
-        out = out.where((F.col("status") != "stale") | F.col("pinned"))
-    return out
+    attributes = [c for c in fresh.columns if c not in keys]
+    old = held.withColumnsRenamed({a: f"_{a}" for a in attributes}).withColumn("_held", F.lit(True))
+    merged = old.join(fresh.withColumn("_fresh", F.lit(True)), keys, "full_outer" if add else "left")
+    status = (F.when(F.col("_held").isNull(), "added").when(F.col("_fresh").isNull(), "stale").otherwise("refreshed"))
+    others = [c for c in held.columns if c not in (*keys, *attributes)]
+    return merged.select(*others, *keys, *[F.when(F.col("_fresh"), F.col(a)).otherwise(F.col(f"_{a}")).alias(a)
+                                           for a in attributes], status.alias("status"))

@@ -10,7 +10,8 @@ from trendweave.operators import edges as E
 from trendweave.operators import mentions as M
 from trendweave.operators import topgraph as TG
 from trendweave.plans.inputs import Inputs
-from trendweave.sources.tables import write_snapshot
+from trendweave.session import scratch_path, scratch_table
+from trendweave.sources.tables import read_snapshot, write_snapshot, write_snapshots
 
 # The period the service reports on: 2026-03-01 00:00 to 2026-03-31 00:00 UTC.
 PERIOD_START = 1772323200
@@ -40,22 +41,22 @@ def vertex_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def keyword_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every ordered pair of different keywords of each valid post."""
-    return Inputs(spark, base).pairs
+    return E.keyword_pairs(Inputs(spark, base).titled)
 
 
 def batch_edges(spark: SparkSession, base: str) -> DataFrame:
     """Keyword pairs de-duplicated within each micro-batch."""
-    return E.batch_edges(Inputs(spark, base).pairs)
+    return E.batch_edges(E.keyword_pairs(Inputs(spark, base).titled))
 
 
 def edge_counts_per_batch(spark: SparkSession, base: str) -> DataFrame:
     """The edges: each pair weighted by the number of micro-batches carrying it."""
-    return Inputs(spark, base).edges
+    return E.edge_counts_per_batch(E.keyword_pairs(Inputs(spark, base).titled))
 
 
 def edge_counts_per_post(spark: SparkSession, base: str) -> DataFrame:
     """Each pair weighted by the number of distinct posts (links) carrying it."""
-    return E.edge_counts_per_post(Inputs(spark, base).pairs)
+    return E.edge_counts_per_post(E.keyword_pairs(Inputs(spark, base).titled))
 
 
 def top_keywords(spark: SparkSession, base: str, n: int = TG.TOP_N) -> DataFrame:
@@ -84,12 +85,27 @@ def induced_top_edges(spark: SparkSession, base: str, n: int = TG.TOP_N) -> Data
     return TG.induced_top_edges(inp.edges, TG.top_keywords(inp.vertices, n), n)
 
 
-def refresh_top_graph(spark: SparkSession, base: str, n: int = TG.TOP_N,
-                      sample: int = TG.SAMPLE) -> DataFrame:
-    """The top-graph snapshot rows: edges among the top ``n`` keywords with counts, sentiment
-    and JSON sample posts for both ends."""
+def publish_graph_tables(spark: SparkSession, base: str, root: str) -> int:
+    """Publish mentions, vertices and edges of all messages as one version under ``root``."""
     inp = Inputs(spark, base)
-    return TG.top_graph(inp.vertices, inp.edges, inp.store, n, sample)
+    mentions = scratch_table(inp.store, "mentions")
+    return write_snapshots({"mentions": mentions, "vertices": M.vertex_counts(mentions), "edges": inp.edges}, root)
+
+
+def refresh_top_graph(spark: SparkSession, base: str, n: int = TG.TOP_N, sample: int = TG.SAMPLE,
+                      tables: str | None = None, snapshot_root: str | None = None) -> DataFrame:
+    """Replace the top-graph snapshot and return it as read back: edges among the top ``n``
+    keywords with counts, sentiment and JSON sample posts for both ends.
+
+    ``tables`` holds the published mentions, vertices and edges; without it they
+    are published first.  The snapshot goes to ``snapshot_root``, by default a
+    new folder under the checkpoint folder.
+    """
+    if tables is None:
+        tables = scratch_path(spark, "graph")
+        publish_graph_tables(spark, base, tables)
+    snapshot_root = snapshot_root or scratch_path(spark, "top-graph")
+    return read_snapshot(spark, snapshot_root, refresh_top_graph_job(spark, tables, snapshot_root, n, sample))
 
 
 def publish_top_graph(spark: SparkSession, mentions: DataFrame, vertices: DataFrame,
@@ -107,7 +123,7 @@ def edge_weight_excess(spark: SparkSession, base: str) -> DataFrame:
 
 def top_neighbors_per_keyword(spark: SparkSession, base: str) -> DataFrame:
     """Each keyword's ten strongest co-occurring keywords."""
-    return A.top_neighbors(Inputs(spark, base).edges)
+    return A.top_neighbors(E.edge_counts_per_batch(E.keyword_pairs(Inputs(spark, base).titled)))
 
 
 def keyword_cooccurrence_lift(spark: SparkSession, base: str) -> DataFrame:
@@ -131,6 +147,12 @@ def keyword_daily_series(spark: SparkSession, base: str) -> DataFrame:
     return A.daily_series(Inputs(spark, base).store)
 
 
+def daily_trending_history(spark: SparkSession, base: str, n: int = TG.TOP_N, start: int = PERIOD_START,
+                           end: int = PERIOD_END) -> DataFrame:
+    """What was trending at each midnight of the period, and each keyword's rank the midnight before."""
+    return A.trending_history(Inputs(spark, base).titled, start, end, n)
+
+
 def emerging_keywords(spark: SparkSession, base: str, start: int = PERIOD_START,
                       end: int = PERIOD_END) -> DataFrame:
     """Keywords by the day of their first stored mention, within the reporting period."""
@@ -175,8 +197,6 @@ def refresh_top_graph_job(spark: SparkSession, tables: str, snapshot_root: str,
     (as ingest or retention publish them); the new snapshot version becomes
     visible to readers only once it is completely written.
     """
-    from trendweave.sources.tables import read_snapshot
-
     return publish_top_graph(spark, read_snapshot(spark, tables, part="mentions"),
                              read_snapshot(spark, tables, part="vertices"),
                              read_snapshot(spark, tables, part="edges"), snapshot_root, n, sample)

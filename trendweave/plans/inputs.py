@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendweave.operators import edges as E
 from trendweave.operators import mentions as M
+from trendweave.operators.keywords import title_keywords
 from trendweave.operators import topgraph as TG
 from trendweave.sources import messages as MSG
 from trendweave.session import checkpointed, scratch_table
@@ -61,6 +62,11 @@ class Inputs:
     def valid(self) -> DataFrame:
         return MSG.valid_posts(self.parsed)
 
+    @cached_property
+    def titled(self) -> DataFrame:
+        """Valid posts with keywords only, for queries that never read comments or sentiment."""
+        keywords = title_keywords(self.valid, self.word_vectors, self.stop_words)
+        return self.valid.drop("comments", "text").join(keywords, "message_id")
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -11,6 +11,7 @@ from trendweave.operators import mentions as M
 from trendweave.operators import sentiment as S
 from trendweave.operators.edges import batch_edges
 from trendweave.plans.inputs import Inputs
+from trendweave.session import scratch_path
 from trendweave.sources import messages as MSG
 
 
@@ -19,9 +20,15 @@ def parse_post_messages(spark: SparkSession, base: str) -> DataFrame:
     return MSG.parse_post_messages(Inputs(spark, base).messages)
 
 
-def quarantine_invalid_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected messages with their reason and raw value."""
-    return MSG.quarantined(Inputs(spark, base).parsed)
+def quarantine_invalid_messages(spark: SparkSession, base: str, quarantine_path: str | None = None,
+                                posts_path: str | None = None) -> DataFrame:
+    """Write rejected messages and valid posts to their tables; return the rejected ones as written.
+
+    Tables without a path go to new folders under the checkpoint folder.
+    """
+    quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
+    write_quarantine(spark, base, quarantine_path, posts_path or scratch_path(spark, "posts"))
+    return spark.read.parquet(quarantine_path)
 
 
 def write_quarantine(spark: SparkSession, base: str, quarantine_path: str,
@@ -90,6 +97,11 @@ def community_sentiment_daily(spark: SparkSession, base: str) -> DataFrame:
     return A.community_daily(latest, S.post_sentiment(posts, inp.lexicon))
 
 
+def keyword_spread(spark: SparkSession, base: str) -> DataFrame:
+    """How each keyword spread through the communities: who mentioned it first, who followed, and when."""
+    return A.keyword_spread(Inputs(spark, base).titled)
+
+
 def batch_ingest_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per micro-batch: messages, rejects, valid posts, mention rows, new keys and pairs."""
     inp = Inputs(spark, base)

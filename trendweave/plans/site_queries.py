@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendweave.functions.sequence import number_rows
 from trendweave.operators import site as ST
+from trendweave.session import scratch_path, scratch_table
 from trendweave.sources.tables import read_table
 
 
@@ -37,13 +38,19 @@ def comment_reply_depth(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fetch_and_publish_posts(spark: SparkSession, base: str,
-                            site_url: str = ST.SITE_URL) -> DataFrame:
-    """One JSON message per poll, numbered in poll order."""
+                            site_url: str = ST.SITE_URL, topic: str | None = None) -> DataFrame:
+    """One JSON message per poll, numbered in poll order and written to the folder ``topic``.
+
+    Without ``topic`` the messages go to a new folder under the checkpoint folder.
+    """
     subs = read_table(spark, base, "submissions")
     nested = ST.nest_top_comments(subs, ST.latest_comments(read_table(spark, base,
                                                                       "site_comments")))
     msgs = ST.post_messages_from_polls(ST.shape_submissions(subs, site_url), nested)
-    return number_rows(msgs, ["polled_at", "poll_id"]).select("poll_id", "seq", "value")
+    numbered = scratch_table(number_rows(msgs, ["polled_at", "poll_id"]).select("poll_id", "seq", "value"),
+                             "post-messages")
+    publish_posts(numbered, topic or scratch_path(spark, "post-topic"))
+    return numbered
 
 
 def publish_posts(messages: DataFrame, path: str) -> None:
