@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.functions.sequence import number_rows
+from trendweave.llm.common import broadcast_if_small
 from trendweave.session import scratch_table
 
 ROW_BYTES = 8
@@ -54,8 +55,10 @@ def _metadata(docs: DataFrame) -> DataFrame:
     code = lambda c: F.shiftright(F.coalesce(F.crc32(F.col(c).cast("string").cast("binary")), F.lit(0)).cast("long"), 1)
     rows = docs.select("doc_id", size.alias("size"), checksum.alias("text_crc32"), F.xxhash64("text").alias("text_key"),
                        F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("tie"), code("source").alias("source"), code("lang").alias("lang"))
+    mixed = (F.min("source") != F.max("source")) | (F.min("lang") != F.max("lang"))
     copies = rows.groupBy("text_key").agg(F.min("source").alias("one_source"), F.min("lang").alias("one_lang"),
-                                          F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+                                          mixed.alias("mixed")).where("mixed").drop("mixed")
+    copies = broadcast_if_small(scratch_table(copies, "shard-copies"))
     keys = [F.col("size"), F.coalesce("one_source", "source"), F.coalesce("one_lang", "lang")]
     return rows.join(copies, "text_key", "left").select(
         "doc_id", "size", "text_crc32", "tie",
