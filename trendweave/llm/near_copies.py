@@ -14,8 +14,11 @@ of the links.
    hardly ever used.
 3. Classes under one pair are compared on the whole signature, in blocks of
    bounded size.  Each class first proposes its most similar partners; those
-   links are confirmed on the full sets and merged into groups.  A second pass
-   proposes every other partner that is still in another group.
+   links are confirmed on the full sets and merged into groups.
+4. Classes that still have a possible partner in another group bring their full
+   sets to the block, where all of them are compared.  Only one link between any
+   two groups leaves the block, so a large group with many classes just below the
+   threshold makes no more rows than it has classes.
 
 A linked pair is missed with a chance of about one in a million (binomial tails
 of ``AGREEING`` of ``POSTED`` and ``CANDIDATE`` of ``COORDINATES`` at 0.85).
@@ -45,6 +48,7 @@ CANDIDATE = 139
 FIRST_PARTNERS = 4
 BLOCK_MEMBERS = 1024
 ROWS_PER_BUCKET = 2000
+BLOCK_SHINGLES = 2 << 20
 RUN_BYTES = 12 << 20
 
 _SALTS = texthash.mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
@@ -103,19 +107,22 @@ def document_features(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame
 
 
 def _posted(classes: DataFrame) -> DataFrame:
-    """``pair, members, node`` for the prefix of each class that can have a linked partner."""
-    every = classes.select("node", F.explode("pairs").alias("pair"))
-    shared = every.groupBy("pair").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    """``pair, members, shingles, node`` for the prefix of each class that can have a linked partner."""
+    every = classes.select("node", "n_shingles", F.explode("pairs").alias("pair"))
+    shared = every.groupBy("pair").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("shingles")).where("members > 1")
     return (every.join(shared, "pair").groupBy("node")
-            .agg(F.sort_array(F.collect_list(F.struct("members", "pair"))).alias("shared"))
+            .agg(F.sort_array(F.collect_list(F.struct("members", "pair", "shingles"))).alias("shared"))
             .where(F.size("shared") >= AGREEING)
             .select("node", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (AGREEING - 1))).alias("s"))
-            .select("s.pair", "s.members", "node"))
+            .select("s.pair", "s.members", "s.shingles", "node"))
 
 
 def _blocks(classes: DataFrame) -> DataFrame:
-    """The posted classes with what comparing them needs, dealt into blocks of about ``BLOCK_MEMBERS`` or twice that."""
-    parts = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    """The posted classes with what comparing them needs, dealt into blocks.
+
+    A block holds one or two parts, each of about ``BLOCK_MEMBERS`` classes and ``BLOCK_SHINGLES`` shingles at most.
+    """
+    parts = F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     part: Column = F.pmod(F.xxhash64("node"), "parts").cast("int")
     return (_posted(classes).withColumn("parts", parts).withColumn("part", part)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -124,46 +131,84 @@ def _blocks(classes: DataFrame) -> DataFrame:
             .join(classes.select("node", "n_shingles", "signature"), "node"))
 
 
-def _partners(percent: int, first: int | None):
-    """Pairs of one bucket's blocks whose signatures agree on ``CANDIDATE`` coordinates or more.
+def _similar(rows: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of two rows of one block in different groups that agree on ``CANDIDATE`` coordinates or more, and on how many.
 
-    With ``first``, only the best so many of each class; else all that are in different groups.
+    ``rows`` must be sorted by block.
     """
+    block, part, size, group = (rows[c].to_numpy() for c in ("block", "part", "n_shingles", "group"))
+    signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, COORDINATES)
+    found = [(np.zeros(0, int),) * 3]
+    left = np.arange(len(rows))
+    for step in range(1, len(rows)):
+        left = left[left + step < len(rows)]
+        left = left[block[left] == block[left + step]]
+        if not len(left):
+            break
+        right = left + step
+        apart = (part[left] == -1) | (part[left] != part[right])
+        apart &= group[left] != group[right]
+        apart &= 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
+        a, b = left[apart], right[apart]
+        for at in range(0, len(a), 65536):
+            x, y = a[at:at + 65536], b[at:at + 65536]
+            same = np.count_nonzero(signatures[x] == signatures[y], axis=1)
+            hit = same >= CANDIDATE
+            found.append((x[hit], y[hit], same[hit]))
+    return tuple(np.concatenate(z) for z in zip(*found, strict=True))
+
+
+def _best_partners(percent: int):
+    """The ``FIRST_PARTNERS`` most similar partners of each class of a bucket's blocks, as pairs."""
     def partners(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", kind="stable")
-        block, part, node, size, group = (rows[c].to_numpy() for c in ("block", "part", "node", "n_shingles", "group"))
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, COORDINATES)
-        found = []
-        left = np.arange(len(rows))
-        for step in range(1, len(rows)):
-            left = left[left + step < len(rows)]
-            left = left[block[left] == block[left + step]]
-            if not len(left):
-                break
-            right = left + step
-            apart = (part[left] == -1) | (part[left] != part[right])
-            apart &= group[left] != group[right]
-            apart &= 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
-            a, b = left[apart], right[apart]
-            for at in range(0, len(a), 65536):
-                x, y = a[at:at + 65536], b[at:at + 65536]
-                same = np.count_nonzero(signatures[x] == signatures[y], axis=1)
-                hit = same >= CANDIDATE
-                found.append((x[hit], y[hit], same[hit]))
-        x, y, same = (np.concatenate(z) for z in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
+        x, y, same = _similar(rows, percent)
+        node = rows["node"].to_numpy()
         pairs = pd.DataFrame({"a": np.minimum(node[x], node[y]), "b": np.maximum(node[x], node[y]), "same": same}) \
-            .drop_duplicates(["a", "b"])
-        if first:
-            best = pairs.sort_values("same", ascending=False, kind="stable")
-            pairs = best[(best.groupby("a").cumcount() < first) | (best.groupby("b").cumcount() < first)]
-        return pairs[["a", "b"]]
+            .drop_duplicates(["a", "b"]).sort_values("same", ascending=False, kind="stable")
+        best = (pairs.groupby("a").cumcount() < FIRST_PARTNERS) | (pairs.groupby("b").cumcount() < FIRST_PARTNERS)
+        return pairs.loc[best, ["a", "b"]]
     return partners
 
 
-def _candidates(blocks: DataFrame, groups: DataFrame, buckets: int, percent: int, first: int | None) -> DataFrame:
-    return (blocks.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-            .withColumn("bucket", F.pmod("block", F.lit(buckets)))
-            .groupBy("bucket").applyInPandas(_partners(percent, first), "a long, b long").distinct())
+def _undecided(percent: int):
+    """The rows of a bucket's blocks that have a possible partner in another group."""
+    def undecided(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block", kind="stable")
+        x, y, _ = _similar(rows, percent)
+        return rows.iloc[np.union1d(x, y)][["block", "node", "group", "n_shingles"]]
+    return undecided
+
+
+def _group_links(percent: int):
+    """Links between groups found by comparing the full sets of each block; groups that a link has joined count as one."""
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, block in rows.groupby("block"):
+            group, size = block["group"].to_numpy(), block["n_shingles"].to_numpy()
+            _, shingle = np.unique(np.frombuffer(b"".join(block["shingles"]), np.uint64), return_inverse=True)
+            starts = np.cumsum(size) - size
+            marked = np.zeros(len(shingle), np.int32)
+            names, label, counts = np.unique(group, return_inverse=True, return_counts=True)
+            # Of any two groups at most one is the largest, so its classes need not start a comparison.
+            for x in np.flatnonzero(label != counts.argmax()):
+                own = shingle[starts[x]:starts[x] + size[x]]
+                marked[own] = 1
+                common = np.add.reduceat(marked[shingle], starts)
+                marked[own] = 0
+                linked = 100 * common >= percent * (size + size[x] - common)
+                for other in np.unique(label[linked & (label != label[x])]):
+                    found.append((names[label[x]], names[other]))
+                    label[label == other] = label[x]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return links
+
+
+def _in_buckets(blocks: DataFrame, groups: DataFrame | None, buckets: int):
+    """``blocks`` with each class's group (itself, where it has none), grouped into buckets of whole blocks."""
+    grouped = blocks.withColumn("group", F.col("node")) if groups is None else \
+        blocks.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    return grouped.groupBy(F.pmod("block", F.lit(buckets)).alias("bucket"))
 
 
 def _sets(length: int):
@@ -189,12 +234,17 @@ def _confirm(percent: int):
     return confirm
 
 
-def _links(pairs: DataFrame, docs: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
-    """The ``pairs`` of classes whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _full_sets(nodes: DataFrame, docs: DataFrame, members: DataFrame, length: int) -> DataFrame:
+    """``node, shingles`` for the classes in ``nodes``, from the texts of their members."""
     texts = keyed_texts(docs).join(
-        broadcast_if_small(scratch_table(members.join(wanted, "node"), "near-copy-members")), ["doc_id", "text_key"])
-    sets = scratch_table(texts.select("node", "text").mapInArrow(_sets(length), "node long, shingles binary"), "near-copy-sets")
+        broadcast_if_small(scratch_table(members.join(nodes.distinct(), "node"), "near-copy-members")), ["doc_id", "text_key"])
+    # A row that occurs twice in ``docs`` has the same set both times.
+    return scratch_table(texts.dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets(length), "node long, shingles binary"),
+                         "near-copy-sets")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` of classes whose full sets are similar enough."""
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
             .mapInArrow(_confirm(percent), "a long, b long"))
@@ -231,17 +281,18 @@ def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     blocks = scratch_table(_blocks(classes), "near-copy-blocks")
     buckets = bucket_count(blocks.count(), ROWS_PER_BUCKET)
 
-    nobody = members.select("node", F.col("node").alias("group")).limit(0)
-    first = scratch_table(_candidates(blocks, nobody, buckets, percent, FIRST_PARTNERS), "near-copy-pairs")
-    links = scratch_table(_links(first, docs, members, length, percent), "near-copy-links")
-    groups = _groups(links)
-    rest = scratch_table(_candidates(blocks, groups, buckets, percent, None).join(first, ["a", "b"], "left_anti"), "near-copy-pairs")
-    more = scratch_table(_links(rest, docs, members, length, percent), "near-copy-links")
-    # Only links between two of the first groups are left, so the second search runs over groups, not classes.
-    def group_of(end: str) -> DataFrame:
-        return groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group"))
-    between = (more.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-               .select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")).distinct())
+    pairs = scratch_table(_in_buckets(blocks, None, buckets).applyInPandas(_best_partners(percent), "a long, b long").distinct(),
+                          "near-copy-pairs")
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, members, length)
+    groups = scratch_table(_groups(scratch_table(_links(pairs, sets, percent), "near-copy-links")), "near-copy-groups")
+
+    # The second search for components runs over groups, not classes.
+    open_rows = scratch_table(_in_buckets(blocks, groups, buckets).applyInPandas(
+        _undecided(percent), "block long, node long, group long, n_shingles long"), "near-copy-undecided")
+    shingles = open_rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    between = (open_rows.join(_full_sets(open_rows.select("node"), docs, members, length), "node")
+               .groupBy(F.pmod("block", F.lit(bucket_count(shingles, BLOCK_SHINGLES))).alias("bucket"))
+               .applyInPandas(_group_links(percent), "a long, b long").distinct())
     merged = _groups(scratch_table(between, "near-copy-links")).select(F.col("node").alias("first"), F.col("group").alias("last"))
 
     named = (classes.select("set_key", "node").join(groups, "node", "left").withColumn("first", F.coalesce("group", "node"))
