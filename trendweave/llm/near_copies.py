@@ -13,7 +13,7 @@ of the links.
    Pairs that a common line puts into thousands of documents are therefore
    hardly ever used.
 3. Classes under one pair are compared on the whole signature, in blocks of
-   bounded size.  Each class first proposes its most similar partners; those
+   bounded size.  Each class first proposes its most similar partner or two; those
    links are confirmed on the full sets and merged into groups.
 4. Classes that still have a possible partner in another group bring their full
    sets to the block, where all of them are compared.  Only one link between any
@@ -45,7 +45,7 @@ COORDINATES = 192
 POSTED = 24
 AGREEING = 11
 CANDIDATE = 139
-FIRST_PARTNERS = 4
+FIRST_PARTNERS = 1
 BLOCK_MEMBERS = 1024
 ROWS_PER_BUCKET = 2000
 BLOCK_SHINGLES = 2 << 20
@@ -159,7 +159,7 @@ def _similar(rows: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _best_partners(percent: int):
-    """The ``FIRST_PARTNERS`` most similar partners of each class of a bucket's blocks, as pairs."""
+    """Pairs of a bucket's blocks: each class with its ``FIRST_PARTNERS`` most similar partners of smaller and of larger number."""
     def partners(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", kind="stable")
         x, y, same = _similar(rows, percent)
