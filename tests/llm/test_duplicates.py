@@ -3,8 +3,10 @@
 import re
 from itertools import combinations
 
+import pytest
 from llm_texts import prose
 
+from trendweave.llm import near_copies
 from trendweave.llm.near_copies import near_copy_groups
 from trendweave.llm.repeated_passages import remove_repeated_passages
 
@@ -40,7 +42,11 @@ def test_no_documents(table):
     assert near_copy_groups(table([])).count() == 0
 
 
-def test_near_copies_match_enumeration(table):
+@pytest.mark.parametrize("first_partners", [near_copies.FIRST_PARTNERS, 0])
+def test_near_copies_match_enumeration(table, monkeypatch, first_partners):
+    """Also without first partners, when every link has to come from comparing full sets inside the blocks."""
+    monkeypatch.setattr(near_copies, "FIRST_PARTNERS", first_partners)
+
     def changed(text, *places):
         words = text.split()
         for p in places:
