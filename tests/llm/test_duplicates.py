@@ -3,6 +3,7 @@
 import re
 from itertools import combinations
 
+import corpus_pipeline
 import pytest
 from llm_texts import prose
 
@@ -71,3 +72,26 @@ def test_near_copies_match_enumeration(table, monkeypatch, first_partners):
             group[a] = group[b] = min(group[a], group[b])
     got = {r.doc_id: tuple(r)[1:] for r in near_copy_groups(table(rows)).collect()}
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in rows}
+
+
+def test_pipeline_drops_copies_with_a_block_added_or_cut(spark, table):
+    """Such copies share 80 to 85 % of their five-word shingles; changed words may leave more in common on three words than on five."""
+    base, other = prose(20, 400), prose(21, 400).split()
+    spread = " ".join(f"new{p}" if p % 80 == 40 else w for p, w in enumerate(other))
+    sparse = " ".join(f"new{p}" if p % 44 == 20 else w for p, w in enumerate(other))
+    rows = {1: base, 2: base + " " + prose(22, 88), 3: " ".join(base.split()[:330]), 4: " ".join(other), 5: spread, 6: sparse}
+
+    def alike(a, b, n):
+        x, y = ({tuple(w[p:p + n]) for p in range(len(w) - n + 1)} for w in (rows[a].split(), rows[b].split()))
+        return len(x & y) / len(x | y)
+
+    assert all(0.8 <= alike(1, i, 5) < 0.85 for i in (2, 3))
+    assert alike(4, 5, 5) >= 0.8 > max(alike(4, 6, 5), alike(5, 6, 5)) and alike(4, 6, 3) > 0.85
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, table(rows), "").collect()} == {1, 4, 6}
+
+
+def test_least_agreeing_follows_the_similarity(table):
+    assert [near_copies.least_agreeing(near_copies.POSTED, p) for p in (41, 80, 85, 100)] == [0, 9, 11, 24]
+    assert [near_copies.least_agreeing(near_copies.COORDINATES, p) for p in (80, 85, 100)] == [127, 139, 192]
+    with pytest.raises(ValueError):
+        near_copy_groups(table({1: "a b c"}), percent=30)

@@ -7,8 +7,8 @@ of the links.
 1. Documents with equal sets form a class, and one member stands for it, so
    copies never meet each other.
 2. Each class is posted under its first coordinates (coordinate number and
-   minimum).  Two linked classes agree on at least ``AGREEING`` of the
-   ``POSTED`` pairs, so a class is skipped unless that many of its pairs occur
+   minimum).  Two linked classes agree on some least number of the ``POSTED``
+   pairs (see ``least_agreeing``), so a class is skipped unless that many of its pairs occur
    elsewhere, and it is enough to look under the rarest of them (the prefix).
    Pairs that a common line puts into thousands of documents are therefore
    hardly ever used.
@@ -20,12 +20,13 @@ of the links.
    two groups leaves the block, so a large group with many classes just below the
    threshold makes no more rows than it has classes.
 
-A linked pair is missed with a chance of about one in a million (binomial tails
-of ``AGREEING`` of ``POSTED`` and ``CANDIDATE`` of ``COORDINATES`` at 0.85).
+The least numbers of agreeing pairs and coordinates follow from the threshold: a
+pair just at it falls short of either with a chance of at most ``MISSED``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,8 +44,7 @@ SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 85
 COORDINATES = 192
 POSTED = 24
-AGREEING = 11
-CANDIDATE = 139
+MISSED = 2.5e-6
 FIRST_PARTNERS = 1
 BLOCK_MEMBERS = 1024
 ROWS_PER_BUCKET = 2000
@@ -54,6 +54,16 @@ RUN_BYTES = 12 << 20
 _SALTS = texthash.mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
 
 
+def least_agreeing(drawn: int, percent: int) -> int:
+    """On how many of ``drawn`` coordinates two sets of ``percent`` similarity agree, but for a chance of ``MISSED``."""
+    p, below = percent / 100, 0.0
+    for agreeing in range(drawn):
+        below += math.comb(drawn, agreeing) * p ** agreeing * (1 - p) ** (drawn - agreeing)
+        if below > MISSED:
+            return agreeing
+    return drawn
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, length: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each row; with fewer words than ``length``, all words as one shingle."""
     words, counts = texthash.word_hashes(data, offsets, codes)
@@ -106,25 +116,26 @@ def document_features(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame
         _features(length), "doc_id long, text_key long, n_shingles long, set_key binary, pairs array<long>, signature binary")
 
 
-def _posted(classes: DataFrame) -> DataFrame:
+def _posted(classes: DataFrame, percent: int) -> DataFrame:
     """``pair, members, shingles, node`` for the prefix of each class that can have a linked partner."""
+    agreeing = least_agreeing(POSTED, percent)
     every = classes.select("node", "n_shingles", F.explode("pairs").alias("pair"))
     shared = every.groupBy("pair").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("shingles")).where("members > 1")
     return (every.join(shared, "pair").groupBy("node")
             .agg(F.sort_array(F.collect_list(F.struct("members", "pair", "shingles"))).alias("shared"))
-            .where(F.size("shared") >= AGREEING)
-            .select("node", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (AGREEING - 1))).alias("s"))
+            .where(F.size("shared") >= agreeing)
+            .select("node", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (agreeing - 1))).alias("s"))
             .select("s.pair", "s.members", "s.shingles", "node"))
 
 
-def _blocks(classes: DataFrame) -> DataFrame:
+def _blocks(classes: DataFrame, percent: int) -> DataFrame:
     """The posted classes with what comparing them needs, dealt into blocks.
 
     A block holds one or two parts, each of about ``BLOCK_MEMBERS`` classes and ``BLOCK_SHINGLES`` shingles at most.
     """
     parts = F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     part: Column = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    return (_posted(classes).withColumn("parts", parts).withColumn("part", part)
+    return (_posted(classes, percent).withColumn("parts", parts).withColumn("part", part)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("block", F.xxhash64("pair", F.least("part", "other"), F.greatest("part", "other")))
             .select("block", F.when(F.col("part") == F.col("other"), -1).otherwise(F.col("part")).alias("part"), "node")
@@ -132,12 +143,13 @@ def _blocks(classes: DataFrame) -> DataFrame:
 
 
 def _similar(rows: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of two rows of one block in different groups that agree on ``CANDIDATE`` coordinates or more, and on how many.
+    """Positions of two rows of one block in different groups that agree on enough coordinates, and on how many.
 
     ``rows`` must be sorted by block.
     """
     block, part, size, group = (rows[c].to_numpy() for c in ("block", "part", "n_shingles", "group"))
     signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, COORDINATES)
+    enough = least_agreeing(COORDINATES, percent)
     found = [(np.zeros(0, int),) * 3]
     left = np.arange(len(rows))
     for step in range(1, len(rows)):
@@ -153,7 +165,7 @@ def _similar(rows: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray,
         for at in range(0, len(a), 65536):
             x, y = a[at:at + 65536], b[at:at + 65536]
             same = np.count_nonzero(signatures[x] == signatures[y], axis=1)
-            hit = same >= CANDIDATE
+            hit = same >= enough
             found.append((x[hit], y[hit], same[hit]))
     return tuple(np.concatenate(z) for z in zip(*found, strict=True))
 
@@ -265,11 +277,11 @@ def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     document.  A null or blank text has an empty set and is linked with nothing.
     Rows that repeat a ``doc_id`` keep a row each; rows without ``doc_id`` are
     linked with nothing and have no component, but are kept.  Other columns of
-    ``docs`` are ignored.  ``percent`` must be 85 or more: the signature limits
-    are set for that.
+    ``docs`` are ignored.  A ``percent`` so low that linked documents may share
+    none of the posted coordinates (41 or less) is refused.
     """
-    if percent < SIMILARITY_PERCENT:
-        raise ValueError(f"signature limits hold for a similarity of {SIMILARITY_PERCENT} percent or more")
+    if not least_agreeing(POSTED, percent):
+        raise ValueError(f"documents of {percent} percent similarity may share none of {POSTED} coordinates")
     features = scratch_table(document_features(docs, length), "near-copy-features")
     usable = features.where("n_shingles > 0 and doc_id is not null")
     same_set = usable.groupBy("set_key", "n_shingles").agg(F.min(F.struct("doc_id", "text_key")).alias("m"))
@@ -278,7 +290,7 @@ def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
         .join(usable, ["set_key", "text_key"]).where("node = doc_id")
         .dropDuplicates(["node", "set_key"]), "near-copy-classes")
     members = classes.select("node", F.col("node").alias("doc_id"), "text_key")
-    blocks = scratch_table(_blocks(classes), "near-copy-blocks")
+    blocks = scratch_table(_blocks(classes, percent), "near-copy-blocks")
     buckets = bucket_count(blocks.count(), ROWS_PER_BUCKET)
 
     pairs = scratch_table(_in_buckets(blocks, None, buckets).applyInPandas(_best_partners(percent), "a long, b long").distinct(),
