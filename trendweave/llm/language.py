@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
@@ -192,6 +192,11 @@ def _predict(model: LanguageModel):
     return predict
 
 
+def has_letter(text: Column) -> Column:
+    """Whether ``text`` has a letter of any script; false for null."""
+    return F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id, lang_pred, score`` for each row of ``docs``, from its whole text.
 
@@ -200,10 +205,9 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     never read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model is None:
         return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    found = texts.withColumn("has_letter", letter).mapInArrow(
+    found = texts.withColumn("has_letter", has_letter(F.col("text"))).mapInArrow(
         _predict(model), "doc_id long, has_letter boolean, lang_pred string, score double")
     return found.select("doc_id", F.when(F.col("has_letter"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
                         F.when(F.col("has_letter"), F.col("score")).otherwise(0.0).alias("score"))
