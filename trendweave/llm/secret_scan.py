@@ -1,7 +1,7 @@
 """Secret scanning: key-like strings, with a random forest that removes the false positives.
 
-A candidate is a run of at least ``MIN_LENGTH`` letters, digits and key symbols
-with a digit in it.  The forest sees its length, how its characters change from
+A candidate is whatever is assigned to the name of a credential, or a run of at
+least ``MIN_LENGTH`` letters, digits and key symbols with a digit in it.  The forest sees its length, how its characters change from
 one to the next, how much of it dictionary words cover, whether it is part of a
 path, and the words next to it.  Everything is DataFrame and ML pipeline code.
 """
@@ -20,8 +20,14 @@ from trendweave.session import scratch_table
 MIN_LENGTH = 16
 CONTEXT = 40
 # Words that name a credential, and the signs that assign one.
-CREDENTIAL = r"(?i)(secret|token|passw|credential|api.?key|access.?key|private.?key|auth)"
+CREDENTIAL = r"(?i:secret|token|passw|credential|api.?key|access.?key|private.?key|auth(?!or(?!i)))"
 ASSIGNED = r"""[=:]\s*["']?$"""
+# A credential's name with what may stand between it and the value; then the value, in quotes or up to a blank.
+NAME = rf"""(?<![\w.-])[\w.-]{{0,80}}?{CREDENTIAL}[\w.-]{{0,40}}["']?\s{{0,4}}[=:]{{1,3}}>?\s{{0,4}}(?i:(?:bearer|basic)\s{{1,4}})?"""
+VALUE = r"""(?:"[^"\n]+"|'[^'\n]+'|["']?[^\s"'=:](?:[^\s"']*[^\s"',;.)\]}])?)"""
+# A run does not take in the sign that assigns a value to it, only the padding at its end.
+RUN = rf"(?<![\w+/-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}+(?!=+\w)={{0,2}}"
+CANDIDATE = f"{NAME}{VALUE}|{RUN}"
 FEATURES = ["length", "digits", "capitals", "changes", "variety", "hex", "dictionary", "in_path", "named", "assigned", "quoted"]
 # The forest is fitted on about this many labelled findings, drawn by a hash.
 TRAINING_FINDINGS = 20_000
@@ -35,16 +41,24 @@ def _count(text: Column, pattern: str) -> Column:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, candidate, before, after``: each document's candidates with the text next to their first place."""
-    between = r"[^A-Za-z0-9+/=_\-]+"
-    runs = F.filter(F.array_distinct(F.split("text", between)),
-                    lambda w: (F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]"))
-    place = lambda w: F.instr(F.col("text"), w)
-    found = F.transform(runs, lambda w: F.struct(
-        w.alias("candidate"),
-        F.substring(F.col("text"), F.greatest(place(w) - CONTEXT, F.lit(1)), F.least(place(w) - 1, F.lit(CONTEXT))).alias("before"),
-        F.substring(F.col("text"), place(w) + F.length(w), F.lit(CONTEXT)).alias("after")))
-    return keyed_texts(docs).select("doc_id", "text_key", F.explode(found).alias("f")).select("doc_id", "text_key", "f.*")
+    """``row, doc_id, text_key, at, candidate, before, after``: every place of a candidate with the text next to it.
+
+    ``row`` numbers the rows of ``docs``, ``at`` the places in a row.  ``before``
+    reaches back to the candidate before at most, since a name there belongs to that one.
+    """
+    texts = keyed_texts(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key",
+                                     F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("match"),
+                                     F.split("text", CANDIDATE, -1).alias("left"))
+    places = F.arrays_zip("match", "left", F.slice("left", F.lit(2), F.size("left")).alias("right"))
+    found = texts.where(F.size("match") > 0).select("row", "doc_id", "text_key", F.posexplode(places).alias("at", "p")) \
+        .where("p.match is not null")
+    lead = F.regexp_extract("p.match", f"^{NAME}[\"']?(?=[^=:])", 0)
+    value = F.substring(F.col("p.match"), F.length("lead") + 1, F.length("p.match"))
+    candidate = F.regexp_replace(value, "[\"']$", "")
+    return (found.withColumn("lead", lead).withColumn("candidate", candidate).where("trim(candidate) != ''")
+            .select("row", "doc_id", "text_key", "at", "candidate", F.right(F.concat("p.left", "lead"), F.lit(CONTEXT)).alias("before"),
+                    F.left(F.concat(F.substring(value, F.length("candidate") + 1, F.lit(1)), F.coalesce("p.right", F.lit(""))),
+                           F.lit(CONTEXT)).alias("after")))
 
 
 def _described(found: DataFrame) -> DataFrame:
@@ -57,7 +71,7 @@ def _described(found: DataFrame) -> DataFrame:
     covered = parts.join(words, "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("covered"))
     c, size = F.col("candidate"), F.length("candidate")
     return found.join(covered, "candidate", "left").select(
-        "doc_id", "text_key", "candidate", "before", "after",
+        "row", "doc_id", "text_key", "at", "candidate", "before", "after",
         size.cast("double").alias("length"), (_count(c, "[0-9]") / size).alias("digits"), (_count(c, "[A-Z]") / size).alias("capitals"),
         (_count(c, "(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]") / size).alias("changes"),
         (F.size(F.array_distinct(F.split(c, ""))) / size).alias("variety"),
@@ -108,11 +122,12 @@ def scan(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
             examples.select("doc_id", "candidate", F.col("label").cast("double").alias("label")), ["doc_id", "candidate"])
     model = train(scratch_table(labelled, "labelled-findings"))
     if model is None:
-        plain = labelled_by_rule(found.select("doc_id", "text_key", "candidate", *FEATURES))
+        plain = labelled_by_rule(found)
         scored = plain.withColumn("score", F.col("label"))
     else:
         scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)) \
             .withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
+    scored = scored.groupBy("row", "doc_id", "text_key", "candidate").agg(F.min_by("score", "at").alias("score"))
     return scored.select("doc_id", "candidate", "score", (F.col("score") >= THRESHOLD).alias("secret"), "text_key")
 
 
@@ -120,7 +135,10 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with every found secret in ``text`` replaced; all rows and columns stay."""
     found = (findings.where("secret").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
              .agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")), asc=False).alias("_secrets")))
+    # A short secret may be part of ordinary words, which stay.
+    alone = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
     cleaned = F.aggregate(F.coalesce("_secrets.candidate", F.array().cast("array<string>")), F.col("text"),
-                          lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
+                          lambda text, secret: F.when(F.length(secret) >= MIN_LENGTH, F.replace(text, secret, F.lit(REPLACEMENT)))
+                          .otherwise(F.regexp_replace(text, alone(secret), F.lit(REPLACEMENT))))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     return docs.join(found, same, "left").withColumn("text", cleaned).select(*docs.columns)
