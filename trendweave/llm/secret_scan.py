@@ -41,22 +41,22 @@ def _count(text: Column, pattern: str) -> Column:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, text_key, at, candidate, before, after``: every place of a candidate with the text next to it.
+    """``row, doc_id, text_key, candidate, before, after``: every place of a candidate with the text next to it.
 
-    ``row`` numbers the rows of ``docs``, ``at`` the places in a row.  ``before``
-    reaches back to the candidate before at most, since a name there belongs to that one.
+    ``row`` numbers the rows of ``docs``.  ``before`` reaches back to the candidate before at
+    most, since a name there belongs to that one.
     """
     texts = keyed_texts(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key",
                                      F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("match"),
                                      F.split("text", CANDIDATE, -1).alias("left"))
     places = F.arrays_zip("match", "left", F.slice("left", F.lit(2), F.size("left")).alias("right"))
-    found = texts.where(F.size("match") > 0).select("row", "doc_id", "text_key", F.posexplode(places).alias("at", "p")) \
+    found = texts.where(F.size("match") > 0).select("row", "doc_id", "text_key", F.explode(places).alias("p")) \
         .where("p.match is not null")
     lead = F.regexp_extract("p.match", f"^{NAME}[\"']?(?=[^=:])", 0)
     value = F.substring(F.col("p.match"), F.length("lead") + 1, F.length("p.match"))
     candidate = F.regexp_replace(value, "[\"']$", "")
     return (found.withColumn("lead", lead).withColumn("candidate", candidate).where("trim(candidate) != ''")
-            .select("row", "doc_id", "text_key", "at", "candidate", F.right(F.concat("p.left", "lead"), F.lit(CONTEXT)).alias("before"),
+            .select("row", "doc_id", "text_key", "candidate", F.right(F.concat("p.left", "lead"), F.lit(CONTEXT)).alias("before"),
                     F.left(F.concat(F.substring(value, F.length("candidate") + 1, F.lit(1)), F.coalesce("p.right", F.lit(""))),
                            F.lit(CONTEXT)).alias("after")))
 
@@ -71,7 +71,7 @@ def _described(found: DataFrame) -> DataFrame:
     covered = parts.join(words, "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("covered"))
     c, size = F.col("candidate"), F.length("candidate")
     return found.join(covered, "candidate", "left").select(
-        "row", "doc_id", "text_key", "at", "candidate", "before", "after",
+        "row", "doc_id", "text_key", "candidate", "before", "after",
         size.cast("double").alias("length"), (_count(c, "[0-9]") / size).alias("digits"), (_count(c, "[A-Z]") / size).alias("capitals"),
         (_count(c, "(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]") / size).alias("changes"),
         (F.size(F.array_distinct(F.split(c, ""))) / size).alias("variety"),
@@ -107,6 +107,8 @@ def train(labelled: DataFrame) -> RandomForestClassificationModel | None:
 def scan(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """``doc_id, candidate, score, secret, text_key`` for each distinct candidate of each document.
 
+    The score is the highest of the candidate's places in the document.
+
     ``findings`` are labelled examples: ``text`` around a ``candidate``, with
     ``label`` 1 for a secret and 0 for none.  Without them, the documents' own
     plain cases serve.  If the examples hold only one label, a finding counts as
@@ -127,7 +129,7 @@ def scan(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     else:
         scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)) \
             .withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
-    scored = scored.groupBy("row", "doc_id", "text_key", "candidate").agg(F.min_by("score", "at").alias("score"))
+    scored = scored.groupBy("row", "doc_id", "text_key", "candidate").agg(F.max("score").alias("score"))
     return scored.select("doc_id", "candidate", "score", (F.col("score") >= THRESHOLD).alias("secret"), "text_key")
 
 
