@@ -2,8 +2,9 @@
 
 A candidate is whatever is assigned to the name of a credential, or a run of at
 least ``MIN_LENGTH`` letters, digits and key symbols with a digit in it.  The forest sees its length, how its characters change from
-one to the next, how much of it dictionary words cover, whether it is part of a
-path, and the words next to it.  Everything is DataFrame and ML pipeline code.
+one to the next, how much of it dictionary words or word-like runs cover, whether
+it is part of a path, and the words next to it.  It learns from the documents'
+own plain cases and from made-up keys and look-alikes.  Everything is DataFrame and ML pipeline code.
 """
 
 from __future__ import annotations
@@ -11,16 +12,18 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweave.llm.common import broadcast_if_small, keyed_texts
+from trendweave.llm.secret_examples import examples
 from trendweave.session import scratch_table
 
 MIN_LENGTH = 16
 CONTEXT = 40
 # Words that name a credential, and the signs that assign one.
 CREDENTIAL = r"(?i:secret|token|passw|credential|api.?key|access.?key|private.?key|auth(?!or(?!i)))"
+LAST_WORD = r"[\w.-]*\W*(?i:(?:is|was|bearer|basic)\W+)?$"
 ASSIGNED = r"""[=:]\s*["']?$"""
 # A credential's name with what may stand between it and the value; then the value, in quotes or up to a blank.
 NAME = rf"""(?<![\w.-])[\w.-]{{0,80}}?{CREDENTIAL}[\w.-]{{0,40}}["']?\s{{0,4}}[=:]{{1,3}}>?\s{{0,4}}(?i:(?:bearer|basic)\s{{1,4}})?"""
@@ -28,10 +31,14 @@ VALUE = r"""(?:"[^"\n]+"|'[^'\n]+'|["']?[^\s"'=:](?:[^\s"']*[^\s"',;.)\]}])?)"""
 # A run does not take in the sign that assigns a value to it, only the padding at its end.
 RUN = rf"(?<![\w+/-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}+(?!=+\w)={{0,2}}"
 CANDIDATE = f"{NAME}{VALUE}|{RUN}"
-FEATURES = ["length", "digits", "capitals", "changes", "variety", "hex", "dictionary", "in_path", "named", "assigned", "quoted"]
+# A value that stands for another one, or for none.
+REFERENCE = r"^[$<{%]|[(\[]|^\*+$|^(?i:none|null|true|false|required)$|^[A-Za-z_]+\.[A-Za-z_.]+$"
+FEATURES = ["length", "digits", "capitals", "changes", "variety", "hex", "dictionary", "word_like", "symbols", "reference", "in_path", "named",
+            "password", "assigned", "quoted"]
 # The forest is fitted on about this many labelled findings, drawn by a hash.
 TRAINING_FINDINGS = 20_000
-TREES, DEPTH = 20, 6
+EXAMPLES = 8000
+TREES, DEPTH = 30, 9
 THRESHOLD = 0.5
 REPLACEMENT = "[SECRET]"
 
@@ -75,9 +82,12 @@ def _described(found: DataFrame) -> DataFrame:
         size.cast("double").alias("length"), (_count(c, "[0-9]") / size).alias("digits"), (_count(c, "[A-Z]") / size).alias("capitals"),
         (_count(c, "(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]") / size).alias("changes"),
         (F.size(F.array_distinct(F.split(c, ""))) / size).alias("variety"),
-        c.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double").alias("hex"), (F.coalesce("covered", F.lit(0)) / size).alias("dictionary"),
+        c.rlike("^([0-9a-f-]+|[0-9A-F-]+)$").cast("double").alias("hex"), (F.coalesce("covered", F.lit(0)) / size).alias("dictionary"),
+        (_count(c, "[A-Z]?[a-z]{4,}|[A-Z]{5,}") / size).alias("word_like"), (_count(c, "[A-Za-z0-9]") / size).alias("symbols"),
+        c.rlike(REFERENCE).cast("double").alias("reference"),
         (c.contains("/") | F.col("before").rlike(r"[/\\.]$")).cast("double").alias("in_path"),
-        F.col("before").rlike(CREDENTIAL).cast("double").alias("named"), F.col("before").rlike(ASSIGNED).cast("double").alias("assigned"),
+        F.col("before").rlike(CREDENTIAL + LAST_WORD).cast("double").alias("named"),
+        F.col("before").rlike("(?i:passw)" + LAST_WORD).cast("double").alias("password"), F.col("before").rlike(ASSIGNED).cast("double").alias("assigned"),
         (F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("double").alias("quoted"))
 
 
@@ -85,13 +95,20 @@ def labelled_by_rule(found: DataFrame) -> DataFrame:
     """Findings whose nature is plain from their form, with ``label`` 1 or 0; the others are left out.
 
     A mixed string that is assigned to a named credential is a secret.  A plain
-    number and a string that is mostly dictionary words are not.
+    number and a string that is mostly dictionary words are not, unless they are
+    a password.
     """
-    plain = (F.col("digits") == 1) | (F.col("dictionary") > 0.6)
-    sure = (F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("digits") < 1) & (F.col("changes") > 0.1)
+    plain = ((F.col("digits") == 1) | (F.col("dictionary") > 0.6)) & (F.col("password") == 0)
+    sure = (F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("digits") < 1) & (F.col("changes") > 0.1) & (F.col("reference") == 0)
     return found.withColumn("label", F.when(plain, 0.0).when(sure, 1.0)).where("label is not null")
 
 
+def made_up_findings(spark: SparkSession, seed: int, count: int) -> DataFrame:
+    """Made-up secrets and look-alikes with their features and ``label``."""
+    made_up = scratch_table(spark.createDataFrame(examples(seed, count)), "made-up-texts")
+    return _described(scratch_table(candidates(made_up), "made-up-candidates")).join(F.broadcast(made_up.select("doc_id", "label")), "doc_id")
+
+
 def train(labelled: DataFrame) -> RandomForestClassificationModel | None:
     """A forest from findings with features and ``label``; None unless both labels occur."""
     counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
@@ -111,13 +128,16 @@ def scan(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
 
     ``findings`` are labelled examples: ``text`` around a ``candidate``, with
     ``label`` 1 for a secret and 0 for none.  Without them, the documents' own
-    plain cases serve.  If the examples hold only one label, a finding counts as
+    plain cases and made-up ones serve.  If the examples hold only one label, a finding counts as
     a secret if a rule for plain cases says so.  Null and empty texts have no
     candidates.  Other columns are ignored.
     """
     found = scratch_table(_described(scratch_table(candidates(docs), "candidates")), "findings")
     if findings is None:
-        labelled = labelled_by_rule(found)
+        own = labelled_by_rule(found).select(*FEATURES, "candidate", "label")
+        share = F.least(F.lit(1.0), F.lit(float(EXAMPLES)) / F.lit(max(1, own.count())))
+        own = own.where(F.pmod(F.xxhash64("candidate"), F.lit(1 << 20)) < share * (1 << 20))
+        labelled = own.unionByName(made_up_findings(docs.sparkSession, 1, EXAMPLES).select(*own.columns))
     else:
         examples = findings.select(F.xxhash64("text", "candidate").alias("doc_id"), "text", "candidate", "label")
         labelled = _described(scratch_table(candidates(examples), "examples")).join(
