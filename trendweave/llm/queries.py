@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendweave.llm import (chat_format, decontamination, language, near_copies, nearest, repeated_passages,
-                            secret_scan, sentencepiece_paths, sharding, url_filter)
+from trendweave.llm import (chat_format, conversation_repair, decontamination, language, main_text, near_copies,
+                            nearest, repeated_passages, secret_scan, sentencepiece_paths, sharding, token_alignment, url_filter)
 from trendweave.session import scratch_table
 from trendweave.sources.tables import read_table
 
@@ -22,6 +22,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_level_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     """Which documents hold passages of the benchmark items, and how much of each document they are."""
     return decontamination.contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark")).drop("text_key")
@@ -54,6 +59,23 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
 
 
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong in each of the ``conversations`` (``conv_id``), the edits that repair it and a digest of the result.
+
+    A conversation without rows in ``turns`` needs no edits and is empty.
+    """
+    repair = conversation_repair.repair_conversations(turns)
+    turn = F.concat("role", F.lit(":"), "text")
+    digest = (repair.turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("place", turn.alias("turn"))))["turn"].alias("turns"))
+              .select(F.col("conv_id").alias("_of"), F.sha2(F.array_join("turns", "\n"), 256).alias("repaired_sha256")))
+    report = repair.report.withColumnRenamed("conv_id", "_id")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return (conversations.select("conv_id").distinct().join(report, F.col("conv_id").eqNullSafe(F.col("_id")), "left")
+            .join(digest, F.col("conv_id").eqNullSafe(F.col("_of")), "left")
+            .select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+
+
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
@@ -80,3 +102,17 @@ def judged_pages(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels").select(
         F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     return url_filter.judge_urls(read_table(spark, base, "pages"), labels, URL_RULES)
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the whole corpus."""
+    aligned = token_alignment.align_tokens(read_table(spark, base, "documents"), byte_level_tokenizer(), piece_model())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = scratch_table(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned-tokens")
+    return token_alignment.rate_links(aligned, token_alignment.link_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return main_text.extract_main_text(read_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
