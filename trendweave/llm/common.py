@@ -6,13 +6,21 @@ import math
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 # A table is broadcast only if its measured rows take at most this many bytes.
 BROADCAST_BYTES = 24 << 20
 
+# Texts go to Python workers in batches of at most about this many bytes (or one longer text).
+ARROW_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to ``ARROW_BYTES``, so that a worker's memory does not depend on the length of texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``text_key`` of ``docs``, other columns dropped.
@@ -42,6 +50,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(df) if measured_bytes(df) <= limit else df
 
 
-def bucket_count(rows: int, rows_per_bucket: int, least: int = 48) -> int:
-    """Hash buckets so that each holds the hashes of about ``rows_per_bucket`` rows."""
-    return max(least, math.ceil(rows / rows_per_bucket))
+def bucket_count(size: int, bucket_size: int, least: int = 48) -> int:
+    """Hash buckets so that each holds about ``bucket_size`` of ``size`` rows or bytes."""
+    return max(least, math.ceil(size / bucket_size))

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.llm import texthash
-from trendweave.llm.common import broadcast_if_small, bucket_count, keyed_texts
+from trendweave.llm.common import bound_batches, broadcast_if_small, bucket_count, keyed_texts
 from trendweave.operators.graph_algorithms import connected_components
 from trendweave.session import scratch_table
 
@@ -48,8 +48,8 @@ MISSED = 2.5e-6
 FIRST_PARTNERS = 1
 BLOCK_MEMBERS = 1024
 ROWS_PER_BUCKET = 2000
-BLOCK_SHINGLES = 2 << 20
-RUN_BYTES = 12 << 20
+BLOCK_SHINGLES = 1 << 20
+RUN_BYTES = 2 << 20
 
 _SALTS = texthash.mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
 
@@ -282,6 +282,7 @@ def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     """
     if not least_agreeing(POSTED, percent):
         raise ValueError(f"documents of {percent} percent similarity may share none of {POSTED} coordinates")
+    bound_batches(docs.sparkSession)
     features = scratch_table(document_features(docs, length), "near-copy-features")
     usable = features.where("n_shingles > 0 and doc_id is not null")
     same_set = usable.groupBy("set_key", "n_shingles").agg(F.min(F.struct("doc_id", "text_key")).alias("m"))

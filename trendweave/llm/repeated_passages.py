@@ -22,29 +22,46 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.llm import texthash
-from trendweave.llm.common import broadcast_if_small, bucket_count, keyed_texts
+from trendweave.llm.common import bound_batches, broadcast_if_small, bucket_count, keyed_texts
 from trendweave.llm.packing import batch_of, pack, spread_over, unpack
 from trendweave.session import scratch_table
 
 WINDOW_WORDS = 13
-RUN_BYTES = 12 << 20
-DOCS_PER_BUCKET = 1500
+RUN_BYTES = 4 << 20
+BUCKET_BYTES = 6 << 20
 
 # Packed window starts.  ``hashes`` is null once a window is known to have an earlier holder.
 _SENT = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("positions", pa.binary()),
-                   ("ids", pa.binary()), ("keys", pa.binary())])
-_SENT_DDL = "bucket int, hashes binary, positions binary, ids binary, keys binary"
-_COVERED = {"positions": np.uint32, "ids": np.int64, "keys": np.int64}
+                   ("ids", pa.binary()), ("variants", pa.binary())])
+_SENT_DDL = "bucket int, hashes binary, positions binary, ids binary, variants binary"
+_COVERED = {"positions": np.uint32, "ids": np.int64, "variants": np.uint32}
 
 
-def _later(hashes: np.ndarray, ids: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Whether each window has a holder with a smaller id; ``order`` sorts by hash, then id."""
+def numbered_variants(docs: DataFrame) -> DataFrame:
+    """``doc_id, variant, text``: ``variant`` tells apart rows that share a ``doc_id`` but not their text, and is 0 for all others.
+
+    Unlike a hash of the text it takes next to no room beside every window.
+    """
+    texts = keyed_texts(docs)
+    known = texts.where("doc_id is not null").groupBy("doc_id")
+    repeated = scratch_table(known.agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a != b").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return texts.select("doc_id", F.lit(0).alias("variant"), "text")
+    variants = (texts.select("doc_id", "text_key").join(broadcast_if_small(repeated), "doc_id", "left_semi").distinct()
+                .withColumn("variant", F.row_number().over(Window.partitionBy("doc_id").orderBy("text_key")) - 1))
+    return (texts.join(broadcast_if_small(scratch_table(variants, "text-variants")), ["doc_id", "text_key"], "left")
+            .select("doc_id", F.coalesce("variant", F.lit(0)).alias("variant"), "text"))
+
+
+def _later(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each window has a holder with a smaller id."""
     later = np.zeros(len(hashes), bool)
-    if len(order):
+    if len(hashes):
+        order = np.lexsort((ids, hashes))
         hashes, ids = hashes[order], ids[order]
         first = np.r_[True, hashes[1:] != hashes[:-1]]
         earliest = ids[np.flatnonzero(first)][np.cumsum(first) - 1]
@@ -56,20 +73,17 @@ def _windows(length: int, buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = texthash.byte_codes(fold_case=False)
         for batch in batches:
-            table = pa.Table.from_batches([batch]).sort_by("doc_id").combine_chunks()
-            if not table.num_rows:
-                continue
-            all_ids, all_keys = (table[c].to_numpy() for c in ("doc_id", "text_key"))
-            for start, end, data, offsets in texthash.text_runs(table["text"].chunk(0), RUN_BYTES):
+            all_ids, all_variants = (batch[c].to_numpy() for c in ("doc_id", "variant"))
+            for start, end, data, offsets in texthash.text_runs(batch["text"], RUN_BYTES):
                 words, counts = texthash.word_hashes(data, offsets, codes)
                 hashes = texthash.window_hashes(words, length)
                 row = np.repeat(np.arange(end - start), counts)
                 position = np.arange(len(words)) - (np.cumsum(counts) - counts)[row]
                 whole = (position + length <= counts[row])[:len(hashes)]
                 hashes, row, position = (x[:len(whole)][whole] for x in (hashes, row, position))
-                ids, keys = all_ids[start:end][row], all_keys[start:end][row]
-                later = _later(hashes, ids, np.argsort(hashes, kind="stable"))
-                arrays = {"positions": position.astype(np.uint32), "ids": ids, "keys": keys}
+                ids, variants = all_ids[start:end][row], all_variants[start:end][row].astype(np.uint32)
+                later = _later(hashes, ids)
+                arrays = {"positions": position.astype(np.uint32), "ids": ids, "variants": variants}
                 rows = list(pack(spread_over(hashes[~later], buckets),
                                  {"hashes": hashes[~later]} | {k: v[~later] for k, v in arrays.items()}))
                 rows += pack(spread_over(ids[later], buckets), {k: v[later] for k, v in arrays.items()})
@@ -80,10 +94,10 @@ def _windows(length: int, buckets: int):
 def _settle(buckets: int):
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         done = rows[rows["hashes"].isna()]
-        hashes, positions, ids, keys = unpack(rows[rows["hashes"].notna()], {"hashes": np.uint64} | _COVERED)
-        later = _later(hashes, ids, np.lexsort((ids, hashes)))
+        hashes, positions, ids, variants = unpack(rows[rows["hashes"].notna()], {"hashes": np.uint64} | _COVERED)
+        later = _later(hashes, ids)
         found = pack(spread_over(ids[later], buckets),
-                     {"positions": positions[later], "ids": ids[later], "keys": keys[later]})
+                     {"positions": positions[later], "ids": ids[later], "variants": variants[later]})
         columns = ["bucket", *_COVERED]
         return pd.concat([done[columns], pd.DataFrame(list(found), columns=columns)], ignore_index=True)
     return settle
@@ -92,32 +106,33 @@ def _settle(buckets: int):
 def _ranges(length: int):
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         """Per document, the covered word ranges as int32 pairs (start, end)."""
-        positions, ids, keys = unpack(rows, _COVERED)
-        order = np.lexsort((positions, keys, ids))
-        positions, ids, keys = positions[order].astype(np.int64), ids[order], keys[order]
-        new_doc = np.r_[True, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]
+        positions, ids, variants = unpack(rows, _COVERED)
+        order = np.lexsort((positions, variants, ids))
+        positions, ids, variants = positions[order].astype(np.int64), ids[order], variants[order]
+        new_doc = np.r_[True, (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1])]
         opens = np.flatnonzero(new_doc | np.r_[True, positions[1:] > positions[:-1] + length])
         closes = np.r_[opens[1:], len(positions)] - 1
         pairs = np.stack([positions[opens], positions[closes] + length], axis=1).astype("<i4")
         doc_starts = np.flatnonzero(new_doc[opens])
         return pd.DataFrame({
-            "doc_id": ids[opens][doc_starts], "text_key": keys[opens][doc_starts],
+            "doc_id": ids[opens][doc_starts], "variant": variants[opens][doc_starts].astype(np.int32),
             "ranges": [x.tobytes() for x in np.split(pairs, doc_starts[1:])]})
     return merge
 
 
-def repeated_ranges(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id, text_key, ranges`` for each document with words to remove.
+def repeated_ranges(texts: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
+    """``doc_id, variant, ranges`` for each of the ``texts`` (``doc_id, variant, text``) with words to remove.
 
     ``ranges`` holds int32 pairs: first word, word after the last, in order and disjoint.
     """
-    texts = keyed_texts(docs).where("doc_id is not null and text is not null")
-    buckets = bucket_count(docs.count(), DOCS_PER_BUCKET)
+    texts = texts.where("doc_id is not null and text is not null")
+    bound_batches(texts.sparkSession)
+    buckets = bucket_count(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, BUCKET_BYTES)
     sent = texts.mapInArrow(_windows(length, buckets), _SENT_DDL)
     settled = sent.groupBy("bucket").applyInPandas(
-        _settle(buckets), "bucket int, positions binary, ids binary, keys binary")
+        _settle(buckets), "bucket int, positions binary, ids binary, variants binary")
     return settled.groupBy("bucket").applyInPandas(
-        _ranges(length), "doc_id long, text_key long, ranges binary")
+        _ranges(length), "doc_id long, variant int, ranges binary")
 
 
 def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +161,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     ``doc_id`` do not count as earlier than each other.  Other columns of
     ``docs`` are ignored.
     """
-    ranges = broadcast_if_small(scratch_table(repeated_ranges(docs, length), "repeated-ranges"))
-    return (keyed_texts(docs).join(ranges, ["doc_id", "text_key"], "left")
+    texts = numbered_variants(docs)
+    ranges = broadcast_if_small(scratch_table(repeated_ranges(texts, length), "repeated-ranges"))
+    return (texts.join(ranges, ["doc_id", "variant"], "left")
             .select("doc_id", "text", "ranges")
             .mapInArrow(_without_ranges, "doc_id long, n_words long, n_removed long, text string"))
 

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from trendweave.llm.common import bound_batches
 from trendweave.llm.texthash import from_planes, planes
 
 CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-RUN_CHARS = 4 << 20
+RUN_CHARS = 2 << 20
 TOKENISED_AT_ONCE = 4096
 LINK_ROWS = 256
 BLANK = "▁"
@@ -199,6 +200,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
     no tokens.  Repeated rows each get a row.  Other columns are ignored.  Both
     files are read here, on the driver, and sent to the tasks.
     """
+    bound_batches(docs.sparkSession)
     models = []
     for name in (byte_level_file, piece_file):
         with open(name, "rb") as f:
