@@ -1,16 +1,20 @@
 """Streaming jobs against their batch counterparts, across restarts and replays."""
 
 import os
+import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from trendweave.operators import edges as E
+from trendweave.plans import stream_queries as S
 from trendweave.plans.inputs import Inputs
 from trendweave.sources.tables import read_table
 from trendweave.streaming import hourly as H
 from trendweave.streaming import ingest as I
-from trendweave.streaming.source import read_post_stream
+from trendweave.streaming.source import admission_groups, read_post_stream
 
 
 def _stage(base, folder, slices=4):
@@ -69,15 +73,42 @@ def test_ingest_stream_equals_batch_after_restart_and_replay(spark, base, scratc
 
     # Replaying the last micro-batch with its id changes nothing.
     last = spark.read.parquet(paths[-1])
-    epochs = sorted(r.epoch for r in spark.read.parquet(tables.mention_rows)
-                    .select("epoch").distinct().collect())
-    I.ingest_batch(last, epochs[-1], tables, *lookups)
+    I.ingest_batch(last, len(paths) - 1, tables, *lookups)
+    assert _rows(I.read_mentions(spark, tables), cols) == _rows(inp.store, cols)
     assert _rows(I.read_vertices(spark, tables), ["keyword", "count"]) == \
         _rows(inp.vertices, ["keyword", "count"])
     assert _rows(I.read_edges(spark, tables), ["keyword_x", "keyword_y", "count"]) == \
         _rows(inp.edges, ["keyword_x", "keyword_y", "count"])
 
 
+def test_triggers_admit_whole_batches_up_to_the_limit():
+    draw = random.Random(3)
+    sizes = pd.DataFrame({"batch_id": range(200), "n": [draw.choice([1, 2, 5, 40]) for _ in range(200)]})
+    groups = admission_groups(sizes.sample(frac=1, random_state=1), 30).merge(sizes, on="batch_id")
+    assert list(groups["batch_id"]) == list(range(200)) and groups["admitted"].is_monotonic_increasing
+    totals = groups.groupby("admitted")["n"].agg(["sum", "size"])
+    assert ((totals["sum"] <= 30) | (totals["size"] == 1)).all()
+    first = groups.groupby("admitted")["n"].first()
+    assert (totals["sum"].to_numpy()[:-1] + first.to_numpy()[1:] > 30).all()
+
+
+def test_many_small_triggers_give_the_tables_of_one(spark, base):
+    many, one = (_rows(S.ingest_post_stream(spark, base, n), ["keyword", "timestamp", "link", "karma"]) for n in (150, 10 ** 6))
+    assert many == one
+
+
+def test_a_backlog_counts_by_its_own_batches(spark, base):
+    """The batches of the outage are joined into batches of 7 messages, counted here one by one."""
+    inp = Inputs(spark, base)
+    gap = sorted((r.batch_id, r.message_id) for r in inp.messages.where("batch_id between 3744 and 4319").select("batch_id", "message_id").collect())
+    batch = {m: ("backlog", i // 7) for i, (_, m) in enumerate(gap)}
+    want = {}
+    for r in E.keyword_pairs(inp.titled).collect():
+        want.setdefault((r.keyword_x, r.keyword_y), set()).add(batch.get(r.message_id, r.batch_id))
+    got = {(r.keyword_x, r.keyword_y): r["count"] for r in S.catch_up_after_outage(spark, base, max_records=7).collect()}
+    assert len(gap) > 14 and got == {pair: len(batches) for pair, batches in want.items()}
+
+
 def _brute_hourly(spark, base):
     """Plain-Python watermark over batches in ascending order."""
     inp = Inputs(spark, base)
@@ -96,8 +127,7 @@ def _brute_hourly(spark, base):
                     links = counts.setdefault((r.timestamp // 3600 * 3600, k), set())
                     if r.link is not None:
                         links.add(r.link)
-        top = max(r.timestamp for r in by_batch[b])
-        best = top if best is None else max(best, top)
+        best = max([t for t in (best, *(r.timestamp for r in by_batch[b] if r.timestamp < 10 ** 11)) if t is not None], default=None)
     return sorted((h, k, len(v)) for (h, k), v in counts.items())
 
 
@@ -115,9 +145,22 @@ def test_hourly_mentions_follow_batch_watermark(spark, base, scratch):
     assert emitted.groupBy("window_start", "keyword").count().where("count > 1").count() == 0
 
 
+def test_timestamps_in_milliseconds_never_move_the_watermark(spark, base, scratch):
+    """Made-up posts: a batch with nothing but milliseconds, then a post two days late, then one in time; no batch ids."""
+    day, now = 86400, 1_772_500_000
+    tables = H.HourlyTables(f"{scratch}/ms")
+    word = spark.read.parquet(f"{base}/word_vectors.parquet").join(read_table(spark, base, "stop_words"), "token", "left_anti").first().token
+    for epoch, at in enumerate([now * 1000, now, now - 2 * day, now - day]):
+        rows = [(epoch, None, None, f'{{"timestamp": {at}, "title": "{word}", "link": "{epoch}"}}')]
+        batch = spark.createDataFrame(rows, "message_id long, batch_id long, arrived_at timestamp, value string")
+        H.hourly_batch(batch, epoch, tables, read_table(spark, base, "word_vectors"), read_table(spark, base, "stop_words"))
+    kept = sorted(r.window_start for r in H.hourly_mentions(spark, tables).collect())
+    assert kept == [t // 3600 * 3600 for t in (now - day, now, now * 1000)]
+
+
 def test_hourly_unique_posts_sketch_is_exact_when_small(spark, base, scratch):
     tables = H.SketchTables(f"{scratch}/sketch")
-    q = H.start_hourly_unique_posts(read_post_stream(spark, base, "post_messages.parquet"), tables)
+    q = H.start_hourly_unique_posts(read_post_stream(spark, f"{base}/post_messages.parquet"), tables)
     q.awaitTermination()
     got = {(r.subreddit, r.hour_start): r.posts for r in H.hourly_unique_posts(spark, tables)
            .collect()}

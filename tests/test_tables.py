@@ -1,12 +1,9 @@
-"""Published tables: snapshot versions, the refresh job and retention on stored tables."""
+"""Published tables: snapshot versions and the refresh job."""
 
-import pytest
 from tests.conftest import data_dir
 from trendweave.plans import graph_queries as GQ
-from trendweave.plans import retention_queries as RQ
-from trendweave.plans.inputs import Inputs
 from trendweave.sources.messages import parse_messages
-from trendweave.sources.tables import current_version, read_snapshot, write_snapshot, write_snapshots
+from trendweave.sources.tables import current_version, read_snapshot, write_snapshot
 
 
 def _rows(df, cols):
@@ -23,60 +20,14 @@ def test_snapshot_versions(spark, scratch):
     assert read_snapshot(spark, root, v1).count() == 3
 
 
-def test_refresh_job_and_retention_on_published_tables(spark, scratch):
+def test_refresh_job_reads_published_tables(spark, scratch):
     base = data_dir("sf0.001")
-    tables = f"{scratch}/graph"
-    RQ.publish_graph_tables(spark, base, tables)
-    snap = f"{scratch}/top"
+    tables, snap = f"{scratch}/graph", f"{scratch}/top"
+    GQ.publish_graph_tables(spark, base, tables)
     GQ.refresh_top_graph_job(spark, tables, snap)
     cols = ["keyword_x", "keyword_y", "count", "count_x", "count_y"]
     assert _rows(read_snapshot(spark, snap), cols) == _rows(GQ.refresh_top_graph(spark, base), cols)
 
-    as_of = 1774915200
-    RQ.run_retention(spark, tables, as_of)
-    once = {n: _rows(read_snapshot(spark, tables, part=n), read_snapshot(
-        spark, tables, part=n).columns) for n in ["mentions", "vertices", "edges"]}
-    RQ.run_retention(spark, tables, as_of)
-    twice = {n: _rows(read_snapshot(spark, tables, part=n), read_snapshot(
-        spark, tables, part=n).columns) for n in ["mentions", "vertices", "edges"]}
-    assert once == twice
-    inp = Inputs(spark, base)
-    kept = RQ.purge_expired_mentions(spark, base, as_of)
-    counts = {}
-    for r in kept.collect():
-        counts[r.keyword] = counts.get(r.keyword, 0) + 1
-    assert dict(once["vertices"]) == counts
-    alive = set(counts)
-    assert all(x in alive and y in alive for x, y, _ in once["edges"])
-    full = {(r.keyword_x, r.keyword_y): r["count"] for r in inp.edges.collect()}
-    assert all(full[(x, y)] == c for x, y, c in once["edges"])
-
-
-def test_interrupted_retention_changes_nothing(spark, scratch, monkeypatch):
-    tables, as_of = f"{scratch}/graph", 1_000_000
-    mentions = spark.createDataFrame([("a", as_of - 90_000), ("a", as_of), ("b", as_of - 90_000)], "keyword string, timestamp long")
-    vertices = spark.createDataFrame([("a", 2), ("b", 1)], "keyword string, count long")
-    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "keyword_x string, keyword_y string, count long")
-    write_snapshots({"mentions": mentions, "vertices": vertices, "edges": edges}, tables)
-
-    writer, written = type(mentions.write), []
-    parquet = writer.parquet
-
-    def stops_at_the_second(self, path, *args, **kwargs):
-        if written:
-            raise OSError("stopped")
-        written.append(path)
-        return parquet(self, path, *args, **kwargs)
-
-    monkeypatch.setattr(writer, "parquet", stops_at_the_second)
-    with pytest.raises(OSError):
-        RQ.run_retention(spark, tables, as_of)
-    monkeypatch.undo()
-    assert read_snapshot(spark, tables, part="mentions").count() == 3
-    RQ.run_retention(spark, tables, as_of)
-    assert [tuple(r) for r in read_snapshot(spark, tables, part="vertices").collect()] == [("a", 1)]
-    assert read_snapshot(spark, tables, part="edges").count() == 0
-
 
 def test_only_single_json_objects_are_posts(spark):
     post = '{"timestamp": 5, "title": "t"%s}'

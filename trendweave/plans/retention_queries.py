@@ -1,21 +1,19 @@
-"""Retention over the mention store, and the job that applies it to published tables."""
+"""Retention over the mention store, and the job that applies it to the running graph tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendweave.operators import retention as R
+from trendweave.operators.edges import batch_edges
 from trendweave.plans.graph_queries import PERIOD_END
 from trendweave.plans.inputs import Inputs
-from trendweave.session import checkpoint_dir
-from trendweave.sources.tables import current_version, read_snapshot, write_snapshots
+from trendweave.session import scratch_path
+from trendweave.streaming.graph_tables import GraphTables
 
 AS_OF = PERIOD_END
 
 
-GRAPH_TABLES = ("mentions", "vertices", "edges")
-
-
 def expired_mentions(spark: SparkSession, base: str, as_of: int = AS_OF,
                      hours: int = R.HOURS) -> DataFrame:
     """Stored mentions older than the retention cutoff."""
@@ -49,34 +47,14 @@ def prune_dead_edges(spark: SparkSession, base: str, as_of: int = AS_OF,
     return R.apply_retention(inp.store, inp.vertices, inp.edges, as_of, hours).edges
 
 
-def run_retention(spark: SparkSession, tables: str, as_of: int, hours: int = R.HOURS) -> None:
-    """Apply retention to the published ``mentions``, ``vertices`` and ``edges`` under ``tables``.
-
-    Reads the current version and commits a new one of all three tables at once,
-    so an interrupted run leaves the old version as it was, and a rerun with the
-    same ``as_of`` writes the same content again.
-    """
-    version = current_version(spark, tables)
-    mentions, vertices, edges = (read_snapshot(spark, tables, version, part) for part in GRAPH_TABLES)
-    kept = R.apply_retention(mentions, vertices, edges, as_of, hours)
-    write_snapshots(dict(zip(GRAPH_TABLES, (kept.mentions, kept.vertices, kept.edges), strict=True)), tables)
-
-
-def publish_graph_tables(spark: SparkSession, base: str, tables: str) -> None:
-    """Build the mention store, vertices and edges from the post topic and publish them."""
-    inp = Inputs(spark, base)
-    write_snapshots(dict(zip(GRAPH_TABLES, (inp.store, inp.vertices, inp.edges), strict=True)), tables)
-
-
 def apply_retention(spark: SparkSession, base: str, as_of: int = AS_OF,
                     hours: int = R.HOURS) -> DataFrame:
-    """Publish the graph tables in the checkpoint folder, retain, and return the vertices."""
-    import uuid
-
-    tables = f"{checkpoint_dir(spark).rstrip('/')}/retention-{uuid.uuid4().hex}"
-    publish_graph_tables(spark, base, tables)
-    run_retention(spark, tables, as_of, hours)
-    return read_snapshot(spark, tables, part="vertices")
+    """Fill the running graph tables from the topic, apply retention to them and return the vertices."""
+    inp = Inputs(spark, base)
+    tables = GraphTables(spark, scratch_path(spark, "retention"))
+    tables.add(0, inp.mention_rows, batch_edges(inp.pairs))
+    tables.retain(as_of, hours)
+    return tables.read("vertices")
 
 
 def continuous_ingest_with_hourly_retention(spark: SparkSession, base: str,
@@ -91,7 +69,6 @@ def continuous_ingest_with_hourly_retention(spark: SparkSession, base: str,
     from pyspark.sql import functions as F
 
     from trendweave.operators.continuous import continuous_retention
-    from trendweave.operators.edges import batch_edges
     from trendweave.plans.graph_queries import PERIOD_START
 
     inp = Inputs(spark, base)

@@ -1,7 +1,7 @@
 """Hourly streaming reports: keyword mentions under a 24-hour watermark, and posts per community.
 
 ``start_hourly_mentions`` keeps, per delivery batch, the greatest post time of
-its valid messages.  A batch's watermark is the greatest of those over all
+its valid messages (timestamps in milliseconds aside).  A batch's watermark is the greatest of those over all
 earlier batches minus the allowed lateness; a message below its batch's
 watermark is dropped, every other one is kept as (hour, keyword, link) facts
 in the batch's partition.  When the watermark passes the end of an hour, that
@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from trendweave.operators import approx as AP
 from trendweave.operators import keywords as K
 from trendweave.sources import messages as MSG
-from trendweave.streaming.ingest import _read, _write_partitions
+from trendweave.sources.tables import read_if_written
+from trendweave.streaming.ingest import write_partitions
 
 HOUR = 3600
 LATENESS = 86400
+# Greater timestamps are in milliseconds; they say nothing about how far the posts have come.
+MILLISECONDS_FROM = 100_000_000_000
 
 
 @dataclass(frozen=True)
@@ -55,12 +58,14 @@ def hourly_batch(batch: DataFrame, epoch_id: int, tables: HourlyTables, word_vec
     """Keep, record and emit one micro-batch; its partitions are keyed by ``epoch_id``."""
     spark = batch.sparkSession
     epoch = F.lit(epoch_id).cast("long")
+    batch = batch.withColumn("batch_id", F.coalesce("batch_id", epoch))
     valid = MSG.valid_posts(MSG.parse_messages(batch)).persist()
-    maxima = valid.groupBy("batch_id").agg(F.max("timestamp").alias("max_ts")).persist()
+    in_seconds = F.when(F.col("timestamp") < MILLISECONDS_FROM, F.col("timestamp"))
+    maxima = valid.groupBy("batch_id").agg(F.max(in_seconds).alias("max_ts")).persist()
     try:
         if maxima.isEmpty():
             return
-        before = _read(spark, tables.progress)
+        before = read_if_written(spark, tables.progress)
         prior = None
         if before is not None:
             prior = before.where(F.col("epoch") < epoch_id).select(F.max("max_ts")).first()[0]
@@ -75,21 +80,24 @@ def hourly_batch(batch: DataFrame, epoch_id: int, tables: HourlyTables, word_vec
         kept = rows.select(
             "batch_id", (F.floor(F.col("timestamp") / HOUR) * HOUR).cast("long")
             .alias("window_start"), F.explode("keywords").alias("keyword"), "link")
-        _write_partitions(kept.withColumn("epoch", epoch), tables.kept, "epoch")
-        _write_partitions(maxima.withColumn("epoch", epoch), tables.progress, "epoch")
+        write_partitions(kept.withColumn("epoch", epoch), tables.kept, "epoch")
+        write_partitions(maxima.withColumn("epoch", epoch), tables.progress, "epoch")
         newest = maxima.select(F.max("max_ts")).first()[0]
         old_mark = None if prior is None else prior - lateness
-        new_mark = max(v for v in [prior, newest] if v is not None) - lateness
+        known = [v for v in (prior, newest) if v is not None]
+        if not known:
+            return
+        new_mark = max(known) - lateness
         closing = F.col("window_start") + HOUR <= F.lit(new_mark)
         if old_mark is not None:
             closing = closing & (F.col("window_start") + HOUR > F.lit(old_mark))
-        kept_so_far = _read(spark, tables.kept)
+        kept_so_far = read_if_written(spark, tables.kept)
         if kept_so_far is None:  # no keyword in any message yet
             return
         done = (kept_so_far.where(closing)
                 .groupBy("window_start", "keyword").agg(F.count_distinct("link").alias("posts"))
                 .withColumn("epoch", epoch))
-        _write_partitions(done, tables.emitted, "epoch")
+        write_partitions(done, tables.emitted, "epoch")
     finally:
         maxima.unpersist()
         valid.unpersist()
@@ -131,7 +139,7 @@ class SketchTables:
 
 
 def _write_updates(df: DataFrame, epoch_id: int, tables: SketchTables) -> None:
-    _write_partitions(df.withColumn("epoch", F.lit(epoch_id).cast("long")), tables.updates,
+    write_partitions(df.withColumn("epoch", F.lit(epoch_id).cast("long")), tables.updates,
                       "epoch")
 
 
