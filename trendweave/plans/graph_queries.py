@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendweave.operators import analytics as A
 from trendweave.operators import edges as E
 from trendweave.operators import mentions as M
+from trendweave.operators import similarity as SIM
 from trendweave.operators import topgraph as TG
 from trendweave.plans.inputs import Inputs
 from trendweave.session import scratch_path, scratch_table
@@ -121,6 +122,11 @@ def edge_weight_excess(spark: SparkSession, base: str) -> DataFrame:
     return A.edge_excess(inp.edges, inp.vertices)
 
 
+def similar_communities(spark: SparkSession, base: str) -> DataFrame:
+    """For each community the ten others that mention the most similar keywords."""
+    return SIM.similar_communities(Inputs(spark, base).store)
+
+
 def top_neighbors_per_keyword(spark: SparkSession, base: str) -> DataFrame:
     """Each keyword's ten strongest co-occurring keywords."""
     return A.top_neighbors(E.edge_counts_per_batch(E.keyword_pairs(Inputs(spark, base).titled)))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendweave.functions.sequence import number_rows
 from trendweave.operators import site as ST
+from trendweave.operators import takedown as TD
+from trendweave.operators.edges import edge_counts_per_post
+from trendweave.plans.inputs import Inputs
 from trendweave.session import scratch_path, scratch_table
-from trendweave.sources.tables import read_table
+from trendweave.sources.tables import current_version, read_snapshot, read_table, write_snapshots
 
 
 def shape_submissions(spark: SparkSession, base: str, site_url: str = ST.SITE_URL) -> DataFrame:
@@ -53,6 +57,33 @@ def fetch_and_publish_posts(spark: SparkSession, base: str,
     return numbered
 
 
+def remove_taken_down_posts(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """Publish the graph of all polled posts, take out those removed since, and return the mentions.
+
+    ``tables`` is where mentions, vertices and edges are published, by default a
+    new folder under the checkpoint folder.
+    """
+    tables = tables or scratch_path(spark, "site-graph")
+    published = fetch_and_publish_posts(spark, base)
+    messages = published.select(F.col("seq").alias("message_id"), F.lit(0).cast("long").alias("batch_id"),
+                                F.lit(None).cast("timestamp").alias("arrived_at"), "value")
+    inp = Inputs(spark, base, messages)
+    write_snapshots({"mentions": inp.store, "vertices": inp.vertices, "edges": edge_counts_per_post(inp.pairs)}, tables)
+    submissions = read_table(spark, base, "submissions")
+    polls = submissions.join(TD.taken_down(submissions), "post_id", "left_semi").select("poll_id")
+    removed = scratch_table(published.join(polls, "poll_id", "left_semi").select(F.col("seq").alias("message_id")), "taken-down")
+    take_down(spark, tables, inp.mention_rows, inp.pairs, removed)
+    return read_snapshot(spark, tables, part="mentions")
+
+
+def take_down(spark: SparkSession, tables: str, mention_rows: DataFrame, pairs: DataFrame, removed: DataFrame) -> None:
+    """Publish a new version of the graph under ``tables`` without the ``removed`` messages."""
+    version = current_version(spark, tables)
+    graph = {part: read_snapshot(spark, tables, version, part) for part in ("mentions", "vertices", "edges")}
+    graph = TD.without_messages(graph, mention_rows, pairs, removed)
+    write_snapshots(graph, tables)
+
+
 def publish_posts(messages: DataFrame, path: str) -> None:
     """Write the messages as a folder of JSON lines, in ``seq`` order within each file."""
     messages.sortWithinPartitions("seq").select("value").write.text(path)
