@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from trendweave.llm.common import bound_batches
 from trendweave.llm.texthash import from_planes, planes
 
 CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-RUN_CHARS = 2 << 20
+RUN_CHARS = 1 << 20
 TOKENISED_AT_ONCE = 4096
 LINK_ROWS = 256
 BLANK = "▁"
@@ -231,7 +230,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``counts`` comes to the driver and goes to all tasks; its size is bounded by the vocabularies.
     """
-    table: pd.DataFrame = counts.select(F.shiftleft(F.col("a").cast("long"), 32).bitwiseOR(F.col("b").cast("long")).alias("link"), "n", "best").toPandas().sort_values("link")
+    table = counts.select(F.shiftleft(F.col("a").cast("long"), 32).bitwiseOR(F.col("b").cast("long")).alias("link"), "n", "best").toPandas().sort_values("link")
     shared = aligned.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in table))
     others = [c for c in aligned.columns if c != "links"]
 
