@@ -9,7 +9,7 @@ ships at most ``sample`` rows from each map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.functions.posts_json import posts_to_json
@@ -53,15 +53,15 @@ def keyword_sample_posts(store: DataFrame, sample: int = SAMPLE) -> DataFrame:
             .select("keyword", F.size("posts").cast("int").alias("n_posts"), "posts"))
 
 
+def _mean_sentiment(posts: Column) -> Column:
+    """Mean sentiment of an array of sample posts; unknown ones do not count."""
+    known = F.filter(F.transform(posts, lambda p: p["sentiment"]), lambda x: x.isNotNull())
+    return F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, x: total + x), F.size(known))
+
+
 def sample_sentiment_mean(samples: DataFrame) -> DataFrame:
     """Mean sentiment of each keyword's sample posts, as the top graph shows it."""
-    return samples.select("keyword", F.aggregate(
-        F.transform("posts", lambda p: p["sentiment"]), F.struct(
-            F.lit(0.0).alias("s"), F.lit(0).alias("n")),
-        lambda acc, x: F.struct(
-            (acc["s"] + F.coalesce(x, F.lit(0.0))).alias("s"),
-            (acc["n"] + F.when(x.isNull(), 0).otherwise(1)).alias("n")),
-        lambda acc: F.try_divide(acc["s"], acc["n"])).alias("sentiment"))
+    return samples.select("keyword", _mean_sentiment(F.col("posts")).alias("sentiment"))
 
 
 def sample_sentiment_fifths(samples: DataFrame, divisor: float = EXPANSION_DIVISOR) -> DataFrame:
@@ -90,8 +90,9 @@ def top_graph(vertices: DataFrame, edges: DataFrame, store: DataFrame, n: int =
     top = checkpointed(top_keywords(vertices, n))
     samples = keyword_sample_posts(store.join(bounded(top.select("keyword"), n), "keyword",
                                               "left_semi"), sample)
-    profile = samples.join(sample_sentiment_mean(samples), "keyword").select(
-        "keyword", "sentiment", posts_to_json(F.col("posts")).alias("metadata"))
+    # At most n rows, which two joins read.
+    profile = bounded(checkpointed(samples.select(
+        "keyword", _mean_sentiment(F.col("posts")).alias("sentiment"), posts_to_json(F.col("posts")).alias("metadata"))), n)
     px = profile.select(F.col("keyword").alias("keyword_x"), F.col("sentiment").alias("sentiment_x"),
                         F.col("metadata").alias("keyword_x_metadata"))
     py = profile.select(F.col("keyword").alias("keyword_y"), F.col("sentiment").alias("sentiment_y"),

@@ -10,33 +10,33 @@ from trendweave.plans.inputs import Inputs
 
 
 def _nodes(inp: Inputs) -> DataFrame:
-    return inp.vertices.select(F.col("keyword").alias("node"))
+    return inp.keyword_sets.select(F.explode("keywords").alias("node")).distinct()
 
 
 def keyword_pagerank(spark: SparkSession, base: str) -> DataFrame:
     """Weighted PageRank of every keyword in the edge list (damping 0.85), ranks summing to 1."""
-    return GA.pagerank(Inputs(spark, base).edges)
+    return GA.pagerank(Inputs(spark, base).title_edges)
 
 
 def keyword_components(spark: SparkSession, base: str) -> DataFrame:
     """Connected components of the undirected keyword graph, named by their smallest keyword."""
     inp = Inputs(spark, base)
-    return GA.connected_components(_nodes(inp), inp.edges)
+    return GA.connected_components(_nodes(inp), inp.title_edges)
 
 
 def keyword_label_propagation(spark: SparkSession, base: str) -> DataFrame:
     """Keyword communities after five synchronous rounds of weighted label propagation."""
     inp = Inputs(spark, base)
-    return GA.label_propagation(_nodes(inp), inp.edges)
+    return GA.label_propagation(_nodes(inp), inp.title_edges)
 
 
 def keyword_triangles(spark: SparkSession, base: str) -> DataFrame:
     """Degree, triangle count and clustering coefficient of every keyword."""
     inp = Inputs(spark, base)
-    return GA.triangles(_nodes(inp), inp.edges)
+    return GA.triangles(_nodes(inp), inp.title_edges)
 
 
 def keyword_core_numbers(spark: SparkSession, base: str) -> DataFrame:
     """Core number of every keyword in the undirected co-occurrence graph."""
     inp = Inputs(spark, base)
-    return GA.core_numbers(_nodes(inp), inp.edges)
+    return GA.core_numbers(_nodes(inp), inp.title_edges)

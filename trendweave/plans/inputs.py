@@ -99,6 +99,16 @@ class Inputs:
     def edges(self) -> DataFrame:
         return E.edge_counts_per_batch(self.pairs)
 
+    @cached_property
+    def keyword_sets(self) -> DataFrame:
+        """The keywords of every post, written once, for queries over the graph's shape that never read comments."""
+        return scratch_table(self.titled.select("message_id", "batch_id", "link", "keywords"), "keyword-sets")
+
+    @cached_property
+    def title_edges(self) -> DataFrame:
+        """The edges, written once, for queries that walk them repeatedly."""
+        return scratch_table(E.edge_counts_per_batch(E.keyword_pairs(self.keyword_sets)), "edges")
+
     @cached_property
     def samples(self) -> DataFrame:
         return TG.keyword_sample_posts(self.store)
