@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from trendweave.llm.common import bound_batches
 from trendweave.llm.texthash import from_planes, planes
 
 CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-RUN_CHARS = 1 << 20
+RUN_CHARS = 3 << 19
 TOKENISED_AT_ONCE = 4096
 LINK_ROWS = 256
 BLANK = "▁"
@@ -88,10 +89,21 @@ class _Side:
         for at in range(0, len(parts), TOKENISED_AT_ONCE):
             some = parts[at:at + TOKENISED_AT_ONCE]
             found = self.tokenizer.encode(some)
-            counts += map(len, found)
-            exact += [b"".join(map(self.tokenizer.bytes.__getitem__, x)) == f" {part}".encode() for x, part in zip(found, some, strict=True)]
-            ids.append(np.fromiter((i for x in found for i in x), np.int32))
-        return np.concatenate([np.zeros(0, np.int32), *ids]), np.array(counts, np.int64), np.array(exact, bool)
+            n = np.fromiter(map(len, found), np.int64)
+            flat = list(chain.from_iterable(found))
+            ids.append(np.array(flat, np.int32))
+            counts.append(n)
+            exact.append(self._exact(some, found, flat, ids[-1], n))
+        return np.concatenate([np.zeros(0, np.int32), *ids]), np.concatenate([np.zeros(0, np.int64), *counts]), np.concatenate([np.zeros(0, bool), *exact])
+
+    def _exact(self, parts: list[str], found: list[list[int]], flat: list[int], ids: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Which parts are given back; all are if the bytes are the same in a row and end at the same places."""
+        token_bytes = self.tokenizer.bytes
+        if b"".join(map(token_bytes.__getitem__, flat)) == (" " + " ".join(parts)).encode():
+            ends = np.r_[0, np.cumsum(self.lengths[ids])][np.cumsum(n)]
+            if np.array_equal(ends, np.cumsum([len(p.encode()) + 1 for p in parts])):
+                return np.ones(len(parts), bool)
+        return np.array([b"".join(map(token_bytes.__getitem__, x)) == f" {part}".encode() for x, part in zip(found, parts, strict=True)], bool)
 
 
 @lru_cache(1)
