@@ -10,6 +10,8 @@ from trendweave.operators import keywords as K
 from trendweave.operators import mentions as M
 from trendweave.operators import sentiment as S
 from trendweave.operators.edges import batch_edges
+from trendweave.operators.full_sentiment import full_comment_sentiment
+from trendweave.operators.search import search_posts as search
 from trendweave.plans.inputs import Inputs
 from trendweave.session import scratch_path
 from trendweave.sources import messages as MSG
@@ -69,6 +71,19 @@ def post_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return S.post_sentiment(inp.valid, inp.lexicon)
 
 
+def full_rule_comment_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Score in [-1, 1] of every comment as typed: capitals, emoticons, idioms, boosters, negation and marks count."""
+    inp = Inputs(spark, base)
+    return full_comment_sentiment(inp.table("typed_comments"), inp.table("sentiment_terms"))
+
+
+def search_posts(spark: SparkSession, base: str) -> DataFrame:
+    """The ten posts whose title and text fit each search request best, from latest deliveries."""
+    inp = Inputs(spark, base)
+    latest = A.latest_deliveries(inp.valid).select("message_id")
+    return search(inp.valid.join(latest, "message_id", "left_semi"), inp.ui_requests.where("action = 'search'"))
+
+
 def latest_post_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """The latest delivery of each post (by link) with delivery counts."""
     return A.latest_deliveries(Inputs(spark, base).valid).drop("subreddit")
