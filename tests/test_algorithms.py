@@ -125,6 +125,30 @@ def test_hop_distances(spark, graph):
     assert got == want
 
 
+def test_hop_distances_of_many_roots_with_limits(spark):
+    """More roots than one row holds, on a directed ring with a hub that leads to every fifth keyword."""
+    n = 150
+    out = {i: [(i + 1) % n] + [0] * (i % 7 == 3) for i in range(n)}
+    out[0] += range(5, n, 5)
+    limit = {r: None if r % 5 == 0 else r % 5 - 1 for r in range(n)}
+    edges = spark.createDataFrame([(str(x), str(y), 1) for x in out for y in out[x]], "keyword_x string, keyword_y string, count long")
+    roots = spark.createDataFrame([(str(r), d) for r, d in limit.items()] + [("1", -1), ("gone", 9), ("2", 0)], "root string, max_depth int")
+    want = {("gone", "gone"): 0}
+    for r, most in limit.items():
+        seen, queue = {r: 0}, deque([r])
+        while queue:
+            u = queue.popleft()
+            for v in out[u] if most is None or seen[u] < most else ():
+                if v not in seen:
+                    seen[v] = seen[u] + 1
+                    queue.append(v)
+        want.update({(str(r), str(k)): d for k, d in seen.items()})
+    rows = T.hop_distances(edges, roots).collect()
+    assert len(rows) == len(want) and {(r.root, r.keyword): r.distance for r in rows} == want
+    assert T.hop_distances(edges, roots.limit(0)).count() == 0
+    assert T.hop_distances(edges.limit(0), roots).count() == n + 1
+
+
 def test_number_rows_and_published_posts_round_trip(spark, scratch):
     from trendweave.functions.sequence import number_rows
     from trendweave.plans import site_queries as SQ
