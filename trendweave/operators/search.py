@@ -32,12 +32,14 @@ def search_posts(posts: DataFrame, requests: DataFrame, best: int = BEST) -> Dat
     asked = requests.select("request_id", F.array_sort(F.array_distinct(keyword_tokens(F.col("term")))).alias("words")) \
         .where("size(words) > 0").select("request_id", F.concat_ws(" ", "words").alias("query"))
     query_words = asked.select("query").distinct().select("query", F.explode(F.split("query", " ")).alias("word"))
-    found = (posts.select("link", "length", F.explode("words").alias("word")).join(query_words.select("word").distinct(), "word")
+    # Written first, so that Spark knows their size and leaves the posts' words in place while these are few.
+    wanted = scratch_table(query_words.select("word").distinct(), "wanted-words")
+    found = (posts.select("link", "length", F.explode("words").alias("word")).join(wanted, "word")
              .repartition("link").groupBy("link", "word").agg(F.count("*").alias("times"), F.first("length").alias("length")))
     found = scratch_table(found, "found-words")
     having = found.groupBy("word").agg(F.count("*").alias("n"))
     rarity = F.log(1 + (total.posts - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighted = query_words.join(having, "word").select("query", "word", rarity.alias("rarity"))
+    weighted = scratch_table(query_words.join(having, "word").select("query", "word", rarity.alias("rarity")), "weighted-words")
     slowed = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(total.length))
     part = F.col("rarity") * (SATURATION + 1) * F.col("times") / (F.col("times") + slowed)
     scored = (found.repartition("link").join(weighted, "word").groupBy("link", "query")
