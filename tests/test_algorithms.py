@@ -48,6 +48,21 @@ def test_components(graph):
     assert got == want
 
 
+def test_a_long_chain_is_one_component_after_few_rounds(spark, monkeypatch):
+    length, rounds = 10_000, []
+    keep = GA.checkpointed
+    monkeypatch.setattr(GA, "checkpointed", lambda df: rounds.append(1) or keep(df))
+    # Neighbours on the chain have unrelated numbers; 7919 and the length have no common factor.
+    place = lambda step: (F.col("id") + step) * 7919 % length
+    edges = spark.range(length - 1).select(place(0).alias("keyword_x"), place(1).alias("keyword_y"))
+    odd = spark.createDataFrame([(-5, -5), (-7, -6), (-6, -7), (None, 3), (-7, -6)], "keyword_x long, keyword_y long")
+    nodes = spark.range(length).union(spark.createDataFrame([(-5,), (-6,), (-7,)], "id long")).toDF("node")
+    got = {(r.component, r.size): r["count"] for r in
+           GA.connected_components(nodes, edges.union(odd)).groupBy("component", "size").count().collect()}
+    assert got == {(0, length): length, (-5, 1): 1, (-7, 2): 2}
+    assert len(rounds) <= 20
+
+
 def test_triangles_and_cores(graph):
     adj = graph["adj"]
     got = {r.keyword: r for r in GA.triangles(graph["nodes"], graph["edges"]).collect()}

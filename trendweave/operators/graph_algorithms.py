@@ -80,24 +80,43 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_T
     return ranks.select(F.col("node").alias("keyword"), (F.col("rank") / total).alias("rank"))
 
 
+def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
+    """The distinct links of two columns as ``node`` and a smaller ``label``."""
+    return links.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("label")).distinct()
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    least = links.groupBy("node").agg(F.min("label").alias("least")).withColumnRenamed("node", "label")
+    return (links.join(least, "label", "left")
+            .select("node", F.coalesce("least", "label").alias("label")).distinct())
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("node").agg(F.min("label").alias("least"))
+    return (links.join(least, "node").select(F.explode(F.array("node", "label")).alias("node"), F.col("least").alias("label"))
+            .where("node != label").distinct())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node's component, named by its smallest member, and the component's size.
 
-    Labels spread as minima over neighbours until nothing changes; the number
-    of rounds is bounded by the graph's diameter.
+    Links are contracted into stars: every round moves the far ends of each
+    node's links to its smallest neighbour, which about halves the length of
+    any path, until each node hangs on the smallest member of its component.
+    A chain of n nodes takes about log2(n) rounds.
     """
-    adj = _checkpoint(undirected(edges).repartition("src"))
-    labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
+    links, before = _checkpoint(_downward(edges, "keyword_x", "keyword_y")), None
     while True:
-        offers = (labels.join(adj, F.col("node") == F.col("src"))
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
-        new = (labels.join(offers, "node", "left")
-               .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                       (F.col("_offer") < F.col("label")).alias("_changed")))
-        new = _checkpoint(new)
-        labels = new.select("node", "label")
-        if new.where(F.col("_changed")).isEmpty():
+        # Rows are distinct, so their number and the parity of their hashes tell whether any changed.
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "label")), F.bit_xor(F.xxhash64("label", "node"))).first()
+        if state == before:
             break
+        before = state
+        links = _checkpoint(_link_smaller(_link_larger(links)))
+    labels = nodes.join(links, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("keyword"), F.col("label").alias("component"), "size")
