@@ -91,8 +91,8 @@ def _described(found: DataFrame) -> DataFrame:
         (F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("double").alias("quoted"))
 
 
-def labelled_by_rule(found: DataFrame) -> DataFrame:
-    """Findings whose nature is plain from their form, with ``label`` 1 or 0; the others are left out.
+def _label_by_rule() -> Column:
+    """1 or 0 for a finding whose nature is plain from its form, null for any other.
 
     A mixed string that is assigned to a named credential is a secret.  A plain
     number and a string that is mostly dictionary words are not, unless they are
@@ -100,7 +100,12 @@ def labelled_by_rule(found: DataFrame) -> DataFrame:
     """
     plain = ((F.col("digits") == 1) | (F.col("dictionary") > 0.6)) & (F.col("password") == 0)
     sure = (F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("digits") < 1) & (F.col("changes") > 0.1) & (F.col("reference") == 0)
-    return found.withColumn("label", F.when(plain, 0.0).when(sure, 1.0)).where("label is not null")
+    return F.when(plain, 0.0).when(sure, 1.0)
+
+
+def labelled_by_rule(found: DataFrame) -> DataFrame:
+    """The findings that are plain cases, with ``label`` 1 or 0; the others are left out."""
+    return found.withColumn("label", _label_by_rule()).where("label is not null")
 
 
 def made_up_findings(spark: SparkSession, seed: int, count: int) -> DataFrame:
@@ -129,7 +134,7 @@ def scan(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     ``findings`` are labelled examples: ``text`` around a ``candidate``, with
     ``label`` 1 for a secret and 0 for none.  Without them, the documents' own
     plain cases and made-up ones serve.  If the examples hold only one label, a finding counts as
-    a secret if a rule for plain cases says so.  Null and empty texts have no
+    a secret if a rule for plain cases says so, and any other is returned with score 0.  Null and empty texts have no
     candidates.  Other columns are ignored.
     """
     found = scratch_table(_described(scratch_table(candidates(docs), "candidates")), "findings")
@@ -144,8 +149,7 @@ def scan(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
             examples.select("doc_id", "candidate", F.col("label").cast("double").alias("label")), ["doc_id", "candidate"])
     model = train(scratch_table(labelled, "labelled-findings"))
     if model is None:
-        plain = labelled_by_rule(found)
-        scored = plain.withColumn("score", F.col("label"))
+        scored = found.withColumn("score", F.coalesce(_label_by_rule(), F.lit(0.0)))
     else:
         scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)) \
             .withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
