@@ -7,8 +7,8 @@ bound.  A search compares the queries with the codes and computes exact inner
 products only for vectors whose upper bound reaches the k-th best lower bound.
 
 Vectors and queries are packed into blocks of bounded size by a hash of the id;
-every block of queries meets every block of vectors, and each meeting returns
-its best ``k`` per query.
+every block of queries meets every block of vectors, each meeting in a place of
+its own, and returns its best ``k`` per query.
 """
 
 from __future__ import annotations
@@ -22,9 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendweave.llm.common import bound_batches
+
 NEIGHBOURS = 20
-VECTORS_PER_BLOCK = 16384
+VECTORS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 4096
+# Meetings are dealt to twice as many tasks as there are meetings, up to this number.
+MOST_TASKS = 20_000
 # Deviations of the estimate that the error bound allows for.
 BOUND_DEVIATIONS = 2.6
 
@@ -67,10 +71,9 @@ def _encode(turn: np.ndarray):
     return encode
 
 
-def code_index(vectors: DataFrame, turn: np.ndarray, rows: int) -> DataFrame:
+def code_index(vectors: DataFrame, turn: np.ndarray, blocks: int) -> DataFrame:
     """The usable ``vectors`` as packed blocks of one-bit codes."""
-    count = max(1, math.ceil(rows / VECTORS_PER_BLOCK))
-    return vectors.withColumn("block", _block(count)).groupBy("block").applyInPandas(
+    return vectors.withColumn("block", _block(blocks)).groupBy("block").applyInPandas(
         _encode(turn), "block int, ids binary, vectors binary, codes binary, lengths binary, cosines binary")
 
 
@@ -120,14 +123,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     ``vec_id``; with fewer than ``k`` others all are returned.  Rows that share
     an id never find each other.
     """
+    bound_batches(vectors.sparkSession)
     rows = usable(vectors)
     numbers = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_query).alias("q"), F.max(F.size("embedding")).alias("size")).first()
     turn = rotation(numbers.size or 1)
-    query_blocks = max(1, math.ceil(numbers.q / QUERIES_PER_BLOCK))
+    blocks, query_blocks = (max(1, math.ceil(n / size)) for n, size in ((numbers.n, VECTORS_PER_BLOCK), (numbers.q, QUERIES_PER_BLOCK)))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    # A stated number of partitions keeps the meetings apart, however few bytes they have.
+    spread = lambda side: side.repartition(min(MOST_TASKS, 2 * blocks * query_blocks), "block", "query_block")
     queries = (rows.where(is_query).withColumn("query_block", _block(query_blocks)).groupBy("query_block")
                .applyInPandas(_pack, "query_block int, query_ids binary, queries binary"))
-    meetings = (code_index(rows, turn, numbers.n)
-                .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).join(queries, "query_block"))
+    meetings = spread(code_index(rows, turn, blocks).withColumn("query_block", every(query_blocks))).join(
+        spread(queries.withColumn("block", every(blocks))), ["block", "query_block"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (meetings.mapInArrow(_search(turn, k), "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
