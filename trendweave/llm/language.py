@@ -15,13 +15,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendweave.llm.common import broadcast_if_small
+from trendweave.session import scratch_table
+
 BUCKETS = 1 << 14
 GRAMS = 3
-# The classifier is fitted on about this many texts of each language, drawn by a hash; counts cover all.
-TEXTS_PER_LANGUAGE = 1000
+# The classifier is fitted on at most this many different texts of each language and of all
+# languages together, drawn by a hash; counts cover all texts.
+TEXTS_PER_LANGUAGE, TRAINING_TEXTS = 1000, 50_000
+# It tells apart the most frequent languages, at most this many.
 MAX_LANGUAGES = 500
 EPOCHS, BATCH = 6, 32
 RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 0.002, 0.001
@@ -92,8 +97,26 @@ def _shares(rows: pd.Series) -> list[bytes]:
 
 
 def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The n-gram counts of each drawn text, once for all its copies in the task."""
+    seen: set[tuple[str, int]] = set()
     for rows in batches:
-        yield pd.DataFrame({"lang": rows["lang"], "counts": _shares(rows["text"])})
+        new = []
+        for i, drawn in enumerate(zip(rows["lang"], rows["key"], strict=True)):
+            if drawn not in seen:
+                seen.add(drawn)
+                new.append(i)
+        rows = rows.iloc[new]
+        yield pd.DataFrame({"lang": rows["lang"], "key": rows["key"], "counts": _shares(rows["text"])})
+
+
+def _draw(rows: DataFrame, languages: DataFrame, texts: int) -> DataFrame:
+    """``lang, key, counts`` for ``texts`` different texts of each of the ``languages``, or all if there are fewer."""
+    order = Window.partitionBy("lang").orderBy("key")
+    keyed = rows.withColumn("key", F.xxhash64("text")).join(F.broadcast(languages.select("lang")), "lang")
+    drawn = (keyed.select("lang", "key").distinct().withColumn("place", F.row_number().over(order))
+             .where(F.col("place") <= texts).drop("place"))
+    return (keyed.join(broadcast_if_small(scratch_table(drawn, "training-texts")), ["lang", "key"]).select("lang", "key", "text")
+            .mapInPandas(_sampled, "lang string, key long, counts binary").dropDuplicates(["lang", "key"]))
 
 
 # A text's features: its buckets in order and their values.
@@ -137,23 +160,25 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
-    """A model from all rows of ``labelled`` with a non-null ``text`` and ``lang``; None with fewer than two."""
+    """A model from all rows of ``labelled`` with a non-null ``text`` and ``lang``; None with fewer than two.
+
+    With more than ``MAX_LANGUAGES`` values of ``lang`` it knows the most frequent
+    ones, ties in alphabetical order.
+    """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")) \
         .where("text is not null and lang is not null")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if sum(counts.values()) < 2:
+    counts = scratch_table(rows.groupBy("lang").count(), "language-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    if total < 2:
         return None
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    languages = sorted(counts)
+    frequent = scratch_table(counts.orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES), "languages")
+    languages = sorted(r.lang for r in frequent.collect())
     seen = np.zeros(BUCKETS)
     for r in rows.select("text").mapInArrow(_frequencies, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("n")).collect():
         seen[r.bucket] = r.n
-    rarity = np.log((1 + sum(counts.values())) / (1 + seen)).astype(np.float32) + 1
+    rarity = np.log((1 + total) / (1 + seen)).astype(np.float32) + 1
 
-    parts = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, TEXTS_PER_LANGUAGE / counts[lang])))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.get(F.array(parts), F.lit(0))[F.col("lang")] * (1 << 20)
-    sample = rows.where(drawn).mapInPandas(_sampled, "lang string, counts binary").toPandas().sort_values(["lang", "counts"])
+    sample = _draw(rows, frequent, min(TEXTS_PER_LANGUAGE, TRAINING_TEXTS // len(languages))).toPandas().sort_values(["lang", "key"])
     texts = []
     for counts_of in sample["counts"]:
         there, n = np.frombuffer(counts_of, np.int32).reshape(2, -1)
