@@ -70,7 +70,7 @@ def test_near_copies_match_enumeration(table, monkeypatch, first_partners):
     for _ in rows:
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])
-    got = {r.doc_id: tuple(r)[1:] for r in near_copy_groups(table(rows)).collect()}
+    got = {r.doc_id: tuple(r)[1:4] for r in near_copy_groups(table(rows)).collect()}
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in rows}
 
 

@@ -270,7 +270,7 @@ def _groups(links: DataFrame) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
+    """``doc_id, n_shingles, component_id, kept, text_key`` for each row of ``docs``.
 
     Words are runs without ASCII white space, A-Z lower-cased.  ``component_id``
     is the smallest ``doc_id`` that links reach, and ``kept`` marks that
@@ -310,8 +310,9 @@ def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
 
     named = (classes.select("set_key", "node").join(groups, "node", "left").withColumn("first", F.coalesce("group", "node"))
              .join(merged, "first", "left").select("set_key", F.coalesce("last", "first").alias("component_id")))
-    return (features.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles",
+    return (features.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left")
+            .select("doc_id", "text_key", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
                     .otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+            .select("doc_id", "n_shingles", "component_id",
+                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_key"))

@@ -94,7 +94,7 @@ def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
 
 def near_copy_documents(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies of each document, and whether the document stands for it."""
-    return near_copies.near_copy_groups(read_table(spark, base, "documents"))
+    return near_copies.near_copy_groups(read_table(spark, base, "documents")).drop("text_key")
 
 
 def judged_pages(spark: SparkSession, base: str) -> DataFrame:
