@@ -75,6 +75,21 @@ def test_keywords_and_sentiment(case):
         assert math.isclose(g.sentiment, p["sentiment"], abs_tol=1e-9)
 
 
+def test_vectors_are_never_shuffled_with_the_titles(spark):
+    # Made-up posts; the optimiser is told to broadcast nothing by itself.
+    posts = spark.createDataFrame([(1, "cat dog the", 7), (2, "dog", 8), (3, "unknown", 9), (4, None, 9)], "message_id long, title string, karma int")
+    vectors = spark.createDataFrame([("cat", [1.0, 0.0]), ("dog", [0.9, 0.1]), ("the", [0.0, 1.0])], "token string, vector array<double>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = K.title_keywords(posts, vectors, spark.createDataFrame([("the",)], "token string"), keep=("karma",))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(message_id") == 1
+        assert {tuple(r) for r in found.selectExpr("message_id", "karma", "concat_ws(' ', keywords)").collect()} == {(1, 7, "dog cat"), (2, 8, "dog")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_store_vertices_edges(case):
     inp = case["inp"]
     store, vertices, edges = store_and_edges(case["posts"])

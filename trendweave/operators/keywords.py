@@ -7,12 +7,13 @@ to the title's embedding.
 
 Vectors are spread into one double column per component before the join, so
 the embedding sum, the norms and the cosines are plain column arithmetic and
-aggregates that Spark compiles with whole-stage code generation.  Token rows
-are hash-partitioned by message once; the embedding aggregate, the candidate
-scores and the per-message ranking then run without further shuffles.  The
-vector table joins by token: Spark broadcasts it while it is small and uses a
-shuffle join (with AQE skew splitting for a hot token) for a larger
-vocabulary.
+aggregates that Spark compiles with whole-stage code generation.  Titles are
+hash-partitioned by message once; the embedding aggregate, the candidate
+scores and the per-message ranking then run without further shuffles, and only
+one row per title carries vector columns.  The vector table joins by token: it
+is broadcast up to ``BROADCAST_BYTES``, whatever size the optimiser expects, for
+otherwise every token would take its vector through a shuffle.  A larger
+vocabulary uses a shuffle join (with AQE skew splitting for a hot token).
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from trendweave.functions.text import keyword_tokens
 
 TOP_N = 5
 MIN_SCORE = 0.35
+# A vector table of up to this size, spread into columns, is sent to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 def vector_dimension(word_vectors: DataFrame) -> int:
@@ -50,28 +53,35 @@ def spread_vectors(word_vectors: DataFrame, dim: int) -> DataFrame:
     return spread.withColumn("_norm", F.sqrt(_dot(cols, cols)))
 
 
-def title_tokens(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
-                 dim: int) -> DataFrame:
-    """One row per title token occurrence with its vector columns (NULL if unknown)
-    and a stop-word flag, hash-partitioned by ``message_id``.
+def vector_lookup(word_vectors: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The spread vector table, the number of components, and whether it is small enough for a broadcast."""
+    dim, tokens, text = word_vectors.select(
+        F.max(F.size("vector")), F.count("token"), F.sum(F.octet_length("token"))).first()
+    dim = int(dim or 0)
+    return spread_vectors(word_vectors, dim), dim, (text or 0) + 8 * tokens * (dim + 4) <= BROADCAST_BYTES
+
+
+def _hinted(lookup: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(lookup) if small else lookup
+
+
+def title_tokens(posts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per title token occurrence with its vector columns (NULL if unknown), hash-partitioned by ``message_id``.
 
     Only (message_id, token) pairs cross the shuffle; the vector lookup happens
     after it, so the vectors are never shuffled while the table is broadcast.
     """
-    stops = stop_words.select("token", F.lit(True).alias("is_stop")).distinct()
     return (posts.select("message_id", F.explode(keyword_tokens(F.col("title"))).alias("token"))
-            .repartition("message_id")
-            .join(spread_vectors(word_vectors, dim), "token", "left")
-            .join(stops, "token", "left"))
+            .repartition("message_id").join(lookup, "token", "left"))
 
 
-def title_embeddings(tokens: DataFrame, dim: int) -> DataFrame:
+def title_embeddings(tokens: DataFrame, dim: int, keys: tuple[str, ...] = ("message_id",)) -> DataFrame:
     """Per message with tokens: ``n_tokens`` with a vector and the mean vector's components."""
     comps = _components(dim)
-    agg = tokens.groupBy("message_id").agg(
+    agg = tokens.groupBy(*keys).agg(
         F.count("_v0").alias("n_tokens"), *[F.sum(c).alias(c) for c in comps])
     n = F.col("n_tokens")
-    return agg.select("message_id", n.cast("int").alias("n_tokens"),
+    return agg.select(*keys, n.cast("int").alias("n_tokens"),
                       *[F.when(n > 0, F.col(c) / n).alias(c) for c in comps])
 
 
@@ -92,41 +102,43 @@ def keyword_candidates(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def embed_titles(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each post's title embedding: the mean vector of its tokens that have one."""
-    dim = vector_dimension(word_vectors)
-    emb = title_embeddings(title_tokens(posts, word_vectors, stop_words, dim), dim)
+    lookup, dim, small = vector_lookup(word_vectors)
+    emb = title_embeddings(title_tokens(posts, _hinted(lookup, small)), dim)
     return (posts.select("message_id").join(emb, "message_id", "left")
             .select("message_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
                     _embedding_array(dim).alias("embedding")))
 
 
 def title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
-                   top_n: int = TOP_N, min_score: float = MIN_SCORE) -> DataFrame:
-    """``message_id`` and ``keywords`` for posts with at least one title token.
+                   top_n: int = TOP_N, min_score: float = MIN_SCORE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``message_id``, the ``keep`` columns of ``posts`` and ``keywords``, for posts that have keywords.
 
     Candidates are distinct non-stop tokens with a vector, scored by cosine to
     the title embedding, ranked by score then token; the first ``top_n`` are
     kept if they score above ``min_score``.  The result stays partitioned by
-    ``message_id``.
+    ``message_id``.  Each message must have a ``message_id`` of its own.
     """
-    dim = vector_dimension(word_vectors)
+    lookup, dim, small = vector_lookup(word_vectors)
     comps = _components(dim)
-    tokens = title_tokens(posts, word_vectors, stop_words, dim)
-    emb = title_embeddings(tokens, dim).select(
-        "message_id", *[F.col(c).alias(f"_e{i}") for i, c in enumerate(comps)])
+    eligible = lookup.join(stop_words.select("token").distinct(), "token", "left_anti")
+    post = ("message_id", *keep)
+    titles = posts.select(*post, keyword_tokens(F.col("title")).alias("_tokens")).repartition("message_id")
+    tokens = titles.withColumn("token", F.explode("_tokens")).join(_hinted(lookup, small), "token")
+    emb = title_embeddings(tokens, dim, (*post, "_tokens")).select(
+        *post, "_tokens", *[F.col(c).alias(f"_e{i}") for i, c in enumerate(comps)])
     e_cols = [F.col(f"_e{i}") for i in range(dim)]
-    emb = emb.withColumn("_enorm", F.sqrt(_dot(e_cols, e_cols)))
-    cands = (tokens.where(F.col("is_stop").isNull() & F.col("_v0").isNotNull())
-             .dropDuplicates(["message_id", "token"]))
-    scored = cands.join(emb, "message_id").select(
-        "message_id", "token",
+    cands = (emb.withColumn("_enorm", F.sqrt(_dot(e_cols, e_cols)))
+             .withColumn("token", F.explode(F.array_distinct("_tokens"))).drop("_tokens"))
+    scored = cands.join(_hinted(eligible, small), "token").select(
+        *post, "token",
         F.try_divide(_dot([F.col(c) for c in comps], e_cols),
                      F.col("_norm") * F.col("_enorm")).alias("score"))
     best = Window.partitionBy("message_id").orderBy(F.desc_nulls_last("score"), F.asc("token"))
     kept = (scored.withColumn("_rank", F.row_number().over(best))
             .where((F.col("_rank") <= top_n) & (F.col("score") > min_score)))
-    ranked = kept.groupBy("message_id").agg(
+    ranked = kept.groupBy(*post).agg(
         F.array_sort(F.collect_list(F.struct("_rank", "token"))).alias("_k"))
-    return ranked.select("message_id", F.transform("_k", lambda k: k["token"]).alias("keywords"))
+    return ranked.select(*post, F.transform("_k", lambda k: k["token"]).alias("keywords"))
 
 
 def extract_title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,

@@ -65,8 +65,8 @@ class Inputs:
     @cached_property
     def titled(self) -> DataFrame:
         """Valid posts with keywords only, for queries that never read comments or sentiment."""
-        keywords = title_keywords(self.valid, self.word_vectors, self.stop_words)
-        return self.valid.drop("comments", "text").join(keywords, "message_id")
+        kept = tuple(c for c in self.valid.columns if c not in ("message_id", "comments", "text"))
+        return title_keywords(self.valid, self.word_vectors, self.stop_words, keep=kept)
 
     @cached_property
     def enriched(self) -> DataFrame:
