@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import sentencepiece
 from llm_texts import prose
 from pyspark.sql import functions as F
@@ -43,6 +44,22 @@ def test_conversations_read_back_and_share_beginnings(spark):
             assert r.positions[t.start:t.stop] == list(range(before, before + t.stop - t.start))
 
 
+def test_packed_sequences_reach_workers_in_small_batches(spark):
+    # Made-up conversations that fill some 70 sequences in one partition.
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    turns = spark.range(700).select(F.col("id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"),
+                                    F.concat(F.col("id").cast("string"), F.repeat(F.lit("word "), 1300)).alias("text"))
+    try:
+        packed = chat_format.pack_conversations(turns).coalesce(1).cache()
+        assert packed.count() > 50
+        read = chat_format.read_conversations(packed)
+        sizes = packed.mapInPandas(lambda batches: (pd.DataFrame({"n": [sum(map(len, b["tokens"]))]}) for b in batches), "n long").collect()
+        assert max(r.n for r in sizes) * 4 <= 10 << 20
+        assert read.where("length(learned) >= 6501").count() == 700
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
+
+
 def test_neighbours_match_enumeration(spark):
     random = np.random.default_rng(1)
     vectors = {i: random.standard_normal(24).tolist() for i in range(600)}
