@@ -275,6 +275,8 @@ def test_merged_links_keep_the_first_request(spark, graph):
     assert merged.columns == ["session_id", "source", "target", "request_id", "label", "size", "color"]
     assert {(r.session_id, r.source, r.target): r.request_id for r in merged.collect()} == {
         (1, "dog", "cat"): 4, (1, "dog", "fox"): 4, (1, "fox", "cat"): 3, (1, "fox", "dog"): 3, (1, "fox", "owl"): 3}
+    by_source = T.merged_links(requests, graph["edges"], T.seed_distances(graph["edges"], T.expansion_seeds(requests)))
+    assert by_source.columns == merged.columns and sorted(by_source.collect()) == sorted(merged.collect())
 
 
 def test_keyword_spread(spark):
