@@ -7,6 +7,7 @@ exactly at the retention cutoff and a post without keywords.
 
 import json
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -230,6 +231,22 @@ def test_search_subgraph(spark, graph):
         2: both(("cat", "dog"), ("cat", "fox"), ("cat", "owl"))}
 
 
+def test_views_of_requests_are_not_shuffled(spark, graph):
+    snap = TG.top_graph(graph["vertices"], graph["edges"], graph["store"])
+    nodes, links = V.serve_nodes(snap), V.serve_links(snap)
+    requests = _requests(spark, [("focus", "dog", None, None), ("focus", "dog", None, None), ("search", "O", None, None), ("search", "o", None, None)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matches = V.search_nodes(requests, nodes)
+        for found, twins in ((V.ego_links(requests, links, nodes), (0, 1)), (V.search_subgraph(matches, V.best_match(matches), links), (2, 3))):
+            assert not re.search(r"hashpartitioning\(request_id#\d+L, (source|target)", found._jdf.queryExecution().executedPlan().toString())
+            one, other = (sorted((r.source, r.target) for r in found.collect() if r.request_id == i) for i in twins)
+            assert one == other and len(one) == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_top_graph_ends(graph):
     top = TG.top_graph(graph["vertices"], graph["edges"], graph["store"])
     row = {(r.keyword_x, r.keyword_y): r for r in top.collect()}[("cat", "dog")]

@@ -20,9 +20,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendweave.llm.common import broadcast_if_small, keyed_texts
+from trendweave.llm.common import keyed_texts
 from trendweave.llm.url_filter import LOWER, UPPER
-from trendweave.session import scratch_table
+from trendweave.session import broadcast_if_small, scratch_table
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 5

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendweave.llm.common import broadcast_if_small
-from trendweave.session import scratch_table
+from trendweave.session import broadcast_if_small, scratch_table
 
 BUCKETS = 1 << 14
 GRAMS = 3

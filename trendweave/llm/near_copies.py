@@ -36,9 +36,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.llm import texthash
-from trendweave.llm.common import bound_batches, broadcast_if_small, bucket_count, keyed_texts
+from trendweave.llm.common import bound_batches, bucket_count, keyed_texts
 from trendweave.operators.graph_algorithms import connected_components
-from trendweave.session import scratch_table
+from trendweave.session import broadcast_if_small, scratch_table
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 85

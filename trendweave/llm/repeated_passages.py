@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.llm import texthash
-from trendweave.llm.common import bound_batches, broadcast_if_small, bucket_count, keyed_texts
+from trendweave.llm.common import bound_batches, bucket_count, keyed_texts
 from trendweave.llm.packing import batch_of, pack, spread_over, unpack
-from trendweave.session import scratch_table
+from trendweave.session import broadcast_if_small, scratch_table
 
 WINDOW_WORDS = 13
 RUN_BYTES = 4 << 20

@@ -15,9 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendweave.llm.common import broadcast_if_small, keyed_texts
+from trendweave.llm.common import keyed_texts
 from trendweave.llm.secret_examples import examples
-from trendweave.session import scratch_table
+from trendweave.session import broadcast_if_small, scratch_table
 
 MIN_LENGTH = 16
 CONTEXT = 40

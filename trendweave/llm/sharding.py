@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.functions.sequence import number_rows
-from trendweave.llm.common import broadcast_if_small
-from trendweave.session import scratch_table
+from trendweave.session import broadcast_if_small, scratch_table
 
 ROW_BYTES = 8
 BINS = 1024

@@ -16,8 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.llm.common import broadcast_if_small
-from trendweave.session import scratch_table
+from trendweave.session import broadcast_if_small, scratch_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Suffixes of two parts under which names are registered; any other suffix is the last part.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendweave.operators import analytics as A
 from trendweave.operators import edges as E
@@ -185,9 +184,7 @@ def keyword_display_attributes(spark: SparkSession, base: str) -> DataFrame:
 def top_graph_changes(spark: SparkSession, base: str, since: int = LAST_DAY_START) -> DataFrame:
     """Top graph over messages that arrived before ``since`` against the one over all messages."""
     inp = Inputs(spark, base)
-    earlier = Inputs(spark, base, messages=inp.messages.where(
-        F.col("arrived_at") < F.timestamp_seconds(F.lit(since))))
-    return A.graph_changes(earlier.top_graph, inp.top_graph)
+    return A.graph_changes(inp.arrived_before(since).top_graph, inp.top_graph)
 
 
 def keyword_sentiment_shift(spark: SparkSession, base: str, as_of: int = PERIOD_END) -> DataFrame:
