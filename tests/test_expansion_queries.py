@@ -70,3 +70,13 @@ def test_links_grow_with_depth(spark):
     by_depth = [{(r.source, r.target) for r in links if r.depth == d} for d in range(4)]
     assert by_depth[0] == set() and by_depth[1]
     assert all(by_depth[d] <= by_depth[d + 1] for d in range(3))
+
+
+def test_earlier_inputs_equal_those_of_the_earlier_messages(spark):
+    from pyspark.sql import functions as F
+
+    base, since = data_dir("sf0.001"), 1774000000
+    inp = Inputs(spark, base)
+    alone = Inputs(spark, base, messages=inp.messages.where(F.unix_seconds("arrived_at") < since))
+    got, want = (sorted(map(tuple, i.edges.collect())) for i in (inp.arrived_before(since), alone))
+    assert got == want and 0 < len(got) < inp.edges.count()
