@@ -90,6 +90,16 @@ def test_vectors_are_never_shuffled_with_the_titles(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_titles_of_a_task_are_bounded(spark, monkeypatch):
+    """Made-up posts: more of them make more tasks, not larger ones."""
+    monkeypatch.setattr(K, "POSTS_PER_TASK", 3)
+    posts = spark.range(90).selectExpr("id message_id", "'cat dog' title")
+    vectors = spark.createDataFrame([("cat", [1.0, 0.0]), ("dog", [0.9, 0.1])], "token string, vector array<double>")
+    found = K.title_keywords(posts, vectors, spark.createDataFrame([("the",)], "token string"))
+    assert found.rdd.getNumPartitions() == 30
+    assert found.count() == 90 and all(sorted(r.keywords) == ["cat", "dog"] for r in found.collect())
+
+
 def test_store_vertices_edges(case):
     inp = case["inp"]
     store, vertices, edges = store_and_edges(case["posts"])

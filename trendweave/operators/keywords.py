@@ -10,7 +10,9 @@ the embedding sum, the norms and the cosines are plain column arithmetic and
 aggregates that Spark compiles with whole-stage code generation.  Titles are
 hash-partitioned by message once; the embedding aggregate, the candidate
 scores and the per-message ranking then run without further shuffles, and only
-one row per title carries vector columns.  The vector table joins by token: it
+one row per title carries vector columns.  A title takes some 5 KB while its
+keywords are ranked, so the number of partitions follows the number of posts.
+The vector table joins by token: it
 is broadcast up to ``BROADCAST_BYTES``, whatever size the optimiser expects, for
 otherwise every token would take its vector through a shuffle.  A larger
 vocabulary uses a shuffle join (with AQE skew splitting for a hot token).
@@ -18,6 +20,7 @@ vocabulary uses a shuffle join (with AQE skew splitting for a hot token).
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +32,8 @@ TOP_N = 5
 MIN_SCORE = 0.35
 # A vector table of up to this size, spread into columns, is sent to every executor.
 BROADCAST_BYTES = 64 << 20
+# Titles that one task ranks at most, whatever size shuffled partitions are merged to.
+POSTS_PER_TASK = 25_000
 
 
 def vector_dimension(word_vectors: DataFrame) -> int:
@@ -61,6 +66,14 @@ def vector_lookup(word_vectors: DataFrame) -> tuple[DataFrame, int, bool]:
     return spread_vectors(word_vectors, dim), dim, (text or 0) + 8 * tokens * (dim + 4) <= BROADCAST_BYTES
 
 
+def _by_message(posts: DataFrame, rows: int) -> DataFrame:
+    """``posts``, of which there are up to ``rows``, hash-partitioned by ``message_id``."""
+    tasks = math.ceil(rows / POSTS_PER_TASK)
+    if tasks <= posts.sparkSession.sparkContext.defaultParallelism:
+        return posts.repartition("message_id")
+    return posts.repartition(tasks, "message_id")
+
+
 def _hinted(lookup: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(lookup) if small else lookup
 
@@ -110,19 +123,21 @@ def embed_titles(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFram
 
 
 def title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
-                   top_n: int = TOP_N, min_score: float = MIN_SCORE, keep: tuple[str, ...] = ()) -> DataFrame:
+                   top_n: int = TOP_N, min_score: float = MIN_SCORE, keep: tuple[str, ...] = (), rows: int | None = None) -> DataFrame:
     """``message_id``, the ``keep`` columns of ``posts`` and ``keywords``, for posts that have keywords.
 
     Candidates are distinct non-stop tokens with a vector, scored by cosine to
     the title embedding, ranked by score then token; the first ``top_n`` are
     kept if they score above ``min_score``.  The result stays partitioned by
-    ``message_id``.  Each message must have a ``message_id`` of its own.
+    ``message_id``.  Each message must have a ``message_id`` of its own.  ``rows``
+    is the number of ``posts`` or more; without it they are counted first.
     """
     lookup, dim, small = vector_lookup(word_vectors)
     comps = _components(dim)
     eligible = lookup.join(stop_words.select("token").distinct(), "token", "left_anti")
     post = ("message_id", *keep)
-    titles = posts.select(*post, keyword_tokens(F.col("title")).alias("_tokens")).repartition("message_id")
+    titles = posts.select(*post, keyword_tokens(F.col("title")).alias("_tokens"))
+    titles = _by_message(titles, posts.count() if rows is None else rows)
     tokens = titles.withColumn("token", F.explode("_tokens")).join(_hinted(lookup, small), "token")
     emb = title_embeddings(tokens, dim, (*post, "_tokens")).select(
         *post, "_tokens", *[F.col(c).alias(f"_e{i}") for i, c in enumerate(comps)])
@@ -142,9 +157,9 @@ def title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFr
 
 
 def extract_title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
-                           top_n: int = TOP_N, min_score: float = MIN_SCORE) -> DataFrame:
+                           top_n: int = TOP_N, min_score: float = MIN_SCORE, rows: int | None = None) -> DataFrame:
     """``message_id`` and ``keywords``: up to ``top_n`` title tokens closest to the title."""
-    kw = title_keywords(posts, word_vectors, stop_words, top_n, min_score)
+    kw = title_keywords(posts, word_vectors, stop_words, top_n, min_score, rows=rows)
     return (posts.select("message_id").join(kw, "message_id", "left")
             .select("message_id", F.coalesce("keywords", F.array().cast("array<string>"))
                     .alias("keywords")))

@@ -64,11 +64,16 @@ class Inputs:
     def valid(self) -> DataFrame:
         return MSG.valid_posts(self.parsed)
 
+    @cached_property
+    def n_messages(self) -> int:
+        """Number of messages, of which the valid posts are a part; a table knows it without being read."""
+        return self.messages.count()
+
     @cached_property
     def titled(self) -> DataFrame:
         """Valid posts with keywords only, for queries that never read comments or sentiment."""
         kept = tuple(c for c in self.valid.columns if c not in ("message_id", "comments", "text"))
-        return title_keywords(self.valid, self.word_vectors, self.stop_words, keep=kept)
+        return title_keywords(self.valid, self.word_vectors, self.stop_words, keep=kept, rows=self.n_messages)
 
     @cached_property
     def posts(self) -> DataFrame:

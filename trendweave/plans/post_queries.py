@@ -56,7 +56,7 @@ def embed_titles(spark: SparkSession, base: str) -> DataFrame:
 def extract_title_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Up to five keywords per valid post: title tokens closest to the title embedding."""
     inp = Inputs(spark, base)
-    return K.extract_title_keywords(inp.valid, inp.word_vectors, inp.stop_words)
+    return K.extract_title_keywords(inp.valid, inp.word_vectors, inp.stop_words, rows=inp.n_messages)
 
 
 def comment_sentiment(spark: SparkSession, base: str) -> DataFrame:
