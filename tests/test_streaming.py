@@ -14,7 +14,7 @@ from trendweave.plans.inputs import Inputs
 from trendweave.sources.tables import read_table
 from trendweave.streaming import hourly as H
 from trendweave.streaming import ingest as I
-from trendweave.streaming.source import admission_groups, read_post_stream
+from trendweave.streaming.source import FILES_PER_TRIGGER, admission_groups, read_post_stream, write_admitted
 
 
 def _stage(base, folder, slices=4):
@@ -145,6 +145,12 @@ def test_hourly_mentions_follow_batch_watermark(spark, base, scratch):
     assert emitted.groupBy("window_start", "keyword").count().where("count > 1").count() == 0
 
 
+def test_messages_of_a_trigger_lie_in_several_files(spark, scratch):
+    messages = spark.range(64).selectExpr("id message_id", "id batch_id", "'{}' value")
+    write_admitted(messages, f"{scratch}/topic", max_records=FILES_PER_TRIGGER)
+    assert len(spark.read.parquet(f"{scratch}/topic").inputFiles()) == 64
+
+
 def test_timestamps_in_milliseconds_never_move_the_watermark(spark, base, scratch):
     """Made-up posts: a batch with nothing but milliseconds, then a post two days late, then one in time; no batch ids."""
     day, now = 86400, 1_772_500_000
