@@ -145,6 +145,19 @@ def test_hourly_mentions_follow_batch_watermark(spark, base, scratch):
     assert emitted.groupBy("window_start", "keyword").count().where("count > 1").count() == 0
 
 
+def test_hours_do_not_depend_on_the_order_of_files(spark, scratch):
+    """Made-up posts two days apart; the file of the later batch is the older one."""
+    now = 1_772_500_000
+    for batch, at in ((1, now), (0, now - 172_800)):
+        (spark.createDataFrame([(batch, 0, batch, None, f'{{"timestamp": {at}, "title": "cat", "link": "{batch}"}}')],
+                               "message_id long, topic_partition int, batch_id long, arrived_at timestamp, value string")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/post_messages.parquet"))
+    spark.createDataFrame([("cat", [1.0, 0.5])], "token string, vector array<double>").write.parquet(f"{scratch}/word_vectors.parquet")
+    spark.createDataFrame([("the",)], "token string").write.parquet(f"{scratch}/stop_words.parquet")
+    got = _rows(S.hourly_keyword_mentions(spark, scratch), ["window_start", "keyword", "posts"])
+    assert got == [(at // 3600 * 3600, "cat", 1) for at in (now - 172_800, now)]
+
+
 def test_messages_of_a_trigger_lie_in_several_files(spark, scratch):
     messages = spark.range(64).selectExpr("id message_id", "id batch_id", "'{}' value")
     write_admitted(messages, f"{scratch}/topic", max_records=FILES_PER_TRIGGER)

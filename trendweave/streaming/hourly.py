@@ -73,10 +73,9 @@ def hourly_batch(batch: DataFrame, epoch_id: int, tables: HourlyTables, word_vec
         marks = maxima.select(
             "batch_id", (F.greatest(F.max("max_ts").over(earlier), F.lit(prior)) - lateness)
             .alias("watermark"))
-        kw = K.extract_title_keywords(valid, word_vectors, stop_words)
-        rows = (valid.select("message_id", "batch_id", "timestamp", "link")
-                .join(kw, "message_id").join(F.broadcast(marks), "batch_id")
-                .where(F.col("watermark").isNull() | (F.col("timestamp") >= F.col("watermark"))))
+        in_time = (valid.select("message_id", "batch_id", "timestamp", "link", "title").join(F.broadcast(marks), "batch_id")
+                   .where(F.col("watermark").isNull() | (F.col("timestamp") >= F.col("watermark"))))
+        rows = K.title_keywords(in_time, word_vectors, stop_words, keep=("batch_id", "timestamp", "link"), rows=valid.count())
         kept = rows.select(
             "batch_id", (F.floor(F.col("timestamp") / HOUR) * HOUR).cast("long")
             .alias("window_start"), F.explode("keywords").alias("keyword"), "link")
