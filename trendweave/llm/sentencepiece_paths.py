@@ -160,7 +160,7 @@ def compiled(model: bytes) -> Transducer:
     return Transducer(model)
 
 
-def _encode(model: bytes):
+def _encode(model: bytes, keep: tuple[str, ...]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compiled(model)
         for batch in batches:
@@ -171,12 +171,13 @@ def _encode(model: bytes):
                 exact = [transducer.decode(x) == t for x, t in zip(ids, texts, strict=True)]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], tokens, pa.array(exact)], ["doc_id", "tokens", "exact"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *(part[c] for c in keep), tokens, pa.array(exact)],
+                                                 ["doc_id", *keep, "tokens", "exact"])
     return encode
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, n_tokens, exact, tokens`` for each row of ``docs``.
+def encode_documents(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the string columns ``keep``, ``n_tokens, exact, tokens`` for each row of ``docs``.
 
     ``tokens`` are the piece ids of the whole text, and ``exact`` says whether
     decoding them gives the text back; only a text that holds the blank sign
@@ -186,6 +187,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """
     with open(model_file, "rb") as f:
         model = f.read()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (texts.mapInArrow(_encode(model), "doc_id long, tokens array<int>, exact boolean")
-            .select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "exact", "tokens"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                        *[F.col(c).cast("string").alias(c) for c in keep])
+    kept = "".join(f"`{c}` string, " for c in keep)
+    return (texts.mapInArrow(_encode(model, keep), f"doc_id long, {kept}tokens array<int>, exact boolean")
+            .select("doc_id", *keep, F.size("tokens").cast("long").alias("n_tokens"), "exact", "tokens"))
