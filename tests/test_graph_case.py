@@ -296,6 +296,16 @@ def test_merged_links_keep_the_first_request(spark, graph):
     assert by_source.columns == merged.columns and sorted(by_source.collect()) == sorted(merged.collect())
 
 
+@pytest.mark.parametrize("limit", [T.LINK_BYTES, 0])
+def test_sessions_that_show_a_hub_take_its_links(spark, scratch, monkeypatch, limit):
+    monkeypatch.setattr(T, "LINK_BYTES", limit)
+    spark.createDataFrame([("hub", f"k{i}") for i in range(5)] + [("far", "hub")], "source string, target string").write.parquet(f"{scratch}/links")
+    sources = spark.range(400).select(F.col("id").alias("session_id"), F.lit("hub").alias("source")).coalesce(1)
+    found = T.links_of_sources(sources, spark.read.parquet(f"{scratch}/links")).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.session_id, r.target) for r in found} == {(s, f"k{i}") for s in range(400) for i in range(5)} and len(found) == 2000
+    assert limit == 0 or len({r.task for r in found}) > 8  # while links can be broadcast, no task has a hub to itself
+
+
 def test_keyword_spread(spark):
     from trendweave.operators.analytics import keyword_spread
 
