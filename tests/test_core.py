@@ -100,6 +100,19 @@ def test_titles_of_a_task_are_bounded(spark, monkeypatch):
     assert found.count() == 90 and all(sorted(r.keywords) == ["cat", "dog"] for r in found.collect())
 
 
+def test_a_vocabulary_too_large_for_the_workers_gives_the_same_keywords(case, monkeypatch):
+    inp = case["inp"]
+    monkeypatch.setattr(K, "BROADCAST_BYTES", 0)
+    got = {r.message_id: list(r.keywords) for r in
+           K.with_keywords(inp.valid, inp.word_vectors, inp.stop_words).select("message_id", "keywords").collect()}
+    assert got == {p["message_id"]: p["keywords"] for p in case["posts"]}
+
+
+def test_keywords_are_found_without_a_shuffle(case):
+    inp = case["inp"]
+    found = K.with_keywords(inp.valid, inp.word_vectors, inp.stop_words)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
 def test_store_vertices_edges(case):
     inp = case["inp"]
     store, vertices, edges = store_and_edges(case["posts"])

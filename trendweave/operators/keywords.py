@@ -5,17 +5,17 @@ by a join, and the title's embedding is the mean of its token vectors.  A
 post's keywords are its candidate tokens whose vectors lie closest, in cosine,
 to the title's embedding.
 
-Vectors are spread into one double column per component before the join, so
-the embedding sum, the norms and the cosines are plain column arithmetic and
-aggregates that Spark compiles with whole-stage code generation.  Titles are
-hash-partitioned by message once; the embedding aggregate, the candidate
-scores and the per-message ranking then run without further shuffles, and only
-one row per title carries vector columns.  A title takes some 5 KB while its
-keywords are ranked, so the number of partitions follows the number of posts.
-The vector table joins by token: it
-is broadcast up to ``BROADCAST_BYTES``, whatever size the optimiser expects, for
-otherwise every token would take its vector through a shuffle.  A larger
-vocabulary uses a shuffle join (with AQE skew splitting for a hot token).
+A vocabulary of up to ``BROADCAST_BYTES`` goes to every worker, which ranks the
+tokens of a batch of titles at once: a title's keywords depend on no other row,
+so nothing is shuffled for them and a task holds one batch, however many titles
+there are.
+
+A larger vocabulary is spread into one double column per component and joined by
+token, with AQE skew splitting for a hot token.  The embedding sum, the norms and
+the cosines are then plain column arithmetic.  Titles are hash-partitioned by
+message once, and only one row per title carries vector columns.  A title takes
+some 5 KB while its keywords are ranked, so the number of partitions follows the
+number of posts.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ from trendweave.functions.text import keyword_tokens
 
 TOP_N = 5
 MIN_SCORE = 0.35
-# A vector table of up to this size, spread into columns, is sent to every executor.
+# A vector table of up to this size, in double precision, is sent to every executor.
 BROADCAST_BYTES = 64 << 20
 # Titles that one task ranks at most, whatever size shuffled partitions are merged to.
 POSTS_PER_TASK = 25_000
@@ -122,29 +125,57 @@ def embed_titles(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFram
                     _embedding_array(dim).alias("embedding")))
 
 
-def title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
-                   top_n: int = TOP_N, min_score: float = MIN_SCORE, keep: tuple[str, ...] = (), rows: int | None = None) -> DataFrame:
-    """``message_id``, the ``keep`` columns of ``posts`` and ``keywords``, for posts that have keywords.
-
-    Candidates are distinct non-stop tokens with a vector, scored by cosine to
-    the title embedding, ranked by score then token; the first ``top_n`` are
-    kept if they score above ``min_score``.  The result stays partitioned by
-    ``message_id``.  Each message must have a ``message_id`` of its own.  ``rows``
-    is the number of ``posts`` or more; without it they are counted first.
-    """
-    lookup, dim, small = vector_lookup(word_vectors)
+def _ranked_in_batches(lookup: DataFrame, dim: int, stop_words: DataFrame, top_n: int, min_score: float):
+    """A function from lists of title tokens to lists of keywords, which holds the vocabulary ``lookup``."""
+    stops = stop_words.select("token", F.lit(True).alias("_stop")).distinct()
+    words = lookup.join(stops, "token", "left").toArrow().sort_by("token").combine_chunks()
+    tokens = words["token"].combine_chunks().cast(pa.string())
+    vectors = [words[c].to_numpy() for c in _components(dim)]
+    norms, eligible = words["_norm"].to_numpy(), words["_stop"].is_null().to_numpy()
+
+    def ranked(titles: pa.Array) -> pa.Array:
+        n = len(titles)
+        found = pc.index_in(titles.flatten(), value_set=tokens)
+        known = found.is_valid().to_numpy(zero_copy_only=False)
+        title = np.repeat(np.arange(n), pc.list_value_length(titles).to_numpy(zero_copy_only=False))[known]
+        token = found.drop_null().to_numpy().astype(np.int64)
+        size = np.maximum(np.bincount(title, minlength=n), 1)
+        # Each token of a title once, by title and token.
+        once = np.unique(title * len(tokens) + token)
+        of, cand = np.divmod(once[eligible[once % max(len(tokens), 1)]], max(len(tokens), 1))
+        dot, square = np.zeros(len(cand)), np.zeros(n)
+        for v in vectors:
+            # A missing component adds nothing to a title, and its token is no keyword.
+            mean = np.bincount(title, np.nan_to_num(v)[token], n) / size
+            dot += v[cand] * mean[of]
+            square += mean * mean
+        length = norms[cand] * np.sqrt(square)[of]
+        score = np.divide(dot, length, out=np.full(len(cand), np.nan), where=length != 0)
+        order = np.lexsort((-score, of))
+        of, cand, score = of[order], cand[order], score[order]
+        rank = np.arange(len(of)) - np.searchsorted(of, of)
+        kept = (rank < top_n) & (score > min_score)
+        ends = np.cumsum(np.bincount(of[kept], minlength=n))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), tokens.take(pa.array(cand[kept])))
+
+    # Spark would otherwise run it again for a filter on the keywords.
+    return F.arrow_udf(ranked, "array<string>").asNondeterministic()
+
+
+def _joined_keywords(posts: DataFrame, lookup: DataFrame, dim: int, stop_words: DataFrame, top_n: int, min_score: float,
+                     keep: tuple[str, ...], rows: int) -> DataFrame:
+    """What ``title_keywords`` returns, for a vocabulary that is too large for the workers."""
     comps = _components(dim)
     eligible = lookup.join(stop_words.select("token").distinct(), "token", "left_anti")
     post = ("message_id", *keep)
-    titles = posts.select(*post, keyword_tokens(F.col("title")).alias("_tokens"))
-    titles = _by_message(titles, posts.count() if rows is None else rows)
-    tokens = titles.withColumn("token", F.explode("_tokens")).join(_hinted(lookup, small), "token")
+    titles = _by_message(posts.select(*post, keyword_tokens(F.col("title")).alias("_tokens")), rows)
+    tokens = titles.withColumn("token", F.explode("_tokens")).join(lookup, "token")
     emb = title_embeddings(tokens, dim, (*post, "_tokens")).select(
         *post, "_tokens", *[F.col(c).alias(f"_e{i}") for i, c in enumerate(comps)])
     e_cols = [F.col(f"_e{i}") for i in range(dim)]
     cands = (emb.withColumn("_enorm", F.sqrt(_dot(e_cols, e_cols)))
              .withColumn("token", F.explode(F.array_distinct("_tokens"))).drop("_tokens"))
-    scored = cands.join(_hinted(eligible, small), "token").select(
+    scored = cands.join(eligible, "token").select(
         *post, "token",
         F.try_divide(_dot([F.col(c) for c in comps], e_cols),
                      F.col("_norm") * F.col("_enorm")).alias("score"))
@@ -156,10 +187,39 @@ def title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFr
     return ranked.select(*post, F.transform("_k", lambda k: k["token"]).alias("keywords"))
 
 
+def title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
+                   top_n: int = TOP_N, min_score: float = MIN_SCORE, keep: tuple[str, ...] = (), rows: int | None = None) -> DataFrame:
+    """``message_id``, the ``keep`` columns of ``posts`` and ``keywords``, for posts that have keywords.
+
+    Candidates are distinct non-stop tokens with a vector, scored by cosine to
+    the title embedding, ranked by score then token; the first ``top_n`` are
+    kept if they score above ``min_score``.  The result is partitioned by
+    ``message_id``, in tasks of bounded size.  Each message must have a ``message_id``
+    of its own.  ``rows`` is the number of ``posts`` or more; without it they are counted first.
+    """
+    lookup, dim, small = vector_lookup(word_vectors)
+    rows = posts.count() if rows is None else rows
+    if not small:
+        return _joined_keywords(posts, lookup, dim, stop_words, top_n, min_score, keep, rows)
+    ranked = _ranked_in_batches(lookup, dim, stop_words, top_n, min_score)
+    titles = _by_message(posts.select("message_id", *keep, keyword_tokens(F.col("title")).alias("_tokens")), rows)
+    return titles.select("message_id", *keep, ranked("_tokens").alias("keywords")).where(F.size("keywords") > 0)
+
+
+def with_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
+                  top_n: int = TOP_N, min_score: float = MIN_SCORE, rows: int | None = None) -> DataFrame:
+    """All ``posts`` with their ``keywords`` as ``title_keywords`` finds them, [] for a post without any."""
+    lookup, dim, small = vector_lookup(word_vectors)
+    if small:
+        ranked = _ranked_in_batches(lookup, dim, stop_words, top_n, min_score)
+        return posts.withColumn("keywords", ranked(keyword_tokens(F.col("title"))))
+    found = _joined_keywords(posts, lookup, dim, stop_words, top_n, min_score, (), posts.count() if rows is None else rows)
+    return (posts.join(found, "message_id", "left")
+            .withColumn("keywords", F.coalesce("keywords", F.array().cast("array<string>"))))
+
+
 def extract_title_keywords(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
                            top_n: int = TOP_N, min_score: float = MIN_SCORE, rows: int | None = None) -> DataFrame:
     """``message_id`` and ``keywords``: up to ``top_n`` title tokens closest to the title."""
-    kw = title_keywords(posts, word_vectors, stop_words, top_n, min_score, rows=rows)
-    return (posts.select("message_id").join(kw, "message_id", "left")
-            .select("message_id", F.coalesce("keywords", F.array().cast("array<string>"))
-                    .alias("keywords")))
+    return (with_keywords(posts.select("message_id", "title"), word_vectors, stop_words, top_n, min_score, rows)
+            .select("message_id", "keywords"))
