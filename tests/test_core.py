@@ -4,6 +4,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import (candidates, comment_score, embedding, enrich, load_lexicon,
                                parse, store_and_edges)
@@ -113,6 +114,13 @@ def test_keywords_are_found_without_a_shuffle(case):
     found = K.with_keywords(inp.valid, inp.word_vectors, inp.stop_words)
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
 
+
+def test_comments_are_scored_without_a_shuffle(case):
+    inp = case["inp"]
+    found = S.with_sentiment(inp.valid, inp.lexicon)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_store_vertices_edges(case):
     inp = case["inp"]
     store, vertices, edges = store_and_edges(case["posts"])
@@ -166,6 +174,16 @@ def test_pairs_are_symmetric_without_self_loops(spark):
     assert per_batch[("x", "z")] == 1
     assert all(x != y for x, y in per_batch)
 
+def test_text_around_an_object_is_malformed(spark):
+    # Made-up message values: all but the first two hold more than one JSON object, or a broken one.
+    values = ['{"timestamp": 5}', ' {"timestamp": 5}\n', '{"timestamp": 5} {}', '{"timestamp": 5}, {}', '{"timestamp": 5}] {}',
+              '{"timestamp": 5}}', '{"timestamp": 5}, 6]', '{"timestamp": 5}], "v": {}']
+    df = spark.createDataFrame(list(enumerate(values)), "message_id long, value string")
+    alone = df.select("message_id", MSG.is_json_object(F.col("value")).alias("ok"))
+    assert alone._jdf.queryExecution().optimizedPlan().toString().count("parse_json") + \
+        alone._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    assert [r.ok for r in alone.orderBy("message_id").collect()] == [True, True] + [False] * 6
+
 
 def test_parse_edge_cases(spark):
     # Made-up message values covering each parse outcome.

@@ -12,31 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.operators.keywords import MIN_SCORE, TOP_N, title_keywords
-from trendweave.operators.sentiment import post_scores
+from trendweave.operators.keywords import MIN_SCORE, TOP_N, with_keywords
+from trendweave.operators.sentiment import with_sentiment
 from trendweave.schemas import MENTION_PAYLOAD
 
 
-
-def _no_keywords():
-    return F.array().cast("array<string>")
-
-
 def enrich_posts(posts: DataFrame, word_vectors: DataFrame, stop_words: DataFrame,
                  lexicon: DataFrame, top_n: int = TOP_N, min_score: float = MIN_SCORE
                  ) -> DataFrame:
     """Valid posts with their ``keywords`` and comment ``sentiment`` attached.
 
-    The keyword and sentiment sides are each aggregated by ``message_id``, so
-    the final joins are co-partitioned with them and only the post payload is
-    shuffled once.
+    Both depend on the post alone, so each post is read once and, unless the
+    vocabulary is too large for the workers, never shuffled.
     """
-    prof = title_keywords(posts, word_vectors, stop_words, top_n, min_score)
-    sentiment = post_scores(posts, lexicon)
-    return (posts.join(prof, "message_id", "left")
-            .join(sentiment, "message_id", "left")
-            .withColumn("keywords", F.coalesce("keywords", _no_keywords()))
-            .withColumn("sentiment", F.coalesce("sentiment", F.lit(0.0))))
+    return with_sentiment(with_keywords(posts, word_vectors, stop_words, top_n, min_score), lexicon)
 
 
 def keyword_mentions(enriched: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 Each comment is scored in [-1, 1] from the valences of its words, adjusted by
 the word before (an intensifier), the three words before (a negation), the
 first "but" (which shifts weight to what follows it) and exclamation marks.
-Only tokens found in the lexicon matter, so the job explodes comment tokens,
-joins them to the lexicon (broadcast while the lexicon is small, a shuffle join
-otherwise) and shuffles just the matching tokens by message (plus one small
-marker row per comment when every comment must be listed).  Every later
-aggregation reuses that partitioning.
+A comment's score depends on no other comment, and the lexicon, a dictionary, does
+not grow with the posts.  It therefore goes to every worker, which scores the
+comments of a batch of posts at once, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,83 +26,66 @@ BUT_BEFORE = 0.5
 BUT_AFTER = 1.5
 
 
-def _lexicon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Comment tokens found in the lexicon, each carrying its comment's context columns."""
-    words = comments.select("message_id", "position", "n_comments", "but_pos", "bangs",
-                            F.posexplode(F.col("_tokens")).alias("tpos", "token"))
-    lex = lexicon.select("token", "valence", "negator", "booster")
-    return words.join(lex, "token", "inner").select(
-        "message_id", "position", "n_comments", "but_pos", "bangs",
-        F.struct("tpos", "valence", "negator", "booster").alias("hit"))
-
-
-def _score(hits: Column, but_pos: Column, bangs: Column) -> Column:
-    """Score one comment from its lexicon hits (0-based token positions)."""
-    def contribution(h):
-        boost = F.aggregate(
-            F.filter(hits, lambda g: (g["tpos"] == h["tpos"] - 1) & g["booster"].isNotNull()),
-            F.lit(0.0), lambda acc, g: acc + g["booster"])
-        negated = F.exists(hits, lambda g: g["negator"] & (g["tpos"] >= h["tpos"] - 3)
-                           & (g["tpos"] < h["tpos"]))
-        value = h["valence"] + F.signum(h["valence"]) * boost
-        value = F.when(negated, value * F.lit(NEGATION_SCALAR)).otherwise(value)
-        factor = (F.when(but_pos < 0, F.lit(1.0))
-                  .when(h["tpos"] < but_pos, F.lit(BUT_BEFORE))
-                  .when(h["tpos"] > but_pos, F.lit(BUT_AFTER))
-                  .otherwise(F.lit(1.0)))
-        return value * factor
-
-    valenced = F.filter(hits, lambda h: h["valence"].isNotNull())
-    x = F.aggregate(F.transform(valenced, contribution), F.lit(0.0), lambda acc, v: acc + v)
-    boosted = F.when(x != 0, x + F.signum(x) * F.lit(EXCLAMATION_BOOST) * bangs).otherwise(x)
-    return boosted / F.sqrt(boosted * boosted + F.lit(SQUASH_ALPHA))
-
-
-def comment_scores(posts: DataFrame, lexicon: DataFrame, every_comment: bool = True) -> DataFrame:
-    """Scored comments: ``message_id``, 1-based ``position``, ``score``, ``n_comments``.
-
-    With ``every_comment`` each comment gets a row (a small marker row per
-    comment joins the shuffle so that comments without lexicon words score 0);
-    without it only comments with a lexicon word appear, which is all a per-post
-    mean needs.  The result is hash-partitioned by ``message_id``, so per-post
-    aggregation and joins on ``message_id`` need no further shuffle.
-    """
-    comments = posts.select(
-        "message_id", F.size("comments").alias("n_comments"),
-        F.posexplode("comments").alias("cpos", "comment"),
-    ).select(
-        "message_id", "n_comments", (F.col("cpos") + 1).alias("position"),
-        word_tokens(F.col("comment.text")).alias("_tokens"),
-        F.least(count_char(F.col("comment.text"), "!"), F.lit(MAX_EXCLAMATIONS)).alias("bangs"),
-    ).withColumn("but_pos", F.array_position(F.col("_tokens"), F.lit("but")) - 1)
-    hits = _lexicon_hits(comments, lexicon)
-    if every_comment:
-        markers = comments.select(
-            "message_id", "position", "n_comments", "but_pos", "bangs",
-            F.lit(None).cast(hits.schema["hit"].dataType).alias("hit"))
-        hits = markers.unionByName(hits)
-    grouped = (hits.repartition("message_id")
-               .groupBy("message_id", "position")
-               .agg(F.max("n_comments").alias("n_comments"), F.max("but_pos").alias("but_pos"),
-                    F.max("bangs").alias("bangs"), F.collect_list("hit").alias("hits")))
-    return grouped.select("message_id", "position",
-                          _score(F.col("hits"), F.col("but_pos"), F.col("bangs")).alias("score"),
-                          "n_comments")
+def _comments_scored(lexicon: DataFrame):
+    """A function from each post's comments, as lists of tokens, and their exclamation marks to the comments' scores."""
+    words = lexicon.select("token", "valence", "negator", "booster").where("token is not null").toArrow().combine_chunks()
+    tokens = words["token"].combine_chunks().cast(pa.string())
+    valence, booster = (words[c].cast(pa.float64()).to_numpy() for c in ("valence", "booster"))
+    negator = words["negator"].fill_null(False).to_numpy()
+
+    def scored(posts: pa.Array, bangs: pa.Array) -> pa.Array:
+        comments, marks = posts.flatten(), bangs.flatten().to_numpy(zero_copy_only=False)
+        text, sizes = comments.flatten(), pc.list_value_length(comments).to_numpy(zero_copy_only=False)
+        of, starts = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.cumsum(sizes) - sizes
+        but = np.full(len(sizes), -1)
+        buts = np.flatnonzero(pc.equal(text, "but").to_numpy(zero_copy_only=False))[::-1]
+        but[of[buts]] = buts - starts[of[buts]]  # the first one is written last
+
+        found = pc.index_in(text, value_set=tokens)
+        at = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+        word, comment = found.drop_null().to_numpy(), of[at]
+        boost, negated = np.zeros(len(at)), np.zeros(len(at), bool)
+        for back in (1, 2, 3):
+            # Lexicon words up to three places before, in the same comment.
+            near = (comment[back:] == comment[:-back]) & (at[back:] - at[:-back] <= 3)
+            negated[back:] |= near & negator[word[:-back]]
+            if back == 1:
+                adjacent = near & (at[1:] - at[:-1] == 1)
+                boost[1:] = np.where(adjacent, np.nan_to_num(booster[word[:-1]]), 0.0)
+        value = valence[word] + np.sign(valence[word]) * boost
+        value = np.where(negated, value * NEGATION_SCALAR, value)
+        side = np.where(but[comment] < 0, 0, np.sign(at - starts[comment] - but[comment]))
+        value *= np.choose(side + 1, [BUT_BEFORE, 1.0, BUT_AFTER])
+        x = np.bincount(comment, np.nan_to_num(value), len(sizes))
+        x += np.sign(x) * EXCLAMATION_BOOST * marks
+        ends = np.cumsum(pc.list_value_length(posts).fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(x / np.sqrt(x * x + SQUASH_ALPHA)))
+
+    # Spark would otherwise run it again for every use of the scores.
+    return F.arrow_udf(scored, "array<double>").asNondeterministic()
+
+
+def _scores(lexicon: DataFrame) -> Column:
+    """The score of each of a post's ``comments``, in their order; [] without comments."""
+    texts = F.coalesce(F.col("comments.text"), F.array().cast("array<string>"))
+    return _comments_scored(lexicon)(F.transform(texts, word_tokens), F.transform(
+        texts, lambda text: F.least(count_char(text, "!"), F.lit(MAX_EXCLAMATIONS))))
 
 
 def comment_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``message_id``, ``position``, ``score`` for every comment of every post."""
-    return comment_scores(posts, lexicon).select(
-        "message_id", F.col("position").cast("int").alias("position"), "score")
+    """``message_id``, 1-based ``position``, ``score`` for every comment of every post."""
+    return (posts.select("message_id", _scores(lexicon).alias("_scores"))
+            .select("message_id", F.posexplode("_scores").alias("position", "score"))
+            .select("message_id", (F.col("position") + 1).alias("position"), "score"))
 
 
-def post_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Mean comment score per post that has comments (hash-partitioned by ``message_id``)."""
-    return (comment_scores(posts, lexicon, every_comment=False).groupBy("message_id")
-            .agg((F.sum("score") / F.max("n_comments")).alias("sentiment")))
+def with_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``posts`` with their ``sentiment``: the unweighted mean comment score, 0 without comments."""
+    total = F.aggregate("_scores", F.lit(0.0), lambda total, score: total + score)
+    return (posts.withColumn("_scores", _scores(lexicon))
+            .withColumn("sentiment", F.coalesce(F.try_divide(total, F.size("_scores")), F.lit(0.0))).drop("_scores"))
 
 
 def post_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``message_id`` and ``sentiment``: the unweighted mean comment score, 0 without comments."""
-    return (posts.select("message_id").join(post_scores(posts, lexicon), "message_id", "left")
-            .select("message_id", F.coalesce("sentiment", F.lit(0.0)).alias("sentiment")))
+    """``message_id`` and ``sentiment`` of every post."""
+    return with_sentiment(posts.select("message_id", "comments"), lexicon).select("message_id", "sentiment")

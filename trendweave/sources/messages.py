@@ -22,13 +22,12 @@ def is_json_object(value: Column) -> Column:
     """Whether ``value`` is one JSON object and nothing else.
 
     The parser stops at the end of the first value, so text after it would pass.
-    Inside a list only a comma or ``]`` could follow the object, and inside an
-    object only a comma or ``}``; a second list entry shows the comma.
+    In a list, a second entry that is known only from the whole ``value`` must
+    therefore follow the object directly.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    nested = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.coalesce(value.rlike(r"^\s*\{") & listed.isNotNull() & nested.isNotNull() & alone, F.lit(False))
+    mark = F.xxhash64(value)
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.coalesce(value.rlike(r"^\s*\{") & (F.try_variant_get(listed, "$[1]", "bigint") == mark), F.lit(False))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
