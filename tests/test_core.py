@@ -1,6 +1,7 @@
 """The ingest core (parsing, keywords, sentiment, store, counts) against plain Python."""
 
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -174,6 +175,18 @@ def test_pairs_are_symmetric_without_self_loops(spark):
     assert per_batch[("x", "z")] == 1
     assert all(x != y for x, y in per_batch)
 
+
+def test_one_direction_of_each_pair_is_counted(spark):
+    # Made-up posts.
+    posts = spark.createDataFrame([(1, 0, "a", ["x", "y"]), (2, 1, "b", ["y", "x"])],
+                                  "message_id long, batch_id long, link string, keywords array<string>")
+    for count in (E.edge_counts_per_batch, E.edge_counts_per_post):
+        edges = count(E.keyword_pairs(posts))
+        plan = edges._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(r"keyword_x\S* < \S*keyword_y", plan)
+        assert {tuple(r) for r in edges.collect()} == {("x", "y", 2), ("y", "x", 2)}
+
+
 def test_text_around_an_object_is_malformed(spark):
     # Made-up message values: all but the first two hold more than one JSON object, or a broken one.
     values = ['{"timestamp": 5}', ' {"timestamp": 5}\n', '{"timestamp": 5} {}', '{"timestamp": 5}, {}', '{"timestamp": 5}] {}',

@@ -29,13 +29,23 @@ def batch_edges(pairs: DataFrame) -> DataFrame:
     return pairs.select("batch_id", "keyword_x", "keyword_y").distinct()
 
 
+def _weighted(pairs: DataFrame, carrier: str) -> DataFrame:
+    """Each pair weighted by its distinct ``carrier`` values.
+
+    Both directions of a pair occur in the same posts, so one is counted and given to both.
+    """
+    edges = (pairs.where("keyword_x < keyword_y").groupBy("keyword_x", "keyword_y")
+             .agg(F.count_distinct(carrier).alias("count")))
+    ends = [F.struct(F.col(x).alias("keyword_x"), F.col(y).alias("keyword_y"))
+            for x, y in (("keyword_x", "keyword_y"), ("keyword_y", "keyword_x"))]
+    return edges.select(F.explode(F.array(*ends)).alias("e"), "count").select("e.*", "count")
+
+
 def edge_counts_per_batch(pairs: DataFrame) -> DataFrame:
     """The edges: each pair weighted by the number of micro-batches in which it appeared."""
-    return (pairs.groupBy("keyword_x", "keyword_y")
-            .agg(F.count_distinct("batch_id").alias("count")))
+    return _weighted(pairs, "batch_id")
 
 
 def edge_counts_per_post(pairs: DataFrame) -> DataFrame:
     """Each pair weighted by the number of distinct posts (links) carrying it."""
-    return (pairs.where(F.col("link").isNotNull()).groupBy("keyword_x", "keyword_y")
-            .agg(F.count_distinct("link").alias("count")))
+    return _weighted(pairs.where(F.col("link").isNotNull()), "link")
