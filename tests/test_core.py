@@ -12,6 +12,7 @@ from tests.brute_force import (candidates, comment_score, embedding, enrich, loa
 from tests.conftest import data_dir
 from trendweave.operators import edges as E
 from trendweave.operators import keywords as K
+from trendweave.operators import mentions as M
 from trendweave.operators import sentiment as S
 from trendweave.plans.inputs import Inputs
 from trendweave.sources import messages as MSG
@@ -102,24 +103,31 @@ def test_titles_of_a_task_are_bounded(spark, monkeypatch):
     assert found.count() == 90 and all(sorted(r.keywords) == ["cat", "dog"] for r in found.collect())
 
 
-def test_a_vocabulary_too_large_for_the_workers_gives_the_same_keywords(case, monkeypatch):
-    inp = case["inp"]
-    monkeypatch.setattr(K, "BROADCAST_BYTES", 0)
-    got = {r.message_id: list(r.keywords) for r in
-           K.with_keywords(inp.valid, inp.word_vectors, inp.stop_words).select("message_id", "keywords").collect()}
-    assert got == {p["message_id"]: p["keywords"] for p in case["posts"]}
+@pytest.fixture(scope="module")
+def titled(spark):
+    """Made-up posts, word vectors and stop words."""
+    posts = spark.createDataFrame(
+        [(1, "Cat dog the dog", [("good cat", 1)]), (2, "dog fish", []), (3, "unknown", None), (4, None, [(None, 1)]), (5, "the", [("bad", 2)])],
+        "message_id long, title string, comments array<struct<text:string,karma:int>>")
+    vectors = spark.createDataFrame([("cat", [1.0, 0.0]), ("dog", [0.9, 0.1]), ("fish", [-0.5, 0.1]), ("the", [0.0, 1.0])],
+                                    "token string, vector array<double>")
+    return posts, vectors, spark.createDataFrame([("the",)], "token string")
 
 
-def test_keywords_are_found_without_a_shuffle(case):
-    inp = case["inp"]
-    found = K.with_keywords(inp.valid, inp.word_vectors, inp.stop_words)
-    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+def test_keywords_do_not_depend_on_how_the_vocabulary_is_kept(titled, monkeypatch):
+    want = {1: ["dog", "cat"], 2: ["dog"], 3: [], 4: [], 5: []}
+    for limit in (K.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(K, "BROADCAST_BYTES", limit)
+        assert {r.message_id: r.keywords for r in K.with_keywords(*titled).collect()} == want
 
 
-def test_comments_are_scored_without_a_shuffle(case):
-    inp = case["inp"]
-    found = S.with_sentiment(inp.valid, inp.lexicon)
+def test_posts_are_enriched_without_a_shuffle(spark, titled):
+    lexicon = spark.createDataFrame([("good", 1.9, False, None), ("bad", -2.5, False, None)],
+                                    "token string, valence double, negator boolean, booster double")
+    found = M.enrich_posts(*titled, lexicon)
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    signs = {r.message_id: (r.sentiment > 0) - (r.sentiment < 0) for r in found.collect()}
+    assert signs == {1: 1, 2: 0, 3: 0, 4: 0, 5: -1}
 
 
 def test_store_vertices_edges(case):

@@ -57,7 +57,7 @@ def _comments_scored(lexicon: DataFrame):
         side = np.where(but[comment] < 0, 0, np.sign(at - starts[comment] - but[comment]))
         value *= np.choose(side + 1, [BUT_BEFORE, 1.0, BUT_AFTER])
         x = np.bincount(comment, np.nan_to_num(value), len(sizes))
-        x += np.sign(x) * EXCLAMATION_BOOST * marks
+        x = x + np.sign(x) * EXCLAMATION_BOOST * marks
         ends = np.cumsum(pc.list_value_length(posts).fill_null(0).to_numpy(zero_copy_only=False))
         return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(x / np.sqrt(x * x + SQUASH_ALPHA)))
 
